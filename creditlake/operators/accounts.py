@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType, StringType
 
 from creditlake.operators.cleaning import TRANSACTION_COLUMNS
 from creditlake.operators.dedupe import distinct_transactions
+from creditlake.operators.reference_views import CUSTOMERS, REFERENCE_TX, TX, with_views
 
 # Columns of a transaction as received, with the exact two-decimal amount.
 FEED_TRANSACTION_COLUMNS = [
@@ -165,3 +166,53 @@ def card_transactions_between(tx: DataFrame, card, start, end) -> DataFrame:
 def card_range_summary(tx: DataFrame, card, start, end) -> DataFrame:
     """The count and total of one card's transactions between two dates, both inclusive."""
     return transaction_summary(card_transactions_between(tx, card, start, end))
+
+
+# Reference SQL (DuckDB, over the raw feeds) for the default parameters of the
+# report jobs; tests compare the operators with it.
+
+
+_SUMMARY = ("SELECT CAST(count(transaction_id) AS BIGINT) AS transaction_count, "
+            "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total FROM ")
+
+TRANSACTION_SUMMARY_SQL = with_views(TX) + _SUMMARY + "tx"
+
+HEALTHCARE_TOTALS_SQL = with_views(TX) + _SUMMARY + "tx WHERE transaction_type = 'Healthcare'"
+
+NY_BRANCH_TOTALS_SQL = with_views(TX) + """
+SELECT branch_code, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total
+FROM tx WHERE branch_code IN (SELECT BRANCH_CODE FROM branch_feed WHERE BRANCH_STATE = 'NY')
+GROUP BY branch_code"""
+
+REFERENCE_ZIP_MONTH_TRANSACTIONS_SQL = with_views(TX, REFERENCE_TX) + """
+SELECT transaction_id, credit_card_no, cust_ssn, branch_code, transaction_type, transaction_value, year, month, day
+FROM tx
+WHERE year = (SELECT year FROM ref) AND month = (SELECT month FROM ref)
+  AND cust_ssn IN (SELECT SSN FROM customer_feed WHERE CUST_ZIP =
+                   (SELECT min(CUST_ZIP) FROM customer_feed WHERE SSN = (SELECT cust_ssn FROM ref)))
+ORDER BY day, transaction_id"""
+
+NY_CUSTOMER_LOOKUP_SQL = with_views(CUSTOMERS) + "SELECT * FROM cust WHERE cust_state = 'NY'"
+
+NY_CITY_UPDATE_SQL = with_views(CUSTOMERS) + """
+SELECT * REPLACE (CASE WHEN cust_state = 'NY' THEN 'Saint John''s' ELSE cust_city END AS cust_city) FROM cust"""
+
+_REF_BILL = ("FROM tx WHERE credit_card_no = (SELECT credit_card_no FROM ref) "
+             "AND year = (SELECT year FROM ref) AND month = (SELECT month FROM ref)")
+
+REFERENCE_CARD_BILL_SQL = with_views(TX, REFERENCE_TX) + (
+    "SELECT transaction_id, day, month, year, transaction_type, transaction_value " + _REF_BILL)
+
+REFERENCE_CARD_BILL_SUMMARY_SQL = with_views(TX, REFERENCE_TX) + (
+    "SELECT CAST(count(*) AS BIGINT) AS transaction_count, "
+    "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total " + _REF_BILL)
+
+_REF_RANGE = ("FROM tx WHERE credit_card_no = (SELECT credit_card_no FROM ref) AND transaction_date "
+              "BETWEEN (SELECT transaction_date - 45 FROM ref) AND (SELECT transaction_date + 45 FROM ref)")
+
+REFERENCE_CARD_RANGE_SQL = with_views(TX, REFERENCE_TX) + "SELECT * " + _REF_RANGE
+
+REFERENCE_CARD_RANGE_SUMMARY_SQL = with_views(TX, REFERENCE_TX) + (
+    "SELECT CAST(count(*) AS BIGINT) AS transaction_count, "
+    "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total " + _REF_RANGE)

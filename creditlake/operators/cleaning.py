@@ -21,6 +21,7 @@ from creditlake.functions import (
     to_amount,
     zip_text,
 )
+from creditlake.operators.reference_views import BRANCHES, CUSTOMERS, TX, with_views
 
 BRANCH_COLUMNS = [
     "branch_code", "branch_name", "branch_street", "branch_city", "branch_state",
@@ -111,3 +112,21 @@ def clean_transactions(feed: DataFrame) -> DataFrame:
         real_date("YEAR", "MONTH", "DAY").alias("transaction_date"),
         F.col("RECEIVED_AT").alias("received_at"),
     )
+
+
+# Reference SQL (DuckDB, over the raw feeds); tests compare the cleaners with it.
+
+CLEAN_BRANCHES_SQL = with_views(BRANCHES) + "SELECT * FROM br"
+
+CLEAN_CUSTOMERS_SQL = with_views(CUSTOMERS) + "SELECT * FROM cust"
+
+CLEAN_TRANSACTIONS_SQL = with_views(TX) + "SELECT * FROM tx_all"
+
+DISTINCT_CLEAN_TRANSACTIONS_SQL = with_views(TX) + "SELECT * FROM tx"
+
+FEED_TABLE_COUNTS_SQL = """
+SELECT 'branches' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM branch_feed
+UNION ALL SELECT 'customers', CAST(count(*) AS BIGINT) FROM customer_feed
+UNION ALL SELECT 'transactions', CAST(count(*) AS BIGINT) FROM card_transactions"""
+
+BRANCH_CITIES_SQL = with_views(BRANCHES) + "SELECT branch_code, branch_city FROM br"

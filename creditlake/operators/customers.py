@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlake.operators.cleaning import CUSTOMER_COLUMNS, clean_customers
 from creditlake.operators.dedupe import latest_versions, version_order
+from creditlake.operators.reference_views import CUSTOMERS, STAMP, phone, title, with_views
 
 # Raw stamp text kept beside a stored current customer, so later merges order
 # versions that share an instant exactly as a merge of the whole feed does.
@@ -88,3 +89,18 @@ __all__ = [
     "merge_customer_versions",
     "versioned_customers",
 ]
+
+
+# Reference SQL (DuckDB, over the raw feed); tests compare the operators with it.
+
+CURRENT_CUSTOMERS_SQL = with_views(CUSTOMERS) + "SELECT * FROM cur"
+
+CUSTOMER_VERSION_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (SSN, LAST_UPDATED) * FROM customer_feed),
+o AS (SELECT *, timezone('UTC', try_strptime(LAST_UPDATED, '{STAMP}')) AS ts FROM v)
+SELECT SSN AS ssn, CAST(row_number() OVER w AS INTEGER) AS version, ts AS valid_from,
+       lead(ts) OVER w AS valid_to, lead(SSN) OVER w IS NULL AS is_current,
+       {title('LAST_NAME')} AS last_name, concat_ws(',', STREET_NAME, APT_NO) AS full_street_address,
+       CUST_CITY AS cust_city, CUST_STATE AS cust_state, CUST_ZIP AS cust_zip,
+       {phone('CUST_PHONE')} AS cust_phone, CUST_EMAIL AS cust_email
+FROM o WINDOW w AS (PARTITION BY SSN ORDER BY ts ASC NULLS FIRST, LAST_UPDATED ASC NULLS FIRST)"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.operators.dedupe import distinct_transactions
+from creditlake.operators.reference_views import TX, with_views
 from creditlake.operators.spending import TOTAL_TYPE
 
 
@@ -140,3 +141,56 @@ def histogram(totals: DataFrame, bins: int = 10, value: str = "total") -> DataFr
         )
         .orderBy("bin")
     )
+
+
+# Reference SQL (DuckDB, over the raw feeds) for Healthcare, the jobs' default type.
+
+_HEALTHCARE = """totals AS (
+  SELECT branch_code, CAST(coalesce(sum(transaction_value), 0) AS DECIMAL(28,2)) AS total
+  FROM tx WHERE transaction_type = 'Healthcare' AND branch_code IS NOT NULL GROUP BY branch_code)"""
+
+_QUARTILES = """q AS (
+  SELECT quantile_cont(CAST(total AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(total AS DOUBLE), 0.5) AS median,
+         quantile_cont(CAST(total AS DOUBLE), 0.75) AS q3 FROM totals),
+box AS (
+  SELECT q1, median, q3,
+         (SELECT min(CAST(total AS DOUBLE)) FROM totals WHERE CAST(total AS DOUBLE) >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+         (SELECT max(CAST(total AS DOUBLE)) FROM totals WHERE CAST(total AS DOUBLE) <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+  FROM q)"""
+
+HEALTHCARE_BY_BRANCH_SQL = with_views(TX, _HEALTHCARE) + "SELECT * FROM totals"
+
+HEALTHCARE_BY_BRANCH_CITY_SQL = with_views(TX, _HEALTHCARE) + """
+SELECT t.branch_code, b.BRANCH_CITY AS branch_city, t.total
+FROM totals t LEFT JOIN branch_feed b ON b.BRANCH_CODE = t.branch_code"""
+
+HEALTHCARE_BRANCH_STATS_SQL = with_views(TX, _HEALTHCARE) + """
+SELECT CAST(count(total) AS BIGINT) AS branch_count, CAST(min(total) AS DOUBLE) AS min_total,
+       median(CAST(total AS DOUBLE)) AS median_total, CAST(max(total) AS DOUBLE) AS max_total FROM totals"""
+
+TOP_HEALTHCARE_BRANCH_SQL = with_views(TX, _HEALTHCARE) + """
+SELECT t.branch_code, b.BRANCH_CITY AS branch_city, t.total
+FROM (SELECT * FROM totals ORDER BY total DESC, branch_code LIMIT 1) t
+LEFT JOIN branch_feed b ON b.BRANCH_CODE = t.branch_code"""
+
+HEALTHCARE_BOX_SQL = with_views(TX, _HEALTHCARE, _QUARTILES) + "SELECT * FROM box"
+
+HEALTHCARE_BOX_OUTLIERS_SQL = with_views(TX, _HEALTHCARE, _QUARTILES) + """
+SELECT branch_code, total FROM totals
+WHERE CAST(total AS DOUBLE) < (SELECT whisker_low FROM box) OR CAST(total AS DOUBLE) > (SELECT whisker_high FROM box)"""
+
+HEALTHCARE_HISTOGRAM_SQL = with_views(TX, _HEALTHCARE) + """
+, b AS (
+  SELECT CASE WHEN min(total) = max(total) THEN CAST(min(total) AS DOUBLE) - 0.5 ELSE CAST(min(total) AS DOUBLE) END AS lo,
+         CASE WHEN min(total) = max(total) THEN CAST(max(total) AS DOUBLE) + 0.5 ELSE CAST(max(total) AS DOUBLE) END AS hi
+  FROM totals),
+w AS (SELECT lo, hi, (hi - lo) / 10 AS width FROM b),
+binned AS (
+  SELECT least(9, (SELECT count(*) FROM range(1, 10) r(k), w
+                   WHERE CAST(t.total AS DOUBLE) >= w.lo + r.k * w.width)) AS bin
+  FROM totals t)
+SELECT CAST(r.k AS INTEGER) AS bin, w.lo + r.k * w.width AS bin_low,
+       CASE WHEN r.k = 9 THEN w.hi ELSE w.lo + (r.k + 1) * w.width END AS bin_high,
+       CAST(count(binned.bin) AS BIGINT) AS branch_count
+FROM range(0, 10) r(k) CROSS JOIN w LEFT JOIN binned ON binned.bin = r.k
+GROUP BY r.k, w.lo, w.hi, w.width ORDER BY r.k"""

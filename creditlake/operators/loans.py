@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from creditlake.operators.reference_views import LOANS, with_views
+
 # Fields of one application record, by their exact names in the JSON body.
 RECORD_FIELDS = [
     "Application_ID", "Gender", "Married", "Dependents", "Education", "Self_Employed",
@@ -60,9 +62,18 @@ def json_records_to_rows(responses: DataFrame, body_col: str = "body") -> DataFr
     )
 
 
+def usable_response(status_col: str = "status", body_col: str = "body"):
+    """Status 200 with a body that is a JSON array (an empty array counts).
+
+    The array test matters: ``from_json`` would read a lone JSON object as a
+    one-element array.
+    """
+    return (F.col(status_col) == 200) & F.json_array_length(F.col(body_col)).isNotNull()
+
+
 def loan_application_rows(responses: DataFrame) -> DataFrame:
-    """Typed application rows from status-200 responses, one per record occurrence."""
-    return json_records_to_rows(responses.where(F.col("status") == 200))
+    """Typed application rows from usable responses, one per record occurrence."""
+    return json_records_to_rows(responses.where(usable_response()))
 
 
 def applications(responses: DataFrame) -> DataFrame:
@@ -191,7 +202,7 @@ def loan_payload_errors(responses: DataFrame) -> DataFrame:
 
     Usable means status 200 with a body that is a JSON array (an empty array counts).
     """
-    usable = (F.col("status") == 200) & F.json_array_length("body").isNotNull()
+    usable = usable_response()
     marked = responses.select("response_id", "url", "status", "fetched_at", usable.alias("usable"))
     last_good = (
         marked.where("usable").groupBy("url").agg(F.max("fetched_at").alias("last_usable_at"))
@@ -207,3 +218,68 @@ def loan_payload_errors(responses: DataFrame) -> DataFrame:
             F.coalesce(F.col("last_usable_at") > F.col("fetched_at"), F.lit(False)).alias("recovered"),
         )
     )
+
+
+# Reference SQL (DuckDB, over the raw responses); tests compare the operators with it.
+
+LOAN_APPLICATION_ROWS_SQL = with_views(LOANS) + "SELECT * FROM loan_rows"
+
+_PCT = "CAST(100.0 * {a} / nullif({b}, 0) AS DOUBLE)"
+
+SELF_EMPLOYED_APPROVAL_SQL = with_views(LOANS) + """
+, c AS (
+  SELECT CAST(count(*) FILTER (WHERE application_status = 'Y') AS BIGINT) AS approved,
+         CAST(count(*) FILTER (WHERE application_status = 'N') AS BIGINT) AS rejected
+  FROM apps WHERE self_employed = 'Yes')
+SELECT approved, rejected, """ + _PCT.format(a="approved", b="approved + rejected") + """ AS approved_pct,
+       """ + _PCT.format(a="rejected", b="approved + rejected") + """ AS rejected_pct FROM c"""
+
+MALE_STATUS_SHARE_SQL = with_views(LOANS) + """
+SELECT married, application_status, CAST(count(*) AS BIGINT) AS applications,
+       CAST(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY married) AS DOUBLE) AS share_pct
+FROM apps WHERE gender = 'Male' AND married IN ('Yes', 'No') AND application_status IS NOT NULL
+GROUP BY married, application_status"""
+
+MALE_APPROVAL_MATRIX_SQL = with_views(LOANS) + """
+, c AS (
+  SELECT married, count(application_status) AS n,
+         count(*) FILTER (WHERE application_status = 'Y') AS y,
+         count(*) FILTER (WHERE application_status = 'N') AS no
+  FROM apps WHERE gender = 'Male' AND married IN ('Yes', 'No') GROUP BY married),
+g AS (SELECT * FROM (VALUES ('Married', 'Yes'), ('Unmarried', 'No')) v(marital, married))
+SELECT g.marital, """ + _PCT.format(a="c.y", b="c.n") + """ AS approved_pct,
+       """ + _PCT.format(a="c.no", b="c.n") + """ AS declined_pct
+FROM g LEFT JOIN c ON c.married = g.married"""
+
+APPROVAL_RATE_BY_SEGMENT_SQL = with_views(LOANS) + """
+, long AS (
+  SELECT 'Gender' AS segment_column, gender AS segment_value, application_status FROM apps
+  UNION ALL SELECT 'Married', married, application_status FROM apps
+  UNION ALL SELECT 'Dependents', dependents, application_status FROM apps
+  UNION ALL SELECT 'Education', education, application_status FROM apps
+  UNION ALL SELECT 'Self_Employed', self_employed, application_status FROM apps
+  UNION ALL SELECT 'Credit_History', CAST(credit_history AS VARCHAR), application_status FROM apps
+  UNION ALL SELECT 'Property_Area', property_area, application_status FROM apps),
+c AS (
+  SELECT segment_column, segment_value, CAST(count(*) AS BIGINT) AS applications,
+         CAST(count(*) FILTER (WHERE application_status = 'Y') AS BIGINT) AS approved,
+         CAST(count(*) FILTER (WHERE application_status = 'N') AS BIGINT) AS rejected
+  FROM long GROUP BY segment_column, segment_value)
+SELECT *, """ + _PCT.format(a="approved", b="approved + rejected") + """ AS approval_pct FROM c"""
+
+FIRST_FIVE_LOANS_SQL = with_views(LOANS) + """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, * FROM (
+  SELECT * FROM apps ORDER BY application_id NULLS LAST, gender NULLS LAST, married NULLS LAST,
+    dependents NULLS LAST, education NULLS LAST, self_employed NULLS LAST,
+    CAST(credit_history AS VARCHAR) NULLS LAST, property_area NULLS LAST, CAST(income AS VARCHAR) NULLS LAST,
+    CAST(loan_amount AS VARCHAR) NULLS LAST, application_status NULLS LAST
+  LIMIT 5)"""
+
+LOAN_PAYLOAD_ERRORS_SQL = """
+WITH m AS (
+  SELECT response_id, url, status, fetched_at,
+         coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END, false) AS usable
+  FROM loan_responses)
+SELECT response_id, url, status, CASE WHEN status <> 200 THEN 'status' ELSE 'body' END AS reason,
+       coalesce((SELECT max(m2.fetched_at) FROM m m2 WHERE m2.url = m.url AND m2.usable) > m.fetched_at, false) AS recovered
+FROM m WHERE NOT usable"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from creditlake.functions import digits_exactly, in_range, real_date, utc_date
 from creditlake.operators.cleaning import RAW_TRANSACTION_COLUMNS, raw_transactions
 from creditlake.operators.dedupe import distinct_transactions
+from creditlake.operators.reference_views import BRANCHES, CUSTOMERS, REAL_DATE, TX, digits, with_views
 
 
 def transaction_field_checks(tx: DataFrame) -> DataFrame:
@@ -198,3 +199,90 @@ def data_quality_report(tx_feed: DataFrame, customer_feed: DataFrame, branch_fee
                                                          "missing_last_updated"]))
         .unionByName(rows("branch_feed", branch_rules, ["null_zip", "bad_phone"]))
     )
+
+
+# Reference SQL (DuckDB, over the raw feeds); tests compare the operators with it.
+
+TRANSACTION_FIELD_CHECKS_SQL = with_views(TX) + f"""
+SELECT transaction_id, {digits('credit_card_no', 16)} AS card_ok,
+       coalesce(year BETWEEN 1000 AND 9999, false) AS year_ok,
+       coalesce(month BETWEEN 1 AND 12, false) AS month_ok,
+       transaction_date IS NOT NULL AS date_ok
+FROM tx"""
+
+CUSTOMER_FIELD_CHECKS_SQL = f"""
+SELECT SSN AS ssn, LAST_UPDATED AS last_updated, {digits('CUST_ZIP', 5)} AS zip_ok,
+       {digits('CUST_PHONE', 10)} AS phone_ok, {digits('CREDIT_CARD_NO', 16)} AS card_ok
+FROM (SELECT DISTINCT ON (SSN, LAST_UPDATED) * FROM customer_feed)"""
+
+BRANCH_FIELD_CHECKS_SQL = f"""
+SELECT BRANCH_CODE AS branch_code, {digits('BRANCH_ZIP', 5)} AS zip_ok, {digits('BRANCH_PHONE', 10)} AS phone_ok
+FROM branch_feed"""
+
+ORPHAN_TRANSACTIONS_SQL = with_views(TX) + """
+SELECT * FROM (
+  SELECT transaction_id,
+         branch_code IS NULL OR branch_code NOT IN (SELECT BRANCH_CODE FROM branch_feed) AS missing_branch,
+         cust_ssn IS NULL OR cust_ssn NOT IN (SELECT SSN FROM customer_feed) AS missing_customer
+  FROM tx)
+WHERE missing_branch OR missing_customer"""
+
+DISTINCT_TRANSACTION_TYPES_SQL = "SELECT DISTINCT TRANSACTION_TYPE AS transaction_type FROM card_transactions"
+
+DISTINCT_CUSTOMER_STATES_SQL = "SELECT DISTINCT CUST_STATE AS cust_state FROM customer_feed"
+
+CARD_CUSTOMER_MISMATCH_SQL = with_views(TX) + """
+SELECT transaction_id, cust_ssn, credit_card_no FROM tx t
+WHERE t.cust_ssn IN (SELECT SSN FROM customer_feed)
+  AND (t.credit_card_no IS NULL OR NOT EXISTS (
+       SELECT 1 FROM customer_feed c WHERE c.SSN = t.cust_ssn AND c.CREDIT_CARD_NO = t.credit_card_no))"""
+
+CUSTOMERS_WITHOUT_TRANSACTIONS_SQL = """
+SELECT DISTINCT SSN AS ssn FROM customer_feed
+WHERE SSN NOT IN (SELECT CUST_SSN FROM card_transactions WHERE CUST_SSN IS NOT NULL)"""
+
+BRANCHES_WITHOUT_TRANSACTIONS_SQL = """
+SELECT BRANCH_CODE AS branch_code, BRANCH_CITY AS branch_city, BRANCH_STATE AS branch_state FROM branch_feed
+WHERE BRANCH_CODE NOT IN (SELECT BRANCH_CODE FROM card_transactions WHERE BRANCH_CODE IS NOT NULL)"""
+
+DUPLICATE_TRANSACTIONS_SQL = """
+SELECT TRANSACTION_ID AS transaction_id, CAST(count(*) AS BIGINT) AS copies,
+       timezone('UTC', min(RECEIVED_AT)) AS first_received
+FROM card_transactions GROUP BY TRANSACTION_ID HAVING count(*) > 1"""
+
+DEDUPED_TRANSACTIONS_SQL = """
+SELECT DISTINCT TRANSACTION_ID AS transaction_id, CREDIT_CARD_NO AS credit_card_no, CUST_SSN AS cust_ssn,
+       BRANCH_CODE AS branch_code, TRANSACTION_TYPE AS transaction_type, TRANSACTION_VALUE AS transaction_value,
+       YEAR AS year, MONTH AS month, DAY AS day, timezone('UTC', RECEIVED_AT) AS received_at
+FROM card_transactions"""
+
+LATE_ARRIVALS_SQL = with_views(TX) + """
+SELECT transaction_id, transaction_date, received_at,
+       CAST(CAST(received_at AS DATE) - transaction_date AS INTEGER) AS delay_days
+FROM tx WHERE transaction_date IS NOT NULL AND CAST(received_at AS DATE) - transaction_date > 3"""
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH t AS (SELECT *, {REAL_DATE} AS d FROM card_transactions),
+tc AS (SELECT count(*) AS total FROM card_transactions),
+cc AS (SELECT count(*) AS total FROM customer_feed),
+bc AS (SELECT count(*) AS total FROM branch_feed),
+rows AS (
+  SELECT 'card_transactions' AS table_name, 'duplicate_message' AS rule,
+         (SELECT count(*) - count(DISTINCT TRANSACTION_ID) FROM card_transactions) AS failing, (SELECT total FROM tc) AS total
+  UNION ALL SELECT 'card_transactions', 'null_value', (SELECT count(*) FROM t WHERE TRANSACTION_VALUE IS NULL), (SELECT total FROM tc)
+  UNION ALL SELECT 'card_transactions', 'invalid_date', (SELECT count(*) FROM t WHERE d IS NULL), (SELECT total FROM tc)
+  UNION ALL SELECT 'card_transactions', 'unknown_branch',
+         (SELECT count(*) FROM t WHERE BRANCH_CODE IS NULL OR BRANCH_CODE NOT IN (SELECT BRANCH_CODE FROM branch_feed)),
+         (SELECT total FROM tc)
+  UNION ALL SELECT 'card_transactions', 'unknown_customer',
+         (SELECT count(*) FROM t WHERE CUST_SSN IS NULL OR CUST_SSN NOT IN (SELECT SSN FROM customer_feed)),
+         (SELECT total FROM tc)
+  UNION ALL SELECT 'card_transactions', 'bad_card', (SELECT count(*) FROM t WHERE NOT {digits('CREDIT_CARD_NO', 16)}), (SELECT total FROM tc)
+  UNION ALL SELECT 'customer_feed', 'duplicate_row',
+         (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_feed)) FROM customer_feed), (SELECT total FROM cc)
+  UNION ALL SELECT 'customer_feed', 'bad_zip', (SELECT count(*) FROM customer_feed WHERE NOT {digits('CUST_ZIP', 5)}), (SELECT total FROM cc)
+  UNION ALL SELECT 'customer_feed', 'bad_phone', (SELECT count(*) FROM customer_feed WHERE NOT {digits('CUST_PHONE', 10)}), (SELECT total FROM cc)
+  UNION ALL SELECT 'customer_feed', 'missing_last_updated', (SELECT count(*) FROM customer_feed WHERE LAST_UPDATED IS NULL), (SELECT total FROM cc)
+  UNION ALL SELECT 'branch_feed', 'null_zip', (SELECT count(*) FROM branch_feed WHERE BRANCH_ZIP IS NULL), (SELECT total FROM bc)
+  UNION ALL SELECT 'branch_feed', 'bad_phone', (SELECT count(*) FROM branch_feed WHERE NOT {digits('BRANCH_PHONE', 10)}), (SELECT total FROM bc))
+SELECT table_name, rule, CAST(failing AS BIGINT) AS failing, CAST(total AS BIGINT) AS total FROM rows"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from creditlake.functions import measure_label, month_label
 from creditlake.operators.accounts import FEED_TRANSACTION_COLUMNS
 from creditlake.operators.dedupe import distinct_transactions
+from creditlake.operators.reference_views import BRANCHES, CUSTOMERS, TX, with_views
 
 TOTAL_TYPE = "decimal(28,2)"
 
@@ -323,3 +324,126 @@ def customer_spend_profile(current_customers: DataFrame, tx: DataFrame) -> DataF
             "top_type",
         )
     )
+
+
+# Reference SQL (DuckDB, over the raw feeds); tests compare the operators with it.
+
+
+TRANSACTION_COUNTS_BY_TYPE_SQL = with_views(TX) + """
+SELECT transaction_type, CAST(count(*) AS BIGINT) AS transaction_count
+FROM tx WHERE transaction_type IS NOT NULL GROUP BY transaction_type
+ORDER BY transaction_count DESC, transaction_type"""
+
+CUSTOMER_COUNTS_BY_STATE_SQL = with_views(CUSTOMERS) + """
+SELECT cust_state, CAST(count(*) AS BIGINT) AS customer_count
+FROM cur WHERE cust_state IS NOT NULL GROUP BY cust_state ORDER BY customer_count DESC, cust_state"""
+
+_SPEND = """spend AS (
+  SELECT cust_ssn, CAST(coalesce(sum(transaction_value), 0) AS DECIMAL(28,2)) AS total_spend
+  FROM tx WHERE cust_ssn IS NOT NULL GROUP BY cust_ssn)"""
+
+SPEND_BY_CUSTOMER_SQL = with_views(TX, _SPEND) + "SELECT * FROM spend"
+
+TOP_TEN_CUSTOMERS_SQL = with_views(TX, _SPEND) + """
+SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, cust_ssn) AS INTEGER) AS position,
+       CAST(cust_ssn AS VARCHAR) AS cust_ssn, total_spend
+FROM spend ORDER BY total_spend DESC, spend.cust_ssn LIMIT 10"""
+
+TOP_HUNDRED_SPENDERS_SQL = with_views(TX, _SPEND) + """
+SELECT cust_ssn, CAST(total_spend AS DOUBLE) AS estimated_total
+FROM spend ORDER BY total_spend DESC, cust_ssn LIMIT 100"""
+
+LARGEST_TRANSACTIONS_SQL = with_views(TX) + """
+SELECT transaction_id, credit_card_no, cust_ssn, branch_code, transaction_type, transaction_value,
+       year, month, day, received_at
+FROM tx WHERE transaction_value = (SELECT max(transaction_value) FROM tx)"""
+
+_MONTHS = """m AS (
+  SELECT month, CAST(count(*) AS BIGINT) AS transaction_count,
+         CAST(coalesce(sum(transaction_value), 0) AS DECIMAL(28,2)) AS transaction_total
+  FROM tx WHERE month IS NOT NULL GROUP BY month),
+long AS (
+  SELECT 'count' AS measure, month, CAST(transaction_count AS DECIMAL(28,2)) AS value FROM m
+  UNION ALL SELECT 'total', month, transaction_total FROM m)"""
+
+MONTHLY_COUNTS_SQL = with_views(TX, _MONTHS) + "SELECT month, transaction_count FROM m"
+
+MONTHLY_TOTALS_SQL = with_views(TX, _MONTHS) + "SELECT month, transaction_total FROM m"
+
+MONTHLY_COUNTS_BY_YEAR_SQL = with_views(TX) + """
+SELECT year, month, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(coalesce(sum(transaction_value), 0) AS DECIMAL(28,2)) AS transaction_total
+FROM tx WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month"""
+
+_LABEL = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][month]"
+
+TOP_THREE_MONTHS_SQL = with_views(TX, _MONTHS) + """
+SELECT measure, CAST(position AS INTEGER) AS position, month, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY measure ORDER BY value DESC, month) AS position FROM long)
+WHERE position <= 3"""
+
+RANKED_MONTHS_SQL = with_views(TX, _MONTHS) + f"""
+SELECT measure, month, {_LABEL} AS month_label, value,
+       CAST(rank() OVER (PARTITION BY measure ORDER BY value DESC) AS INTEGER) AS place,
+       row_number() OVER (PARTITION BY measure ORDER BY value DESC, month) <= 3 AS flagged
+FROM long"""
+
+TOP_FIVE_MONTH_FLAGS_SQL = with_views(TX, _MONTHS) + """
+SELECT measure, month, value, rank() OVER (PARTITION BY measure ORDER BY value DESC) <= 5 AS flagged
+FROM long"""
+
+MONTHLY_SPEND_REPORT_SQL = with_views(TX, _MONTHS) + f"""
+SELECT month, {_LABEL} AS month_label, transaction_count, transaction_total,
+       printf('%.3f', CAST(round(transaction_total, 0) AS DOUBLE) / 1000.0) || 'K' AS total_label,
+       CAST(rank() OVER (ORDER BY transaction_count DESC) AS INTEGER) AS count_place,
+       row_number() OVER (ORDER BY transaction_count DESC, month) <= 3 AS count_top3,
+       rank() OVER (ORDER BY transaction_total DESC) <= 5 AS total_top5
+FROM m"""
+
+MONTHLY_STATEMENTS_SQL = with_views(TX) + """
+SELECT credit_card_no, year, month, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(coalesce(sum(transaction_value), 0) AS DECIMAL(28,2)) AS transaction_total
+FROM tx WHERE credit_card_no IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+GROUP BY credit_card_no, year, month"""
+
+STATE_TYPE_SPEND_SQL = with_views(TX, CUSTOMERS) + """
+SELECT c.cust_state, t.transaction_type, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(coalesce(sum(t.transaction_value), 0) AS DECIMAL(28,2)) AS transaction_total
+FROM tx t JOIN cur c ON t.cust_ssn = c.ssn
+WHERE c.cust_state IS NOT NULL AND t.transaction_type IS NOT NULL
+GROUP BY c.cust_state, t.transaction_type"""
+
+ZIP_MONTH_ACTIVITY_SQL = with_views(TX, CUSTOMERS) + """
+SELECT c.cust_zip, t.year, t.month, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(coalesce(sum(t.transaction_value), 0) AS DECIMAL(28,2)) AS transaction_total
+FROM tx t JOIN cur c ON t.cust_ssn = c.ssn
+WHERE c.cust_zip IS NOT NULL AND t.year IS NOT NULL AND t.month IS NOT NULL
+GROUP BY c.cust_zip, t.year, t.month"""
+
+BRANCH_SCORECARD_SQL = with_views(TX, BRANCHES) + """
+, s AS (
+  SELECT branch_code, count(*) AS n, sum(transaction_value) AS total,
+         count(DISTINCT credit_card_no) AS cards, count(DISTINCT cust_ssn) AS holders
+  FROM tx GROUP BY branch_code)
+SELECT b.branch_code, b.branch_city, b.branch_state,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS transaction_count,
+       CAST(coalesce(s.total, 0) AS DECIMAL(28,2)) AS transaction_total,
+       CAST(coalesce(s.cards, 0) AS BIGINT) AS distinct_cards,
+       CAST(coalesce(s.holders, 0) AS BIGINT) AS distinct_customers
+FROM br b LEFT JOIN s ON s.branch_code = b.branch_code"""
+
+CUSTOMER_SPEND_PROFILE_SQL = with_views(TX, CUSTOMERS) + """
+, agg AS (
+  SELECT cust_ssn, count(*) AS n, sum(transaction_value) AS total,
+         min(transaction_date) AS first_date, max(transaction_date) AS last_date
+  FROM tx GROUP BY cust_ssn),
+types AS (
+  SELECT cust_ssn, transaction_type,
+         row_number() OVER (PARTITION BY cust_ssn ORDER BY count(*) DESC, transaction_type) AS r
+  FROM tx WHERE transaction_type IS NOT NULL GROUP BY cust_ssn, transaction_type)
+SELECT c.ssn, c.first_name, c.last_name, c.cust_state,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS transaction_count,
+       CAST(coalesce(a.total, 0) AS DECIMAL(28,2)) AS total_spend,
+       a.first_date, a.last_date, t.transaction_type AS top_type
+FROM cur c LEFT JOIN agg a ON a.cust_ssn = c.ssn
+LEFT JOIN types t ON t.cust_ssn = c.ssn AND t.r = 1"""

@@ -24,6 +24,7 @@ state lives in RocksDB unless the session chose another state store.
 from __future__ import annotations
 
 import sys
+import time
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditlake.operators.cleaning import clean_transactions
+from creditlake.operators.reference_views import TX, with_views
 from creditlake.sources.feeds import TRANSACTION_FEED_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,6 +69,32 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _run_until_idle(query: StreamingQuery, idle_timeout: float = 600.0) -> StreamingQuery:
+    """Process all available files, then the batch that only advances the watermark, then stop.
+
+    With an ``availableNow`` trigger Spark stops right after the last data
+    batch, so timers due by the final watermark would wait for the next file.
+    A processing-time trigger runs that no-data batch; the query stops once a
+    batch without input has completed after all files were read.
+    """
+    try:
+        query.processAllAvailable()
+        deadline = time.monotonic() + idle_timeout
+        while time.monotonic() < deadline:
+            if query.exception() is not None:
+                raise query.exception()
+            last = query.lastProgress
+            if last is not None and last.get("numInputRows", 1) == 0:
+                break
+            time.sleep(0.5)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 # Ingest ---------------------------------------------------------------------
 
 def run_transaction_ingest(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -191,14 +219,16 @@ def run_daily_type_totals(spark: SparkSession, landing_dir: str, sink_dir: str,
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     # Seconds since the epoch of 00:00 UTC on the day the transaction's date closes.
     closes = (F.unix_date("transaction_date").cast("bigint") + GRACE_DAYS) * 86400
+    # The watermark is set before any message is filtered out, so every arrival,
+    # late or not, moves it forward and closes the days it has passed.
     counted = (
         transaction_stream(spark, landing_dir, files_per_batch)
+        .withWatermark("received_at", "0 seconds")
         .where(
             F.col("transaction_date").isNotNull()
             & F.col("transaction_type").isNotNull()
             & (F.unix_seconds("received_at") < closes)
         )
-        .withWatermark("received_at", "0 seconds")
         .dropDuplicates(["transaction_id"])
         .select(
             "transaction_id", "transaction_date", "transaction_type", "received_at",
@@ -217,11 +247,35 @@ def run_daily_type_totals(spark: SparkSession, landing_dir: str, sink_dir: str,
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(processingTime="1 second")
         .start()
     )
-    return _run(query)
+    return _run_until_idle(query)
 
 
 def read_daily_type_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(sink_dir)
+
+
+# Reference SQL (DuckDB, over the whole feed): the final results of the streams.
+
+STREAMED_TRANSACTIONS_SQL = with_views(TX) + "SELECT * FROM tx"
+
+STREAMED_BRANCH_TOTALS_SQL = with_views(TX) + """
+SELECT branch_code, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(coalesce(sum(transaction_value), 0) AS DECIMAL(28,2)) AS transaction_total
+FROM tx WHERE branch_code IS NOT NULL GROUP BY branch_code"""
+
+STREAMED_CARD_MONTH_TOTALS_SQL = with_views(TX) + """
+SELECT credit_card_no, year, month, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(coalesce(sum(transaction_value), 0) AS DECIMAL(28,2)) AS transaction_total
+FROM tx WHERE credit_card_no IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+GROUP BY credit_card_no, year, month"""
+
+STREAMED_DAILY_TYPE_TOTALS_SQL = with_views(TX) + f"""
+SELECT transaction_date, transaction_type, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(coalesce(sum(transaction_value), 0) AS DECIMAL(28,2)) AS transaction_total
+FROM tx
+WHERE transaction_date IS NOT NULL AND transaction_type IS NOT NULL
+  AND received_at < CAST(transaction_date AS TIMESTAMP) + INTERVAL {GRACE_DAYS} DAY
+GROUP BY transaction_date, transaction_type"""
