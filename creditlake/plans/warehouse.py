@@ -12,6 +12,8 @@ under ``root``, by default a new folder below the session's checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,15 +124,16 @@ def merge_customer_feed(spark: SparkSession, batch_feed: DataFrame, table: str,
     return read_table(spark, table)
 
 
-def merge_customer_versions(spark: SparkSession, feed_dir: str, namespace: str = DEFAULT_NAMESPACE,
-                            root: str | None = None) -> DataFrame:
-    """Merge the customer feed into the current-customers table, keyed by SSN.
+def merge_customer_versions(spark: SparkSession, feed_dir: str, table: str | None = None,
+                            namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
+    """Merge the customer feed into a current-customers table keyed by SSN.
 
-    The feed is merged twice to show the merge is repeatable without change;
-    the returned rows are the stored table's customer columns.
+    ``table`` names the stored table to merge into; by default each run gets a
+    new one. The feed is merged twice to show the merge is repeatable without
+    change; the returned rows are the stored table's customer columns.
     """
     root = _target(spark, namespace, root, "merge_customer_versions")
     feed = Feeds(spark, feed_dir).raw("customer_feed")
-    table = f"{namespace}.current_customers"
+    table = table or f"{namespace}.current_customers_{uuid.uuid4().hex[:12]}"
     merge_customer_feed(spark, feed, table, root)
     return merge_customer_feed(spark, feed, table, root).select(*CUSTOMER_COLUMNS)
