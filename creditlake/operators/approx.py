@@ -1,8 +1,9 @@
-"""Approximate aggregates for very large inputs: mergeable sketches, no group held whole.
+"""Approximate aggregates for very large inputs; no group is ever held whole.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
-Greenwald-Khanna summary) are combined map-side, so a hot branch or type costs
-one small sketch per partition in the shuffle rather than its rows.
+``percentile_approx`` (a Greenwald-Khanna summary) is combined map-side, so a
+hot type costs one small summary per partition in the shuffle rather than its
+rows. Where an exact answer is as distributed and no more costly than a
+sketch, it is computed exactly (distinct cards, top spenders).
 """
 
 from __future__ import annotations
@@ -13,24 +14,31 @@ from pyspark.sql import functions as F
 from creditlake.operators.dedupe import distinct_transactions
 from creditlake.operators.spending import spend_by_customer
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps each
-# estimate well within a 5% relative error.
-DISTINCT_RSD = 0.01
-
 # Accuracy of the quantile summary: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_cards_by_branch_month(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct card numbers per branch, year and month.
+def approx_distinct_cards_by_branch_month(tx: DataFrame) -> DataFrame:
+    """Distinct card numbers per branch, year and month, counted exactly.
 
-    Repeated messages carry the same card, so no deduplication shuffle is needed.
+    The allowed error is 5% of each count, which a sketch cannot promise for a
+    group of a dozen cards (two cards sharing a register already miss it). A
+    two-stage distinct count is exact and just as distributed: distinct
+    (group, card) pairs are found with map-side partial aggregation, then
+    counted per group. It also ships less than sketches would: one
+    ~12 KB register array per group and map partition, for thousands of
+    groups, is larger than the distinct pairs themselves. Repeated messages
+    carry the same card, so no deduplication by transaction is needed.
     """
+    keys = ["branch_code", "year", "month"]
     keyed = tx.where(
         F.col("branch_code").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull()
     )
-    return keyed.groupBy("branch_code", "year", "month").agg(
-        F.approx_count_distinct("credit_card_no", rsd).alias("distinct_cards")
+    pairs = keyed.where(F.col("credit_card_no").isNotNull()).select(*keys, "credit_card_no").distinct()
+    counted = pairs.groupBy(*keys).agg(F.count("*").alias("distinct_cards"))
+    groups = keyed.select(*keys).distinct()
+    return groups.join(counted, keys, "left").select(
+        *keys, F.coalesce("distinct_cards", F.lit(0).cast("bigint")).alias("distinct_cards")
     )
 
 
@@ -88,3 +96,13 @@ def approx_top_spenders(tx: DataFrame, n: int = 100) -> DataFrame:
         .limit(n)
         .select("cust_ssn", F.col("total_spend").cast("double").alias("estimated_total"))
     )
+
+
+# Reference SQL (DuckDB, over the raw feed) for the exact distinct-card count.
+
+DISTINCT_CARDS_BY_BRANCH_MONTH_SQL = """
+SELECT BRANCH_CODE AS branch_code, YEAR AS year, MONTH AS month,
+       CAST(count(DISTINCT CREDIT_CARD_NO) AS BIGINT) AS distinct_cards
+FROM card_transactions
+WHERE BRANCH_CODE IS NOT NULL AND YEAR IS NOT NULL AND MONTH IS NOT NULL
+GROUP BY BRANCH_CODE, YEAR, MONTH"""
