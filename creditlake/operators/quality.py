@@ -286,3 +286,40 @@ rows AS (
   UNION ALL SELECT 'branch_feed', 'null_zip', (SELECT count(*) FROM branch_feed WHERE BRANCH_ZIP IS NULL), (SELECT total FROM bc)
   UNION ALL SELECT 'branch_feed', 'bad_phone', (SELECT count(*) FROM branch_feed WHERE NOT {digits('BRANCH_PHONE', 10)}), (SELECT total FROM bc))
 SELECT table_name, rule, CAST(failing AS BIGINT) AS failing, CAST(total AS BIGINT) AS total FROM rows"""
+
+
+# General checks ---------------------------------------------------------------
+
+# Named field rules for validate_fields: each maps a column to a never-null boolean.
+FIELD_RULES = {
+    "five_digit_zip": lambda c: digits_exactly(c, 5),
+    "ten_digit_phone": lambda c: digits_exactly(c, 10),
+    "sixteen_digit_card": lambda c: digits_exactly(c, 16),
+    "month": lambda c: in_range(c, 1, 12),
+    "year": lambda c: in_range(c, 1000, 9999),
+    "iso_date": lambda c: F.coalesce(F.try_to_date(F.col(c).cast("string"), "yyyy-MM-dd").isNotNull()
+                                     & F.col(c).cast("string").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+                                     F.lit(False)),
+}
+
+
+def validate_fields(df: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Add one boolean column ``<column>_ok`` per (column, rule name) pair; null fails.
+
+    Rule names are the keys of ``FIELD_RULES``.
+    """
+    unknown = sorted(set(rules.values()) - set(FIELD_RULES))
+    if unknown:
+        raise ValueError(f"unknown rules {unknown}; known rules are {sorted(FIELD_RULES)}")
+    return df.withColumns({f"{column}_ok": FIELD_RULES[rule](column) for column, rule in rules.items()})
+
+
+def domain_check(df: DataFrame, column: str, domain: DataFrame, domain_column: str | None = None,
+                 keep: bool = True) -> DataFrame:
+    """Rows whose value is (``keep=True``) or is not (``keep=False``) in another table's column.
+
+    A semi or anti join: the domain's distinct values are shuffled (or broadcast
+    when small), never collected.
+    """
+    values = domain.select(F.col(domain_column or column).alias("_domain_value")).distinct()
+    return df.join(values, df[column] == values["_domain_value"], "left_semi" if keep else "left_anti")

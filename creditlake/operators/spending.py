@@ -447,3 +447,10 @@ SELECT c.ssn, c.first_name, c.last_name, c.cust_state,
        a.first_date, a.last_date, t.transaction_type AS top_type
 FROM cur c LEFT JOIN agg a ON a.cust_ssn = c.ssn
 LEFT JOIN types t ON t.cust_ssn = c.ssn AND t.r = 1"""
+
+
+def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first n rows in the given order: a distributed top-k, not a sort of everything."""
+    if not order_by:
+        raise ValueError("a preview needs an order; give at least one column")
+    return df.orderBy(*order_by).limit(n)
