@@ -60,22 +60,26 @@ def approx_value_quantiles_by_type(tx: DataFrame, accuracy: int = QUANTILE_ACCUR
 
 
 def approx_box_summary(values: DataFrame, value: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate quartiles of a large column, with exact whiskers for those quartiles."""
+    """Approximate quartiles of a large column, with exact whiskers for those quartiles.
+
+    The values are checkpointed once; the quartile summary is one aggregate
+    whose single row is read back, the whiskers a second aggregate.
+    """
+    values = values.checkpoint(eager=True)
     v = F.col(value).cast("double")
-    quarts = values.agg(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("q")).select(
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
-    )
-    q1 = quarts.select("q1").scalar()
-    q3 = quarts.select("q3").scalar()
-    low = q1 - F.lit(1.5) * (q3 - q1)
-    high = q3 + F.lit(1.5) * (q3 - q1)
+    q = values.agg(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("q")).first()["q"]
+    q1, median, q3 = (q[0], q[1], q[2]) if q else (None, None, None)
+    if q1 is None:
+        low = high = F.lit(None).cast("double")
+    else:
+        low, high = F.lit(q1 - 1.5 * (q3 - q1)), F.lit(q3 + 1.5 * (q3 - q1))
     whiskers = values.agg(
         F.min(F.when(v >= low, v)).alias("whisker_low"),
         F.max(F.when(v <= high, v)).alias("whisker_high"),
     )
     return whiskers.select(
-        q1.alias("q1"), quarts.select("median").scalar().alias("median"), q3.alias("q3"),
-        "whisker_low", "whisker_high",
+        F.lit(q1).cast("double").alias("q1"), F.lit(median).cast("double").alias("median"),
+        F.lit(q3).cast("double").alias("q3"), "whisker_low", "whisker_high",
     )
 
 

@@ -1,9 +1,11 @@
 """Distribution statistics of per-branch spending on one transaction type.
 
 The values are per-branch totals, one row per branch code, so exact quantiles
-over them are cheap. Figures that need the quartiles first (whiskers, outliers,
-bins) use them as scalar subqueries: Spark computes the one-row result once and
-hands the value to the filter, with no join of the totals against it.
+over them are cheap. Figures that need a first pass (whiskers and outliers need
+the quartiles, bins need the bounds) checkpoint the totals once, compute the
+one-row figures in a single aggregate, read that row back and apply it as
+literals: no join of the totals against the figures, and the feed is scanned
+once however many figures follow.
 """
 
 from __future__ import annotations
@@ -62,42 +64,55 @@ def quartiles(values: DataFrame, value: str = "total") -> DataFrame:
     )
 
 
-def _whisker_bounds(quarts: DataFrame):
-    q1 = quarts.select("q1").scalar()
-    q3 = quarts.select("q3").scalar()
-    iqr = q3 - q1
-    return q1 - F.lit(1.5) * iqr, q3 + F.lit(1.5) * iqr
+def once(values: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage.
+
+    Two-pass figures (quartiles, then whiskers; bounds, then bins) read their
+    input twice; the checkpoint in the shared checkpoint folder makes the
+    second pass read the stored rows instead of recomputing them from the feed.
+    """
+    return values.checkpoint(eager=True)
 
 
-def box_summary_from(values: DataFrame, quarts: DataFrame, value: str = "total") -> DataFrame:
-    """Quartiles plus whiskers at the furthest values within 1.5 IQR of the box."""
-    low, high = _whisker_bounds(quarts)
+def box_figures(values: DataFrame, quarts_row, value: str = "total") -> DataFrame:
+    """Quartiles (given as one collected row) plus whiskers at the furthest values within 1.5 IQR."""
+    q1, median, q3 = quarts_row["q1"], quarts_row["median"], quarts_row["q3"]
     v = F.col(value).cast("double")
+    if q1 is None:
+        low = high = F.lit(None).cast("double")
+    else:
+        low, high = F.lit(q1 - 1.5 * (q3 - q1)), F.lit(q3 + 1.5 * (q3 - q1))
     whiskers = values.agg(
         F.min(F.when(v >= low, v)).alias("whisker_low"),
         F.max(F.when(v <= high, v)).alias("whisker_high"),
     )
     return whiskers.select(
-        quarts.select("q1").scalar().alias("q1"),
-        quarts.select("median").scalar().alias("median"),
-        quarts.select("q3").scalar().alias("q3"),
+        F.lit(q1).cast("double").alias("q1"),
+        F.lit(median).cast("double").alias("median"),
+        F.lit(q3).cast("double").alias("q3"),
         "whisker_low",
         "whisker_high",
     )
 
 
 def box_summary(totals: DataFrame, value: str = "total") -> DataFrame:
-    """The numbers behind a box plot: quartiles and whiskers (matplotlib's defaults)."""
-    return box_summary_from(totals, quartiles(totals, value), value)
+    """The numbers behind a box plot: quartiles and whiskers (matplotlib's defaults).
+
+    The quartiles are one aggregate whose single row is read back; the whiskers
+    are a second aggregate over the same, checkpointed, values.
+    """
+    values = once(totals)
+    return box_figures(values, quartiles(values, value).first(), value)
 
 
 def box_outliers(totals: DataFrame, value: str = "total") -> DataFrame:
     """The rows whose value lies beyond the box-plot whiskers."""
-    box = box_summary(totals, value)
+    values = once(totals)
+    box = box_figures(values, quartiles(values, value).first(), value).first()
     v = F.col(value).cast("double")
-    return totals.where(
-        (v < box.select("whisker_low").scalar()) | (v > box.select("whisker_high").scalar())
-    )
+    if box["whisker_low"] is None:
+        return values.where(F.lit(False))
+    return values.where((v < F.lit(box["whisker_low"])) | (v > F.lit(box["whisker_high"])))
 
 
 def histogram(totals: DataFrame, bins: int = 10, value: str = "total") -> DataFrame:
@@ -106,16 +121,20 @@ def histogram(totals: DataFrame, bins: int = 10, value: str = "total") -> DataFr
     Bins are half-open except the last, which also holds the maximum. Equal
     bounds widen to lo - 0.5 .. hi + 0.5. A value's bin is found arithmetically
     and then corrected against the bin edges, so floating-point rounding never
-    puts a value on the wrong side of an edge.
+    puts a value on the wrong side of an edge. The bounds are one aggregate
+    whose single row is read back.
     """
+    values = once(totals)
     v = F.col(value).cast("double")
-    bounds = totals.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).select(
-        F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
-        F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
-    )
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = (hi - lo) / F.lit(bins)
+    b = values.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    spark = totals.sparkSession
+    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    if b["lo"] is None:
+        return frame.select("bin", F.lit(None).cast("double").alias("bin_low"),
+                            F.lit(None).cast("double").alias("bin_high"), F.lit(0).cast("bigint").alias("branch_count"))
+    lo_v, hi_v = (b["lo"] - 0.5, b["hi"] + 0.5) if b["lo"] == b["hi"] else (b["lo"], b["hi"])
+    lo, hi = F.lit(lo_v), F.lit(hi_v)
+    width = F.lit((hi_v - lo_v) / bins)
 
     def edge(k):
         return F.when(k >= bins, hi).otherwise(lo + k * width)
@@ -124,13 +143,11 @@ def histogram(totals: DataFrame, bins: int = 10, value: str = "total") -> DataFr
     down = F.when(v < edge(guess), guess - 1).otherwise(guess)
     fixed = F.when((down < bins - 1) & (v >= edge(down + 1)), down + 1).otherwise(down)
     counts = (
-        totals.where(F.col(value).isNotNull())
+        values.where(F.col(value).isNotNull())
         .select(fixed.alias("bin"))
         .groupBy("bin")
         .agg(F.count("*").alias("branch_count"))
     )
-    spark = totals.sparkSession
-    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (
         frame.join(counts, "bin", "left")
         .select(

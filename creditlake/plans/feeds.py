@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions import digits_exactly
@@ -50,10 +50,10 @@ class Feeds:
 
 
 def reference_transaction(tx: DataFrame) -> DataFrame:
-    """One complete transaction (valid card, real date, known parts), the lowest id.
+    """One complete transaction (valid card, real date, known holder), the lowest id.
 
     Used to pick default parameters for the card and ZIP reports that exist at
-    any data size; it is a distributed top-1, not a collect.
+    any data size. It is a distributed top-1; callers read its single row once.
     """
     complete = tx.where(
         digits_exactly("credit_card_no", 16)
@@ -63,6 +63,6 @@ def reference_transaction(tx: DataFrame) -> DataFrame:
     return complete.orderBy("transaction_id").limit(1)
 
 
-def scalar(df: DataFrame, column: str) -> Column:
-    """A column of a one-row frame as a scalar subquery."""
-    return df.select(column).scalar()
+def reference_row(tx: DataFrame):
+    """The reference transaction's row (one row, read once), or None for an empty feed."""
+    return reference_transaction(tx).first()

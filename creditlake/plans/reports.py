@@ -1,18 +1,21 @@
 """Report jobs: each reads the feeds from a folder and returns the report as a DataFrame.
 
 Every function takes ``(spark, feed_dir)`` plus the report's own parameters with
-defaults, builds one lazy plan and leaves the action to the caller (show, write,
-collect). Card and ZIP parameters default to those of one complete transaction
-of the data, found inside the plan, so the defaults exist at any data size.
+defaults and returns the report as a DataFrame; the caller chooses the action
+(show, write, collect). Card and ZIP parameters default to those of one
+complete transaction of the data (a distributed top-1 whose single row is read
+once), so the defaults exist at any data size.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.operators import accounts, approx, distribution, quality, spending
-from creditlake.plans.feeds import Feeds, reference_transaction, scalar
+from creditlake.plans.feeds import Feeds, reference_row
 
 DEFAULT_TYPE = "Healthcare"
 DEFAULT_STATE = "NY"
@@ -24,11 +27,12 @@ def transactions_by_zip_month(spark: SparkSession, feed_dir: str, zip_code=None,
     f = Feeds(spark, feed_dir)
     tx, customers = f.transactions, f.customers
     if zip_code is None or year is None or month is None:
-        ref = reference_transaction(tx)
-        holder = customers.where(F.col("ssn") == scalar(ref, "cust_ssn")).agg(F.min("cust_zip").alias("z"))
-        zip_code = scalar(holder, "z") if zip_code is None else zip_code
-        year = scalar(ref, "year") if year is None else year
-        month = scalar(ref, "month") if month is None else month
+        ref = reference_row(tx)
+        if ref is not None:
+            holder = customers.where(F.col("ssn") == F.lit(ref.cust_ssn)).agg(F.min("cust_zip").alias("z")).first()
+            zip_code = holder.z if zip_code is None else zip_code
+            year = ref.year if year is None else year
+            month = ref.month if month is None else month
     return accounts.transactions_by_zip_month(tx, customers, zip_code, year, month)
 
 
@@ -55,10 +59,11 @@ def conditional_update(spark: SparkSession, feed_dir: str, match_column: str = "
 
 def _card_month(tx: DataFrame, card, year, month):
     if card is None or year is None or month is None:
-        ref = reference_transaction(tx)
-        card = scalar(ref, "credit_card_no") if card is None else card
-        year = scalar(ref, "year") if year is None else year
-        month = scalar(ref, "month") if month is None else month
+        ref = reference_row(tx)
+        if ref is not None:
+            card = ref.credit_card_no if card is None else card
+            year = ref.year if year is None else year
+            month = ref.month if month is None else month
     return card, year, month
 
 
@@ -74,11 +79,11 @@ def monthly_bill_summary(spark: SparkSession, feed_dir: str, card=None, year=Non
 
 def _card_range(tx: DataFrame, card, start, end):
     if card is None or start is None or end is None:
-        ref = reference_transaction(tx)
-        day = scalar(ref, "transaction_date")
-        card = scalar(ref, "credit_card_no") if card is None else card
-        start = F.date_sub(day, 45) if start is None else start
-        end = F.date_add(day, 45) if end is None else end
+        ref = reference_row(tx)
+        if ref is not None:
+            card = ref.credit_card_no if card is None else card
+            start = ref.transaction_date - dt.timedelta(days=45) if start is None else start
+            end = ref.transaction_date + dt.timedelta(days=45) if end is None else end
     return card, start, end
 
 
