@@ -288,30 +288,37 @@ def customer_spend_profile(current_customers: DataFrame, tx: DataFrame) -> DataF
 
     The top type is the most frequent non-null type, ties won by the smallest text.
     Customers without transactions are kept with zero count and spending.
+    Transactions are deduplicated once and reduced to partials per (customer,
+    type); the per-customer figures and the top type both come from those.
     """
     held = tx.where(F.col("cust_ssn").isNotNull()).select(
         "transaction_id", "cust_ssn", "transaction_type", "transaction_value", "transaction_date"
     )
-    once = distinct_transactions(held)
     per_type = (
-        once.where(F.col("transaction_type").isNotNull())
+        distinct_transactions(held)
         .groupBy("cust_ssn", "transaction_type")
-        .agg(F.count("*").alias("n"))
-        .groupBy("cust_ssn")
-        .agg(F.min_by("transaction_type", F.struct(-F.col("n"), F.col("transaction_type"))).alias("top_type"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("transaction_value").alias("s"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+        )
     )
-    per_customer = once.groupBy("cust_ssn").agg(
-        F.count("transaction_id").alias("transaction_count"),
-        _total().alias("total_spend"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
+    per_customer = per_type.groupBy("cust_ssn").agg(
+        F.sum("n").alias("transaction_count"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast(TOTAL_TYPE).alias("total_spend"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min_by(
+            "transaction_type",
+            F.when(F.col("transaction_type").isNotNull(), F.struct(-F.col("n"), F.col("transaction_type"))),
+        ).alias("top_type"),
     )
     people = current_customers.select(
         F.col("ssn").alias("cust_ssn"), "first_name", "last_name", "cust_state"
     )
     return (
         people.join(per_customer, "cust_ssn", "left")
-        .join(per_type, "cust_ssn", "left")
         .select(
             F.col("cust_ssn").alias("ssn"),
             "first_name",
