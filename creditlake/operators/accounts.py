@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StringType
 
 from creditlake.operators.cleaning import TRANSACTION_COLUMNS
 from creditlake.operators.dedupe import distinct_transactions
-from creditlake.operators.reference_views import CUSTOMERS, REFERENCE_TX, TX, with_views
+from creditlake.operators.expected_views import CUSTOMERS, SAMPLE_TX, TX, with_views
 
 # Columns of a transaction as received, with the exact two-decimal amount.
 FEED_TRANSACTION_COLUMNS = [
@@ -168,7 +168,7 @@ def card_range_summary(tx: DataFrame, card, start, end) -> DataFrame:
     return transaction_summary(card_transactions_between(tx, card, start, end))
 
 
-# Reference SQL (DuckDB, over the raw feeds) for the default parameters of the
+# Expected-result SQL (DuckDB, over the raw feeds) for the default parameters of the
 # report jobs; tests compare the operators with it.
 
 
@@ -185,7 +185,7 @@ SELECT branch_code, CAST(count(*) AS BIGINT) AS transaction_count,
 FROM tx WHERE branch_code IN (SELECT BRANCH_CODE FROM branch_feed WHERE BRANCH_STATE = 'NY')
 GROUP BY branch_code"""
 
-REFERENCE_ZIP_MONTH_TRANSACTIONS_SQL = with_views(TX, REFERENCE_TX) + """
+SAMPLE_ZIP_MONTH_TRANSACTIONS_SQL = with_views(TX, SAMPLE_TX) + """
 SELECT transaction_id, credit_card_no, cust_ssn, branch_code, transaction_type, transaction_value, year, month, day
 FROM tx
 WHERE year = (SELECT year FROM ref) AND month = (SELECT month FROM ref)
@@ -201,18 +201,18 @@ SELECT * REPLACE (CASE WHEN cust_state = 'NY' THEN 'Saint John''s' ELSE cust_cit
 _REF_BILL = ("FROM tx WHERE credit_card_no = (SELECT credit_card_no FROM ref) "
              "AND year = (SELECT year FROM ref) AND month = (SELECT month FROM ref)")
 
-REFERENCE_CARD_BILL_SQL = with_views(TX, REFERENCE_TX) + (
+SAMPLE_CARD_BILL_SQL = with_views(TX, SAMPLE_TX) + (
     "SELECT transaction_id, day, month, year, transaction_type, transaction_value " + _REF_BILL)
 
-REFERENCE_CARD_BILL_SUMMARY_SQL = with_views(TX, REFERENCE_TX) + (
+SAMPLE_CARD_BILL_SUMMARY_SQL = with_views(TX, SAMPLE_TX) + (
     "SELECT CAST(count(*) AS BIGINT) AS transaction_count, "
     "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total " + _REF_BILL)
 
 _REF_RANGE = ("FROM tx WHERE credit_card_no = (SELECT credit_card_no FROM ref) AND transaction_date "
               "BETWEEN (SELECT transaction_date - 45 FROM ref) AND (SELECT transaction_date + 45 FROM ref)")
 
-REFERENCE_CARD_RANGE_SQL = with_views(TX, REFERENCE_TX) + "SELECT * " + _REF_RANGE
+SAMPLE_CARD_RANGE_SQL = with_views(TX, SAMPLE_TX) + "SELECT * " + _REF_RANGE
 
-REFERENCE_CARD_RANGE_SUMMARY_SQL = with_views(TX, REFERENCE_TX) + (
+SAMPLE_CARD_RANGE_SUMMARY_SQL = with_views(TX, SAMPLE_TX) + (
     "SELECT CAST(count(*) AS BIGINT) AS transaction_count, "
     "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total " + _REF_RANGE)

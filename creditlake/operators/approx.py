@@ -102,7 +102,7 @@ def approx_top_spenders(tx: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw feed) for the exact distinct-card count.
+# Expected-result SQL (DuckDB, over the raw feed) for the exact distinct-card count.
 
 DISTINCT_CARDS_BY_BRANCH_MONTH_SQL = """
 SELECT BRANCH_CODE AS branch_code, YEAR AS year, MONTH AS month,

@@ -21,7 +21,7 @@ from creditlake.functions import (
     to_amount,
     zip_text,
 )
-from creditlake.operators.reference_views import BRANCHES, CUSTOMERS, TX, with_views
+from creditlake.operators.expected_views import BRANCHES, CUSTOMERS, TX, with_views
 
 BRANCH_COLUMNS = [
     "branch_code", "branch_name", "branch_street", "branch_city", "branch_state",
@@ -114,7 +114,7 @@ def clean_transactions(feed: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw feeds); tests compare the cleaners with it.
+# Expected-result SQL (DuckDB, over the raw feeds); tests compare the cleaners with it.
 
 CLEAN_BRANCHES_SQL = with_views(BRANCHES) + "SELECT * FROM br"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlake.operators.cleaning import CUSTOMER_COLUMNS, clean_customers
 from creditlake.operators.dedupe import latest_versions, version_order
-from creditlake.operators.reference_views import CUSTOMERS, STAMP, phone, title, with_views
+from creditlake.operators.expected_views import CUSTOMERS, STAMP, phone, title, with_views
 
 # Raw stamp text kept beside a stored current customer, so later merges order
 # versions that share an instant exactly as a merge of the whole feed does.
@@ -91,7 +91,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB, over the raw feed); tests compare the operators with it.
+# Expected-result SQL (DuckDB, over the raw feed); tests compare the operators with it.
 
 CURRENT_CUSTOMERS_SQL = with_views(CUSTOMERS) + "SELECT * FROM cur"
 

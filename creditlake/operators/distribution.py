@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.operators.dedupe import distinct_transactions
-from creditlake.operators.reference_views import TX, with_views
+from creditlake.operators.expected_views import TX, with_views
 from creditlake.operators.spending import TOTAL_TYPE
 
 
@@ -160,7 +160,7 @@ def histogram(totals: DataFrame, bins: int = 10, value: str = "total") -> DataFr
     )
 
 
-# Reference SQL (DuckDB, over the raw feeds) for Healthcare, the jobs' default type.
+# Expected-result SQL (DuckDB, over the raw feeds) for Healthcare, the jobs' default type.
 
 _HEALTHCARE = """totals AS (
   SELECT branch_code, CAST(coalesce(sum(transaction_value), 0) AS DECIMAL(28,2)) AS total

@@ -1,6 +1,6 @@
-"""DuckDB views of the feeds, shared by the reference SQL that tests compare the queries with.
+"""DuckDB views of the feeds, shared by the expected-result SQL that tests compare the queries with.
 
-Each reference query states a result independently of the Spark code: it is
+Each expected-result query states a result independently of the Spark code: it is
 plain SQL over the raw feed tables (``branch_feed``, ``customer_feed``,
 ``card_transactions``, ``loan_responses``, ``account_edits``). These helpers
 give the common steps: repeated transaction messages removed, cleaned
@@ -98,7 +98,7 @@ loan_rows AS (
 apps AS (SELECT DISTINCT * EXCLUDE (response_id) FROM loan_rows)"""
 
 # The complete transaction with the lowest id: source of default card and ZIP parameters.
-REFERENCE_TX = f"""ref AS (
+SAMPLE_TX = f"""ref AS (
   SELECT * FROM tx
   WHERE {digits('credit_card_no', 16)} AND transaction_date IS NOT NULL AND cust_ssn IS NOT NULL
   ORDER BY transaction_id LIMIT 1)"""

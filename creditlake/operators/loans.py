@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from creditlake.operators.reference_views import LOANS, with_views
+from creditlake.operators.expected_views import LOANS, with_views
 
 # Fields of one application record, by their exact names in the JSON body.
 RECORD_FIELDS = [
@@ -220,7 +220,7 @@ def loan_payload_errors(responses: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw responses); tests compare the operators with it.
+# Expected-result SQL (DuckDB, over the raw responses); tests compare the operators with it.
 
 LOAN_APPLICATION_ROWS_SQL = with_views(LOANS) + "SELECT * FROM loan_rows"
 

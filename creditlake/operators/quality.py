@@ -1,7 +1,7 @@
 """Data-quality checks over the raw feeds: field rules, orphans, repeats and lateness.
 
-Rules are boolean Columns that are never null (a null value fails). Reference
-checks against another feed are joins to that feed's distinct keys: the branch
+Rules are boolean Columns that are never null (a null value fails). Lookups
+of keys against another feed are joins to that feed's distinct keys: the branch
 keys are tiny and broadcast from their size estimate, the customer keys are
 deduplicated map-side before they are shuffled.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditlake.functions import digits_exactly, in_range, real_date, utc_date
 from creditlake.operators.cleaning import RAW_TRANSACTION_COLUMNS, raw_transactions
 from creditlake.operators.dedupe import distinct_transactions
-from creditlake.operators.reference_views import BRANCHES, CUSTOMERS, REAL_DATE, TX, digits, with_views
+from creditlake.operators.expected_views import BRANCHES, CUSTOMERS, REAL_DATE, TX, digits, with_views
 
 
 def transaction_field_checks(tx: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def data_quality_report(tx_feed: DataFrame, customer_feed: DataFrame, branch_fee
     )
 
 
-# Reference SQL (DuckDB, over the raw feeds); tests compare the operators with it.
+# Expected-result SQL (DuckDB, over the raw feeds); tests compare the operators with it.
 
 TRANSACTION_FIELD_CHECKS_SQL = with_views(TX) + f"""
 SELECT transaction_id, {digits('credit_card_no', 16)} AS card_ok,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creditlake.functions import measure_label, month_label
 from creditlake.operators.accounts import FEED_TRANSACTION_COLUMNS
 from creditlake.operators.dedupe import distinct_transactions
-from creditlake.operators.reference_views import BRANCHES, CUSTOMERS, TX, with_views
+from creditlake.operators.expected_views import BRANCHES, CUSTOMERS, TX, with_views
 
 TOTAL_TYPE = "decimal(28,2)"
 
@@ -333,7 +333,7 @@ def customer_spend_profile(current_customers: DataFrame, tx: DataFrame) -> DataF
     )
 
 
-# Reference SQL (DuckDB, over the raw feeds); tests compare the operators with it.
+# Expected-result SQL (DuckDB, over the raw feeds); tests compare the operators with it.
 
 
 TRANSACTION_COUNTS_BY_TYPE_SQL = with_views(TX) + """

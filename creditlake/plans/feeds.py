@@ -49,7 +49,7 @@ class Feeds:
         return applications(self.raw("loan_responses"))
 
 
-def reference_transaction(tx: DataFrame) -> DataFrame:
+def sample_transaction(tx: DataFrame) -> DataFrame:
     """One complete transaction (valid card, real date, known holder), the lowest id.
 
     Used to pick default parameters for the card and ZIP reports that exist at
@@ -63,6 +63,6 @@ def reference_transaction(tx: DataFrame) -> DataFrame:
     return complete.orderBy("transaction_id").limit(1)
 
 
-def reference_row(tx: DataFrame):
-    """The reference transaction's row (one row, read once), or None for an empty feed."""
-    return reference_transaction(tx).first()
+def sample_row(tx: DataFrame):
+    """The sample transaction's row (one row, read once), or None for an empty feed."""
+    return sample_transaction(tx).first()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.operators import accounts, approx, distribution, quality, spending
-from creditlake.plans.feeds import Feeds, reference_row
+from creditlake.plans.feeds import Feeds, sample_row
 
 DEFAULT_TYPE = "Healthcare"
 DEFAULT_STATE = "NY"
@@ -27,7 +27,7 @@ def transactions_by_zip_month(spark: SparkSession, feed_dir: str, zip_code=None,
     f = Feeds(spark, feed_dir)
     tx, customers = f.transactions, f.customers
     if zip_code is None or year is None or month is None:
-        ref = reference_row(tx)
+        ref = sample_row(tx)
         if ref is not None:
             holder = customers.where(F.col("ssn") == F.lit(ref.cust_ssn)).agg(F.min("cust_zip").alias("z")).first()
             zip_code = holder.z if zip_code is None else zip_code
@@ -59,7 +59,7 @@ def conditional_update(spark: SparkSession, feed_dir: str, match_column: str = "
 
 def _card_month(tx: DataFrame, card, year, month):
     if card is None or year is None or month is None:
-        ref = reference_row(tx)
+        ref = sample_row(tx)
         if ref is not None:
             card = ref.credit_card_no if card is None else card
             year = ref.year if year is None else year
@@ -79,7 +79,7 @@ def monthly_bill_summary(spark: SparkSession, feed_dir: str, card=None, year=Non
 
 def _card_range(tx: DataFrame, card, start, end):
     if card is None or start is None or end is None:
-        ref = reference_row(tx)
+        ref = sample_row(tx)
         if ref is not None:
             card = ref.credit_card_no if card is None else card
             start = ref.transaction_date - dt.timedelta(days=45) if start is None else start

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditlake.operators.cleaning import clean_transactions
-from creditlake.operators.reference_views import TX, with_views
+from creditlake.operators.expected_views import TX, with_views
 from creditlake.sources.feeds import TRANSACTION_FEED_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -257,7 +257,7 @@ def read_daily_type_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(sink_dir)
 
 
-# Reference SQL (DuckDB, over the whole feed): the final results of the streams.
+# Expected-result SQL (DuckDB, over the whole feed): the final results of the streams.
 
 STREAMED_TRANSACTIONS_SQL = with_views(TX) + "SELECT * FROM tx"
 
