@@ -87,6 +87,42 @@ def branch_totals_by_state(tx: DataFrame, branches: DataFrame, state) -> DataFra
     )
 
 
+def totals_by_type(tx: DataFrame) -> DataFrame:
+    """Count and total of distinct transactions for every exact type at once (null type dropped)."""
+    typed = tx.where(F.col("transaction_type").isNotNull()).select(
+        "transaction_id", "transaction_type", "transaction_value"
+    )
+    return (
+        distinct_transactions(typed)
+        .groupBy("transaction_type")
+        .agg(
+            F.count("transaction_id").alias("transaction_count"),
+            F.sum("transaction_value").alias("transaction_total"),
+        )
+    )
+
+
+def state_branch_totals(tx: DataFrame, branches: DataFrame) -> DataFrame:
+    """Count and total per branch for every state at once, labelled with the branch's state.
+
+    Transactions are aggregated per branch code first, so the join to the
+    branches table sees one row per code.
+    """
+    per_branch = (
+        distinct_transactions(tx.where(F.col("branch_code").isNotNull())
+                              .select("transaction_id", "branch_code", "transaction_value"))
+        .groupBy("branch_code")
+        .agg(
+            F.count("transaction_id").alias("transaction_count"),
+            F.sum("transaction_value").alias("transaction_total"),
+        )
+    )
+    located = branches.where(F.col("branch_state").isNotNull()).select("branch_state", "branch_code")
+    return located.join(per_branch, "branch_code").select(
+        "branch_state", "branch_code", "transaction_count", "transaction_total"
+    )
+
+
 def _resolve_column(df: DataFrame, name: str) -> tuple[str, DataType]:
     """Find a column by name (ignoring case) or raise with the available names."""
     for field in df.schema.fields:
@@ -216,3 +252,15 @@ SAMPLE_CARD_RANGE_SQL = with_views(TX, SAMPLE_TX) + "SELECT * " + _REF_RANGE
 SAMPLE_CARD_RANGE_SUMMARY_SQL = with_views(TX, SAMPLE_TX) + (
     "SELECT CAST(count(*) AS BIGINT) AS transaction_count, "
     "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total " + _REF_RANGE)
+
+TOTALS_BY_TYPE_SQL = with_views(TX) + """
+SELECT transaction_type, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total
+FROM tx WHERE transaction_type IS NOT NULL GROUP BY transaction_type"""
+
+STATE_BRANCH_TOTALS_SQL = with_views(TX) + """
+SELECT b.BRANCH_STATE AS branch_state, t.branch_code, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(sum(t.transaction_value) AS DECIMAL(28,2)) AS transaction_total
+FROM tx t JOIN branch_feed b ON b.BRANCH_CODE = t.branch_code
+WHERE b.BRANCH_STATE IS NOT NULL
+GROUP BY b.BRANCH_STATE, t.branch_code"""

@@ -45,6 +45,15 @@ def branch_totals_by_state(spark: SparkSession, feed_dir: str, state: str = DEFA
     return accounts.branch_totals_by_state(f.transactions, f.branches, state)
 
 
+def totals_by_type(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return accounts.totals_by_type(Feeds(spark, feed_dir).transactions)
+
+
+def state_branch_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    f = Feeds(spark, feed_dir)
+    return accounts.state_branch_totals(f.transactions, f.branches)
+
+
 def account_lookup(spark: SparkSession, feed_dir: str, column: str = "cust_state", value="NY") -> DataFrame:
     return accounts.account_lookup(Feeds(spark, feed_dir).customers, column, value)
 
