@@ -45,7 +45,7 @@ def held_out_split(data: DataFrame, test_fraction: float = 0.2, seed: int = 7) -
     return data.where(~test), data.where(test)
 
 
-def approval_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
+def approval_estimator(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
@@ -60,8 +60,8 @@ def approval_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
 
 
 def fit_approval_model(apps: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit the approval pipeline on decided applications."""
-    return approval_pipeline(reg_param).fit(labelled(apps))
+    """Fit the approval estimator on decided applications."""
+    return approval_estimator(reg_param).fit(labelled(apps))
 
 
 def score_applications(model: PipelineModel, apps: DataFrame) -> DataFrame:
