@@ -16,8 +16,9 @@ and writes through an exactly-once sink:
   arrival time, so each day is emitted exactly once, when no message can still
   count for it; messages arriving after the close are dropped.
 
-Repeated messages are removed with state keyed by transaction id and no
-expiry, so a copy is caught however far apart the two deliveries are; the
+Repeated messages are removed with state keyed by transaction id and, by
+default, no expiry, so a copy is caught however far apart the two deliveries
+are; a ``repeat_horizon`` bounds that state instead (see ``drop_repeats``). The
 state lives in RocksDB unless the session chose another state store.
 """
 
@@ -62,6 +63,20 @@ def transaction_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     return clean_transactions(reader.parquet(landing_dir))
 
 
+def drop_repeats(stream: DataFrame, repeat_horizon: str | None = None) -> DataFrame:
+    """Keep each transaction id once.
+
+    Without a horizon, every id ever seen is kept in state, so a repeat is
+    caught however late it comes; the state grows with the number of distinct
+    ids. With a horizon (for example ``"7 days"``), ids are forgotten once the
+    arrival-time watermark has moved that far past them, which bounds the state
+    but lets a repeat arriving later than the horizon through.
+    """
+    if repeat_horizon is None:
+        return stream.dropDuplicates(["transaction_id"])
+    return stream.withWatermark("received_at", repeat_horizon).dropDuplicatesWithinWatermark(["transaction_id"])
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -98,10 +113,10 @@ def _run_until_idle(query: StreamingQuery, idle_timeout: float = 600.0) -> Strea
 # Ingest ---------------------------------------------------------------------
 
 def run_transaction_ingest(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                           files_per_batch: int | None = None) -> StreamingQuery:
+                           files_per_batch: int | None = None, repeat_horizon: str | None = None) -> StreamingQuery:
     """Append each transaction once to a Parquet sink; processes what is available, then stops."""
     _prefer_rocksdb(spark)
-    once = transaction_stream(spark, landing_dir, files_per_batch).dropDuplicates(["transaction_id"])
+    once = drop_repeats(transaction_stream(spark, landing_dir, files_per_batch), repeat_horizon)
     query = (
         once.writeStream.format("parquet")
         .option("path", sink_dir)
@@ -138,16 +153,15 @@ def _latest_changes(spark: SparkSession, log_dir: str, keys: list[str]) -> DataF
 
 
 def _run_running_totals(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                        keys: list[str], files_per_batch: int | None) -> StreamingQuery:
+                        keys: list[str], files_per_batch: int | None,
+                        repeat_horizon: str | None = None) -> StreamingQuery:
     _prefer_rocksdb(spark)
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
+    selected = transaction_stream(spark, landing_dir, files_per_batch).where(cond)
     totals = (
-        transaction_stream(spark, landing_dir, files_per_batch)
-        .where(cond)
-        .select("transaction_id", *keys, "transaction_value")
-        .dropDuplicates(["transaction_id"])
+        drop_repeats(selected.select("transaction_id", *keys, "transaction_value", "received_at"), repeat_horizon)
         .groupBy(*keys)
         .agg(
             F.count("transaction_id").alias("transaction_count"),
@@ -169,9 +183,10 @@ CARD_MONTH_KEYS = ["credit_card_no", "year", "month"]
 
 
 def run_branch_totals(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                      files_per_batch: int | None = None) -> StreamingQuery:
+                      files_per_batch: int | None = None, repeat_horizon: str | None = None) -> StreamingQuery:
     """Running distinct-transaction count and exact total per branch code."""
-    return _run_running_totals(spark, landing_dir, log_dir, checkpoint_dir, BRANCH_KEYS, files_per_batch)
+    return _run_running_totals(spark, landing_dir, log_dir, checkpoint_dir, BRANCH_KEYS, files_per_batch,
+                               repeat_horizon)
 
 
 def read_branch_totals(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -179,9 +194,10 @@ def read_branch_totals(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def run_card_month_totals(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                          files_per_batch: int | None = None) -> StreamingQuery:
+                          files_per_batch: int | None = None, repeat_horizon: str | None = None) -> StreamingQuery:
     """Running monthly bill totals per card (exact text), year and month."""
-    return _run_running_totals(spark, landing_dir, log_dir, checkpoint_dir, CARD_MONTH_KEYS, files_per_batch)
+    return _run_running_totals(spark, landing_dir, log_dir, checkpoint_dir, CARD_MONTH_KEYS, files_per_batch,
+                               repeat_horizon)
 
 
 def read_card_month_totals(spark: SparkSession, log_dir: str) -> DataFrame:
