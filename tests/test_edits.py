@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import norm
+from support import norm
 from creditlake.operators.cleaning import CUSTOMER_COLUMNS
 from creditlake.operators.customers import merge_customer_versions
 from creditlake.operators.edits import CUSTOMER_FEED_FIELDS, apply_account_edits, invalid_account_edits

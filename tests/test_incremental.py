@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 
-from conftest import norm
+from support import norm
 from creditlake.operators.cleaning import TRANSACTION_COLUMNS, clean_transactions
 from creditlake.operators.dedupe import distinct_transactions
 from creditlake.plans.incremental import load_month, read_loaded, run_incremental_load

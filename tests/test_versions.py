@@ -6,7 +6,7 @@ import collections
 
 from pyspark.sql import functions as F
 
-from conftest import norm
+from support import norm
 from creditlake.operators.customers import customer_version_history, merge_customer_versions
 from creditlake.sources.feeds import CUSTOMER_FEED_SCHEMA, customer_feed
 
