@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditlake.functions import digits_exactly, in_range, real_date, utc_date
 from creditlake.operators.cleaning import RAW_TRANSACTION_COLUMNS, raw_transactions
 from creditlake.operators.dedupe import distinct_transactions
-from creditlake.operators.expected_views import BRANCHES, CUSTOMERS, REAL_DATE, TX, digits, with_views
+from creditlake.operators.expected_views import REAL_DATE, TX, digits, with_views
 
 
 def transaction_field_checks(tx: DataFrame) -> DataFrame:
