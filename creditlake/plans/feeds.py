@@ -16,17 +16,25 @@ from creditlake.sources import feeds
 
 @dataclass
 class Feeds:
-    """Lazy access to the feeds stored as ``<feed_dir>/<name>.parquet``."""
+    """Lazy access to the feeds stored as ``<feed_dir>/<name>.parquet``.
+
+    ``transactions_table`` names a stored table of cleaned transactions (such
+    as the one ``warehouse.store_transactions_by_id`` writes, bucketed by id) to
+    use instead of cleaning the raw feed on every report.
+    """
 
     spark: SparkSession
     feed_dir: str
+    transactions_table: str | None = None
 
     def raw(self, name: str) -> DataFrame:
         return feeds.read_feed(self.spark, self.feed_dir, name)
 
     @property
     def transactions(self) -> DataFrame:
-        """Cleaned transactions, repeated messages still present."""
+        """Cleaned transactions (repeated messages still present unless read from a stored table)."""
+        if self.transactions_table:
+            return self.spark.read.table(self.transactions_table)
         return clean_transactions(self.raw("card_transactions"))
 
     @property

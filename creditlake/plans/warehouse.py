@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.operators.cleaning import clean_branches, clean_customers, clean_transactions
+from creditlake.operators.dedupe import distinct_transactions
 from creditlake.operators.customers import (
     CUSTOMER_COLUMNS,
     customer_version_history as version_history,
@@ -137,3 +138,27 @@ def merge_customer_versions(spark: SparkSession, feed_dir: str, table: str | Non
     table = table or f"{namespace}.current_customers_{uuid.uuid4().hex[:12]}"
     merge_customer_feed(spark, feed, table, root)
     return merge_customer_feed(spark, feed, table, root).select(*CUSTOMER_COLUMNS)
+
+
+def store_transactions_by_id(spark: SparkSession, feed_dir: str, table: str = f"{DEFAULT_NAMESPACE}.transactions_by_id",
+                             buckets: int | None = None, root: str | None = None) -> DataFrame:
+    """Store the cleaned transactions once per id, bucketed and sorted by transaction id.
+
+    Reports read from this table deduplicate without a shuffle: the buckets
+    already place every copy of an id in the same task, so Spark plans the
+    deduplication as a local aggregate. Each run writes a new bucketed
+    snapshot table and then points the view ``table`` at it, so readers never
+    see a half-written table. ``buckets`` defaults to the session's shuffle
+    partitions; size it so one bucket is a few hundred megabytes.
+    """
+    namespace = table.split(".")[0] if "." in table else DEFAULT_NAMESPACE
+    root = _target(spark, namespace, root, "transactions_by_id")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tx = distinct_transactions(clean_transactions(Feeds(spark, feed_dir).raw("card_transactions")))
+    leaf = table.split(".")[-1]
+    snapshot = f"{namespace}.{leaf}_{uuid.uuid4().hex[:12]}"
+    (tx.write.bucketBy(n, "transaction_id").sortBy("transaction_id")
+       .option("path", f"{root}/{namespace}/{snapshot.split('.')[-1]}")
+       .saveAsTable(snapshot))
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {snapshot}")
+    return read_table(spark, table)
