@@ -100,3 +100,14 @@ def test_digit_rules_are_strict_and_never_null(spark):
         assert one(spark, digits_exactly("c", 5), schema, bad) is False
     assert one(spark, in_range("c", 1, 12), "c long", None) is False
     assert one(spark, in_range(F.col("c"), 1, 12), "c long", 12) is True
+
+
+def test_status_labels_and_defaults(spark):
+    from creditlake.functions import fill_default, parse_date_key, status_label
+
+    assert one(spark, status_label("s"), "s string", "Y") == "Approved"
+    assert one(spark, status_label("s", {"Y": "Approved", "N": "Declined"}), "s string", "N") == "Declined"
+    assert one(spark, status_label("s"), "s string", "P") is None
+    assert one(spark, fill_default("z", 99999), "z long", None) == 99999
+    assert one(spark, parse_date_key("k"), "k string", "20220304") == dt.date(2022, 3, 4)
+    assert one(spark, parse_date_key("k"), "k string", "20220230") is None
