@@ -14,13 +14,19 @@ from creditlake.operators.loans import applications
 from creditlake.sources import feeds
 
 
+# Session setting naming a stored cleaned-transactions table for the report jobs.
+TRANSACTIONS_TABLE_CONF = "creditlake.transactions.table"
+
+
 @dataclass
 class Feeds:
     """Lazy access to the feeds stored as ``<feed_dir>/<name>.parquet``.
 
     ``transactions_table`` names a stored table of cleaned transactions (such
     as the one ``warehouse.store_transactions_by_id`` writes, bucketed by id) to
-    use instead of cleaning the raw feed on every report.
+    use instead of cleaning the raw feed on every report. When it is not given,
+    the session setting ``creditlake.transactions.table`` is used if set, so
+    every report job can be pointed at the stored table at once.
     """
 
     spark: SparkSession
@@ -33,8 +39,9 @@ class Feeds:
     @property
     def transactions(self) -> DataFrame:
         """Cleaned transactions (repeated messages still present unless read from a stored table)."""
-        if self.transactions_table:
-            return self.spark.read.table(self.transactions_table)
+        table = self.transactions_table or self.spark.conf.get(TRANSACTIONS_TABLE_CONF, None)
+        if table:
+            return self.spark.read.table(table)
         return clean_transactions(self.raw("card_transactions"))
 
     @property
