@@ -60,23 +60,56 @@ def customer_version_history(customer_feed: DataFrame) -> DataFrame:
     ``valid_from`` is the version's instant, ``valid_to`` the next version's
     ``valid_from``, and only the last version is current. Contact and address
     columns are cleaned as in the customers table.
+
+    A window over each SSN would sort a customer's versions in one task. Here
+    the versions are range-partitioned on (SSN, version order), so a customer
+    with very many versions spans several partitions. Rows are numbered within
+    their (partition, SSN) slice; a small table with one row per slice gives
+    each slice its offset, the SSN's version count and the first instant of the
+    following slice, which is joined back to finish the numbering. The sliced
+    rows are checkpointed so every step sees the same placement.
     """
     versions = (
         customer_feed.dropDuplicates(["SSN", "LAST_UPDATED"])
         .withColumn("_order", version_order(F.col("LAST_UPDATED")))
     )
     cleaned = clean_customers(versions, keep=["_order"])
-    w = Window.partitionBy("ssn").orderBy("_order")
-    return (
-        cleaned.select(
-            "ssn",
-            F.row_number().over(w).alias("version"),
-            F.col("last_updated").alias("valid_from"),
-            F.lead("last_updated").over(w).alias("valid_to"),
-            F.lead("_order").over(w).isNull().alias("is_current"),
-            "last_name", "full_street_address", "cust_city", "cust_state", "cust_zip",
-            "cust_phone", "cust_email",
-        )
+    # The slice a row falls in is stored once: recomputing a range partitioning
+    # could place rows differently, and both the numbering and the slice table
+    # must see the same placement.
+    ranged = (cleaned.repartitionByRange("ssn", "_order")
+              .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True))
+    in_slice = Window.partitionBy("_slice", "ssn").orderBy("_order")
+    numbered = ranged.select(
+        "*",
+        F.row_number().over(in_slice).alias("_rn"),
+        F.lead("last_updated").over(in_slice).alias("_next_in_slice"),
+        F.lead("_order").over(in_slice).isNull().alias("_last_in_slice"),
+    )
+    slices = numbered.groupBy("_slice", "ssn").agg(
+        F.count("*").alias("_n"),
+        F.min_by("last_updated", "_order").alias("_first_instant"),
+    )
+    by_ssn = Window.partitionBy("ssn").orderBy("_slice")
+    placed = slices.select(
+        "_slice",
+        "ssn",
+        F.coalesce(F.sum("_n").over(by_ssn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy("ssn")).alias("_versions"),
+        F.lead("_first_instant").over(by_ssn).alias("_next_slice_instant"),
+        F.lead("_slice").over(by_ssn).isNull().alias("_last_slice"),
+    )
+    joined = numbered.join(placed, ["_slice", "ssn"])
+    version = (F.col("_offset") + F.col("_rn")).cast("int")
+    return joined.select(
+        "ssn",
+        version.alias("version"),
+        F.col("last_updated").alias("valid_from"),
+        F.when(F.col("_last_in_slice"), F.col("_next_slice_instant"))
+        .otherwise(F.col("_next_in_slice")).alias("valid_to"),
+        (F.col("_last_in_slice") & F.col("_last_slice")).alias("is_current"),
+        "last_name", "full_street_address", "cust_city", "cust_state", "cust_zip",
+        "cust_phone", "cust_email",
     )
 
 

@@ -49,3 +49,26 @@ def test_same_instant_different_text_and_null_stamps(spark):
     ]
     assert hist[2].valid_to == hist[3].valid_from
     assert hist[0].valid_from is None and hist[3].valid_to is None
+
+
+def test_a_customer_with_many_versions_is_numbered_across_partitions(spark):
+    import datetime as dt
+
+    base = dt.datetime(2020, 1, 1)
+    hot = [_version(7, (base + dt.timedelta(hours=i)).strftime("%Y-%m-%dT%H:%M:%S.000-00:00"), f"C{i}")
+           for i in range(3000)]
+    others = [_version(100 + i, "2021-01-01T00:00:00.000-05:00", "X") for i in range(50)]
+    feed = spark.createDataFrame(hot + others, CUSTOMER_FEED_SCHEMA)
+    # Keep the small range partitions apart, as they would be at full size, so the
+    # customer's versions really are spread over several partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hist = customer_version_history(feed)
+        rows = {(r.ssn, r.version): r for r in hist.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(rows) == 3050
+    assert [rows[(7, v)].cust_city for v in range(1, 3001)] == [f"C{i}" for i in range(3000)]
+    assert all(rows[(7, v)].valid_to == rows[(7, v + 1)].valid_from for v in range(1, 3000))
+    assert [v for v in range(1, 3001) if rows[(7, v)].is_current] == [3000]
+    assert all(rows[(100 + i, 1)].is_current for i in range(50))
