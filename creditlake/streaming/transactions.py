@@ -11,8 +11,10 @@ and writes through an exactly-once sink:
   mode. Each batch's changed rows are written to a change log under their batch
   id, replacing any earlier attempt of that batch, so a replayed batch is never
   counted twice; the current table is the latest change per key.
-- ``daily type totals``: a grouped state per (date, type) with an event-time
-  timer at the date's close (00:00 UTC four days later). The watermark follows
+- ``daily type totals``: a grouped state per (date, type, salt) with an
+  event-time timer at the date's close (00:00 UTC four days later); the salt,
+  taken from the transaction id, spreads a hot day and type over several tasks,
+  and reading the table sums the salted partials. The watermark follows
   arrival time, so each day is emitted exactly once, when no message can still
   count for it; messages arriving after the close are dropped.
 
@@ -207,16 +209,20 @@ def read_card_month_totals(spark: SparkSession, log_dir: str) -> DataFrame:
 # Daily totals emitted when a day closes --------------------------------------
 
 _DAY_STATE = "n long, cents long"
-_DAY_OUTPUT = "transaction_date date, transaction_type string, transaction_count long, cents long"
+_DAY_OUTPUT = "transaction_date date, transaction_type string, salt int, transaction_count long, cents long"
+
+# Each (date, type) group is split into this many salted groups by transaction
+# id, so a hot day and type is spread over tasks; the partials are summed on read.
+DAY_SALTS = 4
 
 
 def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Accumulate a (date, type) group; emit it once its close passes the watermark."""
-    day, kind = key
+    """Accumulate a salted (date, type) group; emit it once its close passes the watermark."""
+    day, kind, salt = key
     if state.hasTimedOut:
         n, cents = state.get
         state.remove()
-        yield pd.DataFrame({"transaction_date": [day], "transaction_type": [kind],
+        yield pd.DataFrame({"transaction_date": [day], "transaction_type": [kind], "salt": [salt],
                             "transaction_count": [n], "cents": [cents]})
         return
     n, cents = state.get if state.exists else (0, 0)
@@ -229,8 +235,8 @@ def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def run_daily_type_totals(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                          files_per_batch: int | None = None) -> StreamingQuery:
-    """Daily totals per exact type; each day is appended once it has closed."""
+                          files_per_batch: int | None = None, salts: int = DAY_SALTS) -> StreamingQuery:
+    """Daily totals per exact type; each day's salted partials are appended once it has closed."""
     _prefer_rocksdb(spark)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     # Seconds since the epoch of 00:00 UTC on the day the transaction's date closes.
@@ -249,13 +255,14 @@ def run_daily_type_totals(spark: SparkSession, landing_dir: str, sink_dir: str,
         .select(
             "transaction_id", "transaction_date", "transaction_type", "received_at",
             (F.col("transaction_value") * 100).cast("bigint").alias("cents"),
+            F.pmod(F.xxhash64("transaction_id"), F.lit(salts)).cast("int").alias("salt"),
         )
     )
-    days = counted.groupBy("transaction_date", "transaction_type").applyInPandasWithState(
+    days = counted.groupBy("transaction_date", "transaction_type", "salt").applyInPandasWithState(
         _close_days, _DAY_OUTPUT, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     out = days.select(
-        "transaction_date", "transaction_type", "transaction_count",
+        "transaction_date", "transaction_type", "salt", "transaction_count",
         (F.col("cents").cast(TOTAL_TYPE) / 100).cast(TOTAL_TYPE).alias("transaction_total"),
     )
     query = (
@@ -270,7 +277,15 @@ def run_daily_type_totals(spark: SparkSession, landing_dir: str, sink_dir: str,
 
 
 def read_daily_type_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(sink_dir)
+    """Closed days: the salted partials of each (date, type) summed."""
+    return (
+        spark.read.parquet(sink_dir)
+        .groupBy("transaction_date", "transaction_type")
+        .agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            F.sum("transaction_total").cast(TOTAL_TYPE).alias("transaction_total"),
+        )
+    )
 
 
 # Expected-result SQL (DuckDB, over the whole feed): the final results of the streams.
