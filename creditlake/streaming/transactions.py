@@ -11,10 +11,10 @@ and writes through an exactly-once sink:
   mode. Each batch's changed rows are written to a change log under their batch
   id, replacing any earlier attempt of that batch, so a replayed batch is never
   counted twice; the current table is the latest change per key.
-- ``daily type totals``: a grouped state per (date, type, salt) with an
-  event-time timer at the date's close (00:00 UTC four days later); the salt,
-  taken from the transaction id, spreads a hot day and type over several tasks,
-  and reading the table sums the salted partials. The watermark follows
+- ``daily type totals``: each batch's on-time messages are aggregated per
+  (date, type) and merged into a snapshot of the open days; a day is written to
+  the closed table once the arrival clock passes its close (00:00 UTC four days
+  after the date), and messages arriving after the close are dropped. The watermark follows
   arrival time, so each day is emitted exactly once, when no message can still
   count for it; messages arriving after the close are dropped.
 
@@ -26,16 +26,9 @@ state lives in RocksDB unless the session chose another state store.
 
 from __future__ import annotations
 
-import sys
-import time
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditlake.operators.cleaning import clean_transactions
 from creditlake.operators.expected_views import TX, with_views
@@ -86,32 +79,6 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _run_until_idle(query: StreamingQuery, idle_timeout: float = 600.0) -> StreamingQuery:
-    """Process all available files, then the batch that only advances the watermark, then stop.
-
-    With an ``availableNow`` trigger Spark stops right after the last data
-    batch, so timers due by the final watermark would wait for the next file.
-    A processing-time trigger runs that no-data batch; the query stops once a
-    batch without input has completed after all files were read.
-    """
-    try:
-        query.processAllAvailable()
-        deadline = time.monotonic() + idle_timeout
-        while time.monotonic() < deadline:
-            if query.exception() is not None:
-                raise query.exception()
-            last = query.lastProgress
-            if last is not None and last.get("numInputRows", 1) == 0:
-                break
-            time.sleep(0.5)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
-
-
 # Ingest ---------------------------------------------------------------------
 
 def run_transaction_ingest(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -208,84 +175,99 @@ def read_card_month_totals(spark: SparkSession, log_dir: str) -> DataFrame:
 
 # Daily totals emitted when a day closes --------------------------------------
 
-_DAY_STATE = "n long, cents long"
-_DAY_OUTPUT = "transaction_date date, transaction_type string, salt int, transaction_count long, cents long"
+def _day_close_micros():
+    """00:00 UTC on the day the transaction's date closes, in microseconds since the epoch."""
+    return (F.unix_date("transaction_date").cast("bigint") + GRACE_DAYS) * 86400 * 1000000
 
-# Each (date, type) group is split into this many salted groups by transaction
-# id, so a hot day and type is spread over tasks; the partials are summed on read.
-DAY_SALTS = 4
 
+def _latest_batch(spark: SparkSession, path: str, before: int):
+    """The highest batch id below ``before`` stored under ``path``, or None."""
+    try:
+        row = spark.read.parquet(path).where(F.col("batch_id") < before).agg(F.max("batch_id")).first()
+    except Exception:
+        return None
+    return None if row is None else row[0]
 
-def _close_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Accumulate a salted (date, type) group; emit it once its close passes the watermark."""
-    day, kind, salt = key
-    if state.hasTimedOut:
-        n, cents = state.get
-        state.remove()
-        yield pd.DataFrame({"transaction_date": [day], "transaction_type": [kind], "salt": [salt],
-                            "transaction_count": [n], "cents": [cents]})
-        return
-    n, cents = state.get if state.exists else (0, 0)
-    for pdf in batches:
-        n += len(pdf)
-        cents += int(pdf["cents"].fillna(0).sum())
-    state.update((n, cents))
-    close = pd.Timestamp(day, tz="UTC") + pd.Timedelta(days=GRACE_DAYS)
-    state.setTimeoutTimestamp(int(close.timestamp() * 1000))
 
+def _day_closer(sink_dir: str):
+    """foreachBatch step: add the batch to the open days and move the closed ones out.
 
-def run_daily_type_totals(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                          files_per_batch: int | None = None, salts: int = DAY_SALTS) -> StreamingQuery:
-    """Daily totals per exact type; each day's salted partials are appended once it has closed."""
-    _prefer_rocksdb(spark)
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # Seconds since the epoch of 00:00 UTC on the day the transaction's date closes.
-    closes = (F.unix_date("transaction_date").cast("bigint") + GRACE_DAYS) * 86400
-    # The watermark is set before any message is filtered out, so every arrival,
-    # late or not, moves it forward and closes the days it has passed.
-    counted = (
-        transaction_stream(spark, landing_dir, files_per_batch)
-        .withWatermark("received_at", "0 seconds")
-        .where(
+    State between batches is a snapshot of the open days and the arrival clock
+    (the latest RECEIVED_AT seen), both stored per batch id. A batch reads the
+    snapshot of the batch before it and writes its own, so a replayed batch
+    produces the same output again instead of counting twice.
+    """
+    open_dir, clock_dir, closed_dir = f"{sink_dir}/open", f"{sink_dir}/clock", f"{sink_dir}/closed"
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = _latest_batch(spark, clock_dir, batch_id)
+        prev_clock = None
+        prev_open = None
+        if prev is not None:
+            prev_clock = spark.read.parquet(clock_dir).where(F.col("batch_id") == prev).first()["clock_micros"]
+            prev_open = spark.read.parquet(open_dir).where(F.col("batch_id") == prev).drop("batch_id")
+        seen = batch.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
+        known = [c for c in (prev_clock, seen) if c is not None]
+        clock = max(known) if known else None
+        on_time = (
             F.col("transaction_date").isNotNull()
             & F.col("transaction_type").isNotNull()
-            & (F.unix_seconds("received_at") < closes)
+            & (F.unix_micros("received_at") < _day_close_micros())
         )
-        .dropDuplicates(["transaction_id"])
-        .select(
-            "transaction_id", "transaction_date", "transaction_type", "received_at",
-            (F.col("transaction_value") * 100).cast("bigint").alias("cents"),
-            F.pmod(F.xxhash64("transaction_id"), F.lit(salts)).cast("int").alias("salt"),
+        if prev_clock is not None:
+            # Days already closed accept nothing more, even from a message out of order.
+            on_time = on_time & (_day_close_micros() > F.lit(prev_clock))
+        counted = (
+            batch.where(on_time)
+            .groupBy("transaction_date", "transaction_type")
+            .agg(
+                F.count("transaction_id").alias("transaction_count"),
+                F.coalesce(F.sum("transaction_value"), F.lit(0)).cast(TOTAL_TYPE).alias("transaction_total"),
+            )
         )
-    )
-    days = counted.groupBy("transaction_date", "transaction_type", "salt").applyInPandasWithState(
-        _close_days, _DAY_OUTPUT, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    out = days.select(
-        "transaction_date", "transaction_type", "salt", "transaction_count",
-        (F.col("cents").cast(TOTAL_TYPE) / 100).cast(TOTAL_TYPE).alias("transaction_total"),
+        days = counted if prev_open is None else prev_open.unionByName(counted)
+        merged = days.groupBy("transaction_date", "transaction_type").agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            F.sum("transaction_total").cast(TOTAL_TYPE).alias("transaction_total"),
+        )
+        closed = F.lit(clock).isNotNull() & (_day_close_micros() <= F.lit(clock).cast("bigint"))
+        merged = merged.checkpoint(eager=True)
+        merged.where(closed).write.mode("overwrite").parquet(f"{closed_dir}/batch_id={batch_id}")
+        merged.where(~closed).write.mode("overwrite").parquet(f"{open_dir}/batch_id={batch_id}")
+        (spark.createDataFrame([(clock,)], "clock_micros bigint")
+         .write.mode("overwrite").parquet(f"{clock_dir}/batch_id={batch_id}"))
+
+    return close
+
+
+def run_daily_type_totals(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
+                          files_per_batch: int | None = None) -> StreamingQuery:
+    """Daily totals per exact type; each day is written once, when arrivals pass its close.
+
+    The stream removes repeated messages (state keyed by id); each batch then
+    counts its on-time messages per day and type (a map-side combined
+    aggregate, so a hot day and type costs one partial row per partition),
+    adds them to the open days and moves out the days the arrival clock has
+    passed. Messages received at or after their day's close are dropped.
+    """
+    _prefer_rocksdb(spark)
+    messages = drop_repeats(transaction_stream(spark, landing_dir, files_per_batch)).select(
+        "transaction_id", "transaction_date", "transaction_type", "transaction_value", "received_at"
     )
     query = (
-        out.writeStream.format("parquet")
-        .option("path", sink_dir)
+        messages.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(processingTime="1 second")
+        .foreachBatch(_day_closer(sink_dir))
+        .trigger(availableNow=True)
         .start()
     )
-    return _run_until_idle(query)
+    return _run(query)
 
 
 def read_daily_type_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Closed days: the salted partials of each (date, type) summed."""
-    return (
-        spark.read.parquet(sink_dir)
-        .groupBy("transaction_date", "transaction_type")
-        .agg(
-            F.sum("transaction_count").alias("transaction_count"),
-            F.sum("transaction_total").cast(TOTAL_TYPE).alias("transaction_total"),
-        )
-    )
+    """The closed days: one row per (date, type), written when the day closed."""
+    return spark.read.parquet(f"{sink_dir}/closed").drop("batch_id")
 
 
 # Expected-result SQL (DuckDB, over the whole feed): the final results of the streams.
