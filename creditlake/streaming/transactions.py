@@ -14,9 +14,8 @@ and writes through an exactly-once sink:
 - ``daily type totals``: each batch's on-time messages are aggregated per
   (date, type) and merged into a snapshot of the open days; a day is written to
   the closed table once the arrival clock passes its close (00:00 UTC four days
-  after the date), and messages arriving after the close are dropped. The watermark follows
-  arrival time, so each day is emitted exactly once, when no message can still
-  count for it; messages arriving after the close are dropped.
+  after the date), so each day is written exactly once, when no message can
+  still count for it; messages arriving after the close are dropped.
 
 Repeated messages are removed with state keyed by transaction id and, by
 default, no expiry, so a copy is caught however far apart the two deliveries
