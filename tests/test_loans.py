@@ -77,3 +77,25 @@ def test_payload_errors_note_later_recovery(spark):
                                             "status", "fetched_at", "content_type", "body")
     got = {r.response_id: (r.reason, r.recovered) for r in loans.loan_payload_errors(df).collect()}
     assert got == {1: ("status", True), 3: ("status", False), 4: ("body", False)}
+
+
+def test_failed_urls_are_reported_with_their_statuses(spark):
+    pages = [(503, None), (200, "[]"), (404, None), (500, None)]
+    df = responses(spark, pages).selectExpr(
+        "response_id", "case when response_id <= 2 then 'a' else 'b' end as url",
+        "status", "fetched_at", "content_type", "body")
+    got = {r.url: (list(r.statuses), r.attempts) for r in loans.failed_fetches(df).collect()}
+    assert got == {"b": ([404, 500], 2)}
+
+
+def test_loan_load_counts_the_stored_records(spark):
+    from creditlake.plans.lending import load_loan_applications
+    from creditlake.plans.storage import ensure_namespace, run_folder
+
+    root = run_folder(spark, "loan_load_test")
+    ensure_namespace(spark, "loan_load_test", f"{root}/loan_load_test.db")
+    page = json.dumps([record(1, "Y"), record(2, "N")])
+    load = load_loan_applications(spark, responses(spark, [(200, page), (200, page), (503, None)]),
+                                  "loan_load_test", root)
+    assert load.record_count == 4 == load.applications.count()
+    assert [r.url for r in load.failed_fetches.collect()] == ["u2"]
