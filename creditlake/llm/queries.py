@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from creditlake.llm import bpe, language, mixing, quality, sharding, simhash
+from creditlake.llm import bpe, language, licenses, merkle, mixing, quality, sharding, simhash
 
 SHARDS = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -64,3 +64,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a stream that holds the sources in their target weights."""
     return mixing.mix_sources(_documents(spark, folder), SOURCE_WEIGHTS, OTHER_WEIGHT)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle fingerprint of every document, compared with an edited form of it and with the next document."""
+    return merkle.compare_with_edits(_documents(spark, folder))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families and notices found in every document."""
+    docs = _documents(spark, folder)
+    return licenses.scan_licenses(docs, licenses.train_license_model(docs))
