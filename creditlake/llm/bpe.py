@@ -13,7 +13,6 @@ special tokens' strings are recognised in a text before anything else.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import unicodedata
@@ -139,29 +138,22 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode_and_decode(docs: DataFrame, definition: str, with_ids: bool = False) -> DataFrame:
+def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text; other columns are ignored) and decode the ids again.
 
-    Returns the number of tokens and digests of the ids and of the decoded text;
-    ``with_ids`` adds the ids and the decoded text themselves. A null text counts
-    as empty and has no ids. Repeated rows each get their own result; an empty
-    table gives an empty one.
+    Returns doc_id, ``ids`` (little-endian unsigned 32-bit integers, one after the other)
+    and ``decoded``, the text made from them. A null text counts as empty and has no ids.
+    Repeated rows each get their own result; an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids", "decoded"] * with_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = BytePairTokenizer(shared.value)
         for batch in slices(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
-                ids = tokenizer.encode(text or "")
-                decoded = tokenizer.decode(ids)
-                row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
-                rows.append((*row, memoryview(ids).cast("I").tolist(), decoded) if with_ids else row)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows))], names)
-
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+            ids = [tokenizer.encode(text or "") for text in batch.column("text").to_pylist()]
+            columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, schema + ", ids array<long>, decoded string" * with_ids
+        run, "doc_id long, ids binary, decoded string"
     )

@@ -21,6 +21,7 @@ from math import ceil, floor
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from creditlake.llm.columns import free_name
 from creditlake.llm.small_tables import small_table
 
 BLOCK_BYTES = 64_000
@@ -135,7 +136,8 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, weights: Mapping[str | None, int] | None = None, default_weight: int = 1) -> DataFrame:
     """The rows of ``docs`` with all their columns, sorted into the mixed stream across partitions and files."""
-    places = mix_sources(docs, weights, default_weight).select("doc_id", "position", "turn").distinct()
+    place = free_name(docs, "place")
+    first = F.min(F.struct("position", "turn")).alias(place)
+    places = mix_sources(docs, weights, default_weight).groupBy("doc_id").agg(first)
     own = docs["doc_id"].cast("long").eqNullSafe(places["doc_id"])
-    joined = docs.join(places, own).select(*[docs[c] for c in docs.columns], "position", "turn")
-    return joined.sort("position", "turn").select(*docs.columns)
+    return docs.join(places, own).select(*[docs[c] for c in docs.columns], place).sort(place).select(*docs.columns)

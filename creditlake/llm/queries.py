@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from creditlake.llm import bpe, language, licenses, merkle, mixing, quality, sharding, simhash
+from creditlake.llm import bpe, language, licenses, merkle, mixing, passages, quality, sharding, simhash, suffixes
 
 SHARDS = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -18,6 +18,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _with_digest(cut: DataFrame) -> DataFrame:
+    """Replace the kept bytes by their digest."""
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def tokenizer_definition(spark: SparkSession) -> str:
     """The definition of the production tokenizer, from the folder that TOKENIZER_DIR names."""
     return bpe.read_definition(spark, f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
@@ -25,7 +30,13 @@ def tokenizer_definition(spark: SparkSession) -> str:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's token ids and decoded text."""
-    return bpe.encode_and_decode(_documents(spark, folder), tokenizer_definition(spark))
+    tokens = bpe.encode_and_decode(_documents(spark, folder), tokenizer_definition(spark))
+    return tokens.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +86,13 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence families and notices found in every document."""
     docs = _documents(spark, folder)
     return licenses.scan_licenses(docs, licenses.train_license_model(docs))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that belong to passages repeated from earlier text, and what remains."""
+    return _with_digest(passages.cut_repeated_passages(_documents(spark, folder)))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that belong to long strings repeated from earlier text, and what remains."""
+    return _with_digest(suffixes.cut_repeated_strings(_documents(spark, folder)))

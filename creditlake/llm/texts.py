@@ -64,6 +64,20 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+class SpanNames:
+    """Names for spans of a sequence of element names: equal spans have equal names, wherever they start."""
+
+    def __init__(self, elements: np.ndarray):
+        n = len(elements)
+        self.sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(elements * powers(_BASE, n), out=self.sums[1:])
+        self.shifts = powers(_BASE_INVERSE, n + 1)
+
+    def names(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The name of each span of elements ``starts[i]`` to ``ends[i] - 1``."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.shifts[starts] + (ends - starts).astype(np.uint64))
+
+
 class Words:
     """The words of a list of texts, in order: where each lies, its text and its name."""
 
@@ -84,11 +98,12 @@ class Words:
 
     def names(self) -> np.ndarray:
         """A 64-bit name for each word, equal for equal words."""
-        n = len(self.data)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_NAMES[self.data] * powers(_BASE, n), out=sums[1:])
-        own = (sums[self.ends] - sums[self.starts]) * powers(_BASE_INVERSE, n)[self.starts]
-        return mix(own + (self.ends - self.starts).astype(np.uint64))
+        return SpanNames(byte_names(self.data)).names(self.starts, self.ends)
+
+
+def byte_names(data: np.ndarray) -> np.ndarray:
+    """A fixed random name for each byte."""
+    return _BYTE_NAMES[data]
 
 
 def window_names(names: np.ndarray, size: int) -> np.ndarray:
