@@ -62,7 +62,8 @@ def likeness(a: Column, b: Column) -> Column:
     inner = lambda parts: F.array_distinct(
         F.regexp_extract_all(F.array_join(F.transform(parts, lambda s: F.substring(s, SHORT + 2, 1 << 30)), ""), F.lit(f".{{{SHORT}}}"), F.lit(0))
     )
-    shared = F.length(F.regexp_replace(F.array_join(F.array_intersect(sections(a), sections(b)), ""), "[0-9a-f]*:", "")) / SHORT
+    equal = F.array_intersect(sections(a), sections(b))
+    shared = (F.length(F.array_join(equal, "")) - (SHORT + 1) * F.size(equal)) / SHORT
     left, right = inner(F.array_except(sections(a), sections(b))), inner(F.array_except(sections(b), sections(a)))
     common = 2 * (shared + F.size(F.array_intersect(left, right)))
     return F.when(a == b, 1.0).otherwise(common / (2 * shared + F.size(left) + F.size(right)))

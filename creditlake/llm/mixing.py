@@ -32,17 +32,20 @@ MAX_SOURCES = 200
 def fair_cycle(weights: Mapping[str, int]) -> list[tuple[str, int, int, int]]:
     """One cycle's schedule: for each place (source, block within the cycle, release, deadline)."""
     places = sum(weights.values())
-    share = {source: Fraction(weight, places) for source, weight in weights.items()}
-    release = lambda source, k: floor(k / share[source])
-    waiting = sorted((release(s, k), ceil((k + 1) / share[s]), s, k) for s, w in weights.items() for k in range(w))
-    ready: list[tuple[int, str, int, int]] = []
+    sources = list(weights)
+    waiting = []
+    for number, weight in enumerate(weights.values()):
+        share = Fraction(weight, places)
+        waiting += [(floor(k / share), ceil((k + 1) / share), number, k) for k in range(weight)]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, int, int, int]] = []
     cycle = []
     for place in range(places):
         while waiting and waiting[0][0] <= place:
-            start, due, source, k = waiting.pop(0)
-            heapq.heappush(ready, (due, source, k, start))
-        due, source, k, start = heapq.heappop(ready)
-        cycle.append((source, k, start, due))
+            release, due, number, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (due, number, k, release))
+        due, number, k, release = heapq.heappop(ready)
+        cycle.append((sources[number], k, release, due))
     return cycle
 
 

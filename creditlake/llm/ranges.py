@@ -29,4 +29,4 @@ def key_range(df: DataFrame, key: str, rows_per_range: int) -> Column:
         part = F.floor((F.col(key) - low).cast("double") / float(width) * parts)
         return F.greatest(F.lit(0), F.least(part, F.lit(parts - 1))) + first * parts
 
-    return F.coalesce(number(0, len(cuts)), F.lit(-1)).cast("long")
+    return F.when(F.col(key).isNull(), -1).otherwise(number(0, len(cuts))).cast("long")
