@@ -49,4 +49,4 @@ def utc_date(ts: ColumnOrName) -> Column:
 def month_label(month: ColumnOrName) -> Column:
     """Map 1-12 to ``Jan``-``Dec``; other values give null."""
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    return F.try_element_at(names, _col(month).cast("int"))
+    return F.when(_col(month).between(1, 12), F.try_element_at(names, _col(month).cast("int")))

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StringType
 
 from creditlake.operators.cleaning import TRANSACTION_COLUMNS
 from creditlake.operators.dedupe import distinct_transactions
-from creditlake.operators.expected_views import CUSTOMERS, SAMPLE_TX, TX, with_views
+from creditlake.operators.expected_views import CUSTOMERS, TX, with_views
 
 # Columns of a transaction as received, with the exact two-decimal amount.
 FEED_TRANSACTION_COLUMNS = [
@@ -132,8 +132,9 @@ def _resolve_column(df: DataFrame, name: str) -> tuple[str, DataType]:
 
 
 def _typed(value, data_type: DataType) -> Column:
+    """The value in the column's type, null if it has no such form, so that it matches nothing."""
     v = _value(value)
-    return v if isinstance(data_type, StringType) else v.cast(data_type)
+    return v.cast(data_type) if isinstance(data_type, StringType) else v.try_cast(data_type)
 
 
 def account_lookup(customers: DataFrame, column: str, value) -> DataFrame:
@@ -174,6 +175,20 @@ def monthly_bill_summary(tx: DataFrame, card, year, month) -> DataFrame:
     return transaction_summary(monthly_bill(tx, card, year, month))
 
 
+def monthly_bill_with_summary(tx: DataFrame, card, year, month) -> DataFrame:
+    """One card's monthly bill followed by a closing row with its count and total.
+
+    The closing row comes last and has nulls in the bill's own columns. Without a
+    transaction it stands alone, with 0 and null.
+    """
+    bill = monthly_bill(tx, card, year, month)
+    lines = bill.withColumns({
+        "transaction_count": F.lit(None).cast("bigint"), "transaction_total": F.lit(None).cast("decimal(28,2)"),
+    })
+    closing = transaction_summary(bill)
+    return lines.unionByName(closing, allowMissingColumns=True).orderBy(F.col("transaction_count").isNotNull())
+
+
 def _as_date(d) -> Column:
     if isinstance(d, Column):
         return d.cast("date")
@@ -221,37 +236,40 @@ SELECT branch_code, CAST(count(*) AS BIGINT) AS transaction_count,
 FROM tx WHERE branch_code IN (SELECT BRANCH_CODE FROM branch_feed WHERE BRANCH_STATE = 'NY')
 GROUP BY branch_code"""
 
-SAMPLE_ZIP_MONTH_TRANSACTIONS_SQL = with_views(TX, SAMPLE_TX) + """
+SAMPLE_ZIP_MONTH_TRANSACTIONS_SQL = with_views(TX) + """
 SELECT transaction_id, credit_card_no, cust_ssn, branch_code, transaction_type, transaction_value, year, month, day
 FROM tx
-WHERE year = (SELECT year FROM ref) AND month = (SELECT month FROM ref)
-  AND cust_ssn IN (SELECT SSN FROM customer_feed WHERE CUST_ZIP =
-                   (SELECT min(CUST_ZIP) FROM customer_feed WHERE SSN = (SELECT cust_ssn FROM ref)))
-ORDER BY day, transaction_id"""
+WHERE year = 2022 AND month = 8 AND cust_ssn IN (SELECT SSN FROM customer_feed WHERE CUST_ZIP = '15972')
+ORDER BY day NULLS FIRST, transaction_id"""
 
 NY_CUSTOMER_LOOKUP_SQL = with_views(CUSTOMERS) + "SELECT * FROM cust WHERE cust_state = 'NY'"
 
 NY_CITY_UPDATE_SQL = with_views(CUSTOMERS) + """
 SELECT * REPLACE (CASE WHEN cust_state = 'NY' THEN 'Saint John''s' ELSE cust_city END AS cust_city) FROM cust"""
 
-_REF_BILL = ("FROM tx WHERE credit_card_no = (SELECT credit_card_no FROM ref) "
-             "AND year = (SELECT year FROM ref) AND month = (SELECT month FROM ref)")
+_CARD_BILL = "FROM tx WHERE credit_card_no = '4250123376751187' AND year = 2022 AND month = 8"
 
-SAMPLE_CARD_BILL_SQL = with_views(TX, SAMPLE_TX) + (
-    "SELECT transaction_id, day, month, year, transaction_type, transaction_value " + _REF_BILL)
+SAMPLE_CARD_BILL_SQL = with_views(TX) + (
+    "SELECT transaction_id, day, month, year, transaction_type, transaction_value " + _CARD_BILL)
 
-SAMPLE_CARD_BILL_SUMMARY_SQL = with_views(TX, SAMPLE_TX) + (
+SAMPLE_CARD_BILL_SUMMARY_SQL = with_views(TX) + (
     "SELECT CAST(count(*) AS BIGINT) AS transaction_count, "
-    "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total " + _REF_BILL)
+    "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total " + _CARD_BILL)
+
+CARD_BILL_WITH_SUMMARY_SQL = with_views(TX) + (
+    "SELECT transaction_id, day, month, year, transaction_type, transaction_value, "
+    "CAST(NULL AS BIGINT) AS transaction_count, CAST(NULL AS DECIMAL(28,2)) AS transaction_total " + _CARD_BILL
+    + " UNION ALL SELECT NULL, NULL, NULL, NULL, NULL, NULL, count(*), CAST(sum(transaction_value) AS DECIMAL(28,2)) "
+    + _CARD_BILL)
 
-_REF_RANGE = ("FROM tx WHERE credit_card_no = (SELECT credit_card_no FROM ref) AND transaction_date "
-              "BETWEEN (SELECT transaction_date - 45 FROM ref) AND (SELECT transaction_date + 45 FROM ref)")
+_CARD_RANGE = ("FROM tx WHERE credit_card_no = '4250123376751187' "
+              "AND transaction_date BETWEEN DATE '2022-07-01' AND DATE '2022-09-30'")
 
-SAMPLE_CARD_RANGE_SQL = with_views(TX, SAMPLE_TX) + "SELECT * " + _REF_RANGE
+SAMPLE_CARD_RANGE_SQL = with_views(TX) + "SELECT * " + _CARD_RANGE
 
-SAMPLE_CARD_RANGE_SUMMARY_SQL = with_views(TX, SAMPLE_TX) + (
+SAMPLE_CARD_RANGE_SUMMARY_SQL = with_views(TX) + (
     "SELECT CAST(count(*) AS BIGINT) AS transaction_count, "
-    "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total " + _REF_RANGE)
+    "CAST(sum(transaction_value) AS DECIMAL(28,2)) AS transaction_total " + _CARD_RANGE)
 
 TOTALS_BY_TYPE_SQL = with_views(TX) + """
 SELECT transaction_type, CAST(count(*) AS BIGINT) AS transaction_count,

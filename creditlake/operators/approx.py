@@ -34,12 +34,8 @@ def approx_distinct_cards_by_branch_month(tx: DataFrame) -> DataFrame:
     keyed = tx.where(
         F.col("branch_code").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull()
     )
-    pairs = keyed.where(F.col("credit_card_no").isNotNull()).select(*keys, "credit_card_no").distinct()
-    counted = pairs.groupBy(*keys).agg(F.count("*").alias("distinct_cards"))
-    groups = keyed.select(*keys).distinct()
-    return groups.join(counted, keys, "left").select(
-        *keys, F.coalesce("distinct_cards", F.lit(0).cast("bigint")).alias("distinct_cards")
-    )
+    pairs = keyed.select(*keys, "credit_card_no").distinct()  # null cards keep a group without any other
+    return pairs.groupBy(*keys).agg(F.count("credit_card_no").alias("distinct_cards"))
 
 
 def approx_value_quantiles_by_type(tx: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

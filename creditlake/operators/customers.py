@@ -7,6 +7,8 @@ unreadable stamp is older than any other), then its raw stamp text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ HISTORY_COLUMNS = [
 ]
 
 
-def current_customers(customer_feed: DataFrame) -> DataFrame:
-    """One cleaned row per SSN: its latest version."""
-    return clean_customers(latest_versions(customer_feed))
+def current_customers(customer_feed: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS) -> DataFrame:
+    """One cleaned row per SSN: its latest version. ``columns`` includes the SSN."""
+    stamped = clean_customers(customer_feed.withColumn(VERSION_TEXT, F.col("LAST_UPDATED")), keep=[VERSION_TEXT])
+    return latest_versions(stamped.select(*columns, VERSION_TEXT), "ssn", VERSION_TEXT).select(*columns)
 
 
 def versioned_customers(customer_feed: DataFrame) -> DataFrame:

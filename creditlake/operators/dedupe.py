@@ -2,8 +2,9 @@
 
 Transaction messages sharing an id are identical copies, so any copy serves.
 Filter first and keep only the columns a report needs, then deduplicate: the
-shuffle moves only those columns of only the selected rows, hashed on the
-uniformly spread transaction id, with map-side removal of local copies.
+shuffle moves only those columns of only the selected rows, and local copies are
+removed before it. Whole rows are compared, which lets Spark use hash aggregates
+where keeping any one row per id would sort.
 
 Customer versions are reduced with ``max_by`` inside a grouping on the SSN.
 Unlike a window, the aggregate is combined map-side, so a customer with very
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from creditlake.functions import parse_instant
 
 
-def distinct_transactions(tx: DataFrame, id_column: str = "transaction_id") -> DataFrame:
-    """Keep each transaction id once (rows sharing an id are identical)."""
-    return tx.dropDuplicates([id_column])
+def distinct_transactions(tx: DataFrame) -> DataFrame:
+    """Keep each transaction once; ``tx`` has the id, and rows sharing an id are identical."""
+    return tx.distinct()
 
 
 def version_order(stamp_text: Column) -> Column:

@@ -45,7 +45,6 @@ CUSTOMER_FEED_FIELDS = [
 STAMP_TEXT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 _TEXT_COLUMNS = [f.lower() for f in CUSTOMER_FEED_FIELDS]
-_MAX_ROUNDS = 1000
 
 
 def _as_text(df: DataFrame) -> DataFrame:
@@ -77,13 +76,14 @@ def _from_text(df: DataFrame) -> DataFrame:
 
 
 def prepared_edits(edits: DataFrame) -> DataFrame:
-    """Edits once per id, with upper-cased column names and a validity flag."""
+    """Edits once per id, with upper-cased column names, SSNs as whole numbers and a validity flag."""
     fields = F.array(*[F.lit(f) for f in CUSTOMER_FEED_FIELDS])
     once = edits.dropDuplicates(["edit_id"])
-    m = F.upper(F.trim(F.col("match_column")))
-    s = F.upper(F.trim(F.col("set_column")))
+    m = F.upper("match_column")
+    s = F.upper("set_column")
+    new_value = F.when(s == "SSN", F.col("new_value").try_cast("bigint").cast("string")).otherwise(F.col("new_value"))
     return once.select(
-        "edit_id", "requested_at", "match_value", "new_value",
+        "edit_id", "requested_at", "match_value", new_value.alias("new_value"),
         m.alias("m_col"), s.alias("s_col"),
         (F.array_contains(fields, m) & F.array_contains(fields, s)).alias("valid"),
     )
@@ -104,7 +104,7 @@ def _candidates(rows_text: DataFrame, edits: DataFrame) -> DataFrame:
     found = pairs.join(keyed, ["col", "val"]).select("_row", "edit_id", "requested_at", "s_col", "new_value")
     found = found.dropDuplicates(["_row", "edit_id"]).checkpoint()
     frontier = found
-    for _ in range(_MAX_ROUNDS):
+    while True:  # each round finds pairs not met before, so it ends
         later = frontier.select(
             "_row",
             F.col("s_col").alias("col"),

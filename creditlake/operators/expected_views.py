@@ -97,12 +97,6 @@ loan_rows AS (
   FROM loan_recs),
 apps AS (SELECT DISTINCT * EXCLUDE (response_id) FROM loan_rows)"""
 
-# The complete transaction with the lowest id: source of default card and ZIP parameters.
-SAMPLE_TX = f"""ref AS (
-  SELECT * FROM tx
-  WHERE {digits('credit_card_no', 16)} AND transaction_date IS NOT NULL AND cust_ssn IS NOT NULL
-  ORDER BY transaction_id LIMIT 1)"""
-
 
 def with_views(*views: str) -> str:
     return "WITH " + ",\n".join(views) + "\n"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from creditlake.functions import measure_label, status_label
 from creditlake.operators.expected_views import LOANS, with_views
 
 # Fields of one application record, by their exact names in the JSON body.
@@ -146,6 +147,38 @@ def status_share_by_marital(apps: DataFrame, gender: str = "Male") -> DataFrame:
     )
 
 
+def approval_report(apps: DataFrame) -> DataFrame:
+    """Six labelled outcomes: of self-employed applicants, and of married and unmarried male ones.
+
+    Shares of the self-employed are taken over decided applications, the others over
+    all with a status. A label is null where there is none.
+    """
+    male = F.col("gender") == "Male"
+    status = F.col("application_status")
+    decided = {"Y": "Approved", "N": "Rejected"}
+    groups = [
+        ("Self-employed", F.col("self_employed") == "Yes", status.isin(*decided), decided),
+        ("Married", male & (F.col("married") == "Yes"), status.isNotNull(), {"Y": "Approved", "N": "Declined"}),
+        ("Unmarried", male & (F.col("married") == "No"), status.isNotNull(), {"Y": "Approved", "N": "Declined"}),
+    ]
+    counts, lines = {}, []
+    for k, (name, member, counted, outcomes) in enumerate(groups):
+        counts[f"all_{k}"] = F.count_if(member & counted)
+        for code in outcomes:
+            counts[f"{code}_{k}"] = F.count_if(member & (status == code))
+            lines.append(F.struct(
+                F.lit(name).alias("applicants"), status_label(F.lit(code), outcomes).alias("outcome"),
+                F.col(f"{code}_{k}").alias("applications"), F.col(f"all_{k}").alias("total"),
+            ))
+    rows = apps.agg(*[c.alias(name) for name, c in counts.items()]).select(F.inline(F.array(*lines)))
+    # Tenths of a percent as a whole number, rounded half up, so that no binary fraction is involved.
+    tenths = F.floor((F.col("applications") * 2000 + F.col("total")) / F.nullif(F.col("total") * 2, F.lit(0)))
+    share = measure_label(tenths.cast("decimal(20,1)") / 10, "percent")
+    text = F.concat("outcome", F.lit(": "), "applications", F.lit(" ("), share, F.lit(")"))
+    label = F.when(F.col("applicants") == "Self-employed", text).otherwise(share)
+    return rows.select("applicants", "outcome", "applications", label.alias("label"))
+
+
 def approval_matrix(apps: DataFrame, gender: str = "Male") -> DataFrame:
     """Approved and declined shares as exactly two rows, Married and Unmarried.
 
@@ -283,3 +316,17 @@ WITH m AS (
 SELECT response_id, url, status, CASE WHEN status <> 200 THEN 'status' ELSE 'body' END AS reason,
        coalesce((SELECT max(m2.fetched_at) FROM m m2 WHERE m2.url = m.url AND m2.usable) > m.fetched_at, false) AS recovered
 FROM m WHERE NOT usable"""
+
+APPROVAL_REPORT_SQL = with_views(LOANS, """
+g AS (SELECT 'Self-employed' AS applicants, 'Approved' AS outcome, 'Y' AS code UNION ALL SELECT 'Self-employed', 'Rejected', 'N'
+      UNION ALL SELECT 'Married', 'Approved', 'Y' UNION ALL SELECT 'Married', 'Declined', 'N'
+      UNION ALL SELECT 'Unmarried', 'Approved', 'Y' UNION ALL SELECT 'Unmarried', 'Declined', 'N'),
+c AS (SELECT g.*, count(*) FILTER (application_status = code) AS applications,
+             count(*) FILTER (application_status IN ('Y', 'N') OR applicants <> 'Self-employed' AND application_status IS NOT NULL) AS n
+      FROM g LEFT JOIN apps ON CASE applicants WHEN 'Self-employed' THEN self_employed = 'Yes'
+           WHEN 'Married' THEN gender = 'Male' AND married = 'Yes' ELSE gender = 'Male' AND married = 'No' END
+      GROUP BY ALL),
+p AS (SELECT *, printf('%.1f%%', CAST((applications * 2000 + n) // (n * 2) AS DOUBLE) / 10) AS pct FROM c)""") + """
+SELECT applicants, outcome, CAST(applications AS BIGINT) AS applications,
+       CASE WHEN n = 0 THEN NULL WHEN applicants = 'Self-employed' THEN outcome || ': ' || applications || ' (' || pct || ')'
+            ELSE pct END AS label FROM p"""

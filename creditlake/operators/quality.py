@@ -134,32 +134,51 @@ def late_arrivals(tx: DataFrame, lag_days: int = 3) -> DataFrame:
     return distinct_transactions(late)
 
 
+def _rows_of_unknown(df: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:
+    """One row: how many rows of ``df`` have a null key or one that ``known`` lacks."""
+    per_key = df.groupBy(F.col(key).alias("k")).agg(F.count("*").alias("n"))
+    return (
+        per_key.join(known.select(F.col(known_key).alias("k")), "k", "left_anti")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    )
+
+
+def unusual_transactions(tx: DataFrame) -> DataFrame:
+    """Transactions above their customer's usual limit: the third quartile plus 1.5 times the quartile range.
+
+    Quartiles are exact and interpolated. They are taken over whole cents, of which
+    there are few different ones, so a customer with very many transactions has a small
+    summary. Each customer's limit is then joined to the transactions.
+    """
+    valued = distinct_transactions(
+        tx.where("cust_ssn is not null and transaction_value is not null")
+        .select("transaction_id", "cust_ssn", "transaction_value")
+    )
+    cents = F.col("transaction_value") * 100
+    limits = valued.groupBy("cust_ssn").agg(F.percentile(cents.cast("bigint"), [0.25, 0.75]).alias("q")).select(
+        "cust_ssn", (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("limit_cents")
+    )
+    above = valued.join(limits, "cust_ssn").where(cents.cast("double") > F.col("limit_cents"))
+    return above.select("transaction_id", "cust_ssn", "transaction_value", (F.col("limit_cents") / 100).alias("usual_limit"))
+
+
 def data_quality_report(tx_feed: DataFrame, customer_feed: DataFrame, branch_feed: DataFrame) -> DataFrame:
     """Failing-row counts per feed and rule, every rule always present, with table sizes.
 
-    Each feed is read once for its row rules (one aggregate of conditional
-    counts); repeated rows are counted by grouping on the id or the whole row.
+    Row rules are one aggregate of conditional counts per feed. Unknown branches and customers
+    are looked up once per key, not per message, so a busy one costs no more than
+    another. Repeated rows are counted by grouping on the id or the whole row.
     """
-    known_branch = _known(branch_feed.select(F.col("BRANCH_CODE").alias("branch_code")), "branch_code", "_bk")
-    known_ssn = _known(customer_feed.select(F.col("SSN").alias("cust_ssn")), "cust_ssn", "_sk")
-    tx = (
-        tx_feed.select(
-            F.col("TRANSACTION_VALUE").alias("v"),
-            real_date("YEAR", "MONTH", "DAY").alias("d"),
-            F.col("BRANCH_CODE").alias("branch_code"),
-            F.col("CUST_SSN").alias("cust_ssn"),
-            F.col("CREDIT_CARD_NO").alias("card"),
-        )
-        .join(known_branch, "branch_code", "left")
-        .join(known_ssn, "cust_ssn", "left")
-    )
-    tx_rules = tx.agg(
+    tx_rules = tx_feed.agg(
         F.count("*").alias("total"),
-        F.count_if(F.col("v").isNull()).alias("null_value"),
-        F.count_if(F.col("d").isNull()).alias("invalid_date"),
-        F.count_if(F.col("_bk").isNull()).alias("unknown_branch"),
-        F.count_if(F.col("_sk").isNull()).alias("unknown_customer"),
-        F.count_if(~digits_exactly("card", 16)).alias("bad_card"),
+        F.count_if(F.col("TRANSACTION_VALUE").isNull()).alias("null_value"),
+        F.count_if(real_date("YEAR", "MONTH", "DAY").isNull()).alias("invalid_date"),
+        F.count_if(~digits_exactly("CREDIT_CARD_NO", 16)).alias("bad_card"),
+    )
+    tx_rules = tx_rules.select(
+        "*",
+        _rows_of_unknown(tx_feed, "BRANCH_CODE", branch_feed, "BRANCH_CODE").scalar().alias("unknown_branch"),
+        _rows_of_unknown(tx_feed, "CUST_SSN", customer_feed, "SSN").scalar().alias("unknown_customer"),
     )
     tx_repeats = (
         tx_feed.groupBy("TRANSACTION_ID").agg(F.count("*").alias("n"))
@@ -261,6 +280,13 @@ SELECT transaction_id, transaction_date, received_at,
        CAST(CAST(received_at AS DATE) - transaction_date AS INTEGER) AS delay_days
 FROM tx WHERE transaction_date IS NOT NULL AND CAST(received_at AS DATE) - transaction_date > 3"""
 
+UNUSUAL_TRANSACTIONS_SQL = with_views(TX, """
+v AS (SELECT transaction_id, cust_ssn, transaction_value, CAST(transaction_value * 100 AS DOUBLE) AS c
+      FROM tx WHERE cust_ssn IS NOT NULL AND transaction_value IS NOT NULL),
+q AS (SELECT cust_ssn, quantile_cont(c, 0.25) AS q1, quantile_cont(c, 0.75) AS q3 FROM v GROUP BY cust_ssn)""") + """
+SELECT transaction_id, cust_ssn, transaction_value, (q3 + 1.5 * (q3 - q1)) / 100 AS usual_limit
+FROM v JOIN q USING (cust_ssn) WHERE c > q3 + 1.5 * (q3 - q1)"""
+
 DATA_QUALITY_REPORT_SQL = f"""
 WITH t AS (SELECT *, {REAL_DATE} AS d FROM card_transactions),
 tc AS (SELECT count(*) AS total FROM card_transactions),

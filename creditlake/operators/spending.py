@@ -244,33 +244,28 @@ def zip_month_activity(tx: DataFrame, current_customers: DataFrame) -> DataFrame
 def branch_scorecard(tx: DataFrame, branches: DataFrame) -> DataFrame:
     """Per branch: city, state, transaction count and total, distinct cards and customers.
 
-    Count and total need each transaction once; the distinct card and customer
-    counts do not, since a repeated message adds no new card or customer, so they
-    are taken from the raw rows with map-side partial distinct aggregation.
+    Distinct transactions are first reduced per (branch, card, customer), in one pass
+    over the feed; the figures of a branch come from those partial rows.
     Every branch is reported, with zeros when it has no transactions.
     """
-    coded = tx.where(F.col("branch_code").isNotNull())
-    totals = (
-        distinct_transactions(coded.select("transaction_id", "branch_code", "transaction_value"))
-        .groupBy("branch_code")
-        .agg(F.count("transaction_id").alias("transaction_count"), _total().alias("transaction_total"))
+    booked = tx.where(F.col("branch_code").isNotNull()).select(
+        "transaction_id", "branch_code", "transaction_value", "credit_card_no", "cust_ssn"
     )
-    cards = (
-        coded.where(F.col("credit_card_no").isNotNull())
-        .select("branch_code", "credit_card_no").distinct()
-        .groupBy("branch_code").agg(F.count("*").alias("distinct_cards"))
+    partial = (
+        distinct_transactions(booked)
+        .groupBy("branch_code", "credit_card_no", "cust_ssn")
+        .agg(F.count("*").alias("n"), F.sum("transaction_value").alias("s"))
     )
-    holders = (
-        coded.where(F.col("cust_ssn").isNotNull())
-        .select("branch_code", "cust_ssn").distinct()
-        .groupBy("branch_code").agg(F.count("*").alias("distinct_customers"))
+    totals = partial.groupBy("branch_code").agg(
+        F.sum("n").alias("transaction_count"),
+        F.sum("s").cast(TOTAL_TYPE).alias("transaction_total"),
+        F.count_distinct("credit_card_no").alias("distinct_cards"),
+        F.count_distinct("cust_ssn").alias("distinct_customers"),
     )
     zero = F.lit(0).cast("bigint")
     return (
         branches.select("branch_code", "branch_city", "branch_state")
         .join(totals, "branch_code", "left")
-        .join(cards, "branch_code", "left")
-        .join(holders, "branch_code", "left")
         .select(
             "branch_code",
             "branch_city",

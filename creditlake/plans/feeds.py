@@ -5,43 +5,38 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditlake.functions import digits_exactly
 from creditlake.operators.cleaning import clean_branches, clean_customers, clean_transactions
 from creditlake.operators.customers import current_customers
 from creditlake.operators.loans import applications
+from creditlake.plans.storage import shared_root
 from creditlake.sources import feeds
 
 
-# Session setting naming a stored cleaned-transactions table for the report jobs.
-TRANSACTIONS_TABLE_CONF = "creditlake.transactions.table"
-
-
 @dataclass
 class Feeds:
     """Lazy access to the feeds stored as ``<feed_dir>/<name>.parquet``.
 
     ``transactions_table`` names a stored table of cleaned transactions (such
     as the one ``warehouse.store_transactions_by_id`` writes, bucketed by id) to
-    use instead of cleaning the raw feed on every report. When it is not given,
-    the session setting ``creditlake.transactions.table`` is used if set, so
-    every report job can be pointed at the stored table at once.
+    use instead of cleaning the raw feed on every report.
     """
 
     spark: SparkSession
     feed_dir: str
     transactions_table: str | None = None
 
+    def __post_init__(self):
+        shared_root(self.spark)  # reports that checkpoint need a folder
+
     def raw(self, name: str) -> DataFrame:
         return feeds.read_feed(self.spark, self.feed_dir, name)
 
     @property
     def transactions(self) -> DataFrame:
         """Cleaned transactions (repeated messages still present unless read from a stored table)."""
-        table = self.transactions_table or self.spark.conf.get(TRANSACTIONS_TABLE_CONF, None)
-        if table:
-            return self.spark.read.table(table)
+        if self.transactions_table:
+            return self.spark.read.table(self.transactions_table)
         return clean_transactions(self.raw("card_transactions"))
 
     @property
@@ -58,26 +53,11 @@ class Feeds:
         """One cleaned row per SSN: its latest version."""
         return current_customers(self.raw("customer_feed"))
 
+    def current_customer_columns(self, *columns: str) -> DataFrame:
+        """The latest version of every SSN with these columns only, so that the scan reads no others."""
+        return current_customers(self.raw("customer_feed"), columns)
+
     @property
     def applications(self) -> DataFrame:
         """Distinct loan application records from successful responses."""
         return applications(self.raw("loan_responses"))
-
-
-def sample_transaction(tx: DataFrame) -> DataFrame:
-    """One complete transaction (valid card, real date, known holder), the lowest id.
-
-    Used to pick default parameters for the card and ZIP reports that exist at
-    any data size. It is a distributed top-1; callers read its single row once.
-    """
-    complete = tx.where(
-        digits_exactly("credit_card_no", 16)
-        & F.col("transaction_date").isNotNull()
-        & F.col("cust_ssn").isNotNull()
-    )
-    return complete.orderBy("transaction_id").limit(1)
-
-
-def sample_row(tx: DataFrame):
-    """The sample transaction's row (one row, read once), or None for an empty feed."""
-    return sample_transaction(tx).first()

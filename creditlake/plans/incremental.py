@@ -1,102 +1,64 @@
-"""Incremental transaction load: monthly runs over the message feed, resumable after a stop.
+"""Incremental transaction load: whole months of arrivals, resumable after a stop.
 
-Run k loads the messages received (UTC) in ``[end of run k-1, end of run k)``,
-where runs end at calendar month boundaries. Messages of earlier runs are
-outside the run's range, so they are never loaded twice; a repeated message is
-an identical copy with the same arrival time, so both copies fall in the same
-run, where they are removed before writing.
+A message belongs to the calendar month (UTC) in which it was received. Repeated
+messages are identical copies with the same arrival time, so they share a month, where
+they are removed before writing. A month is closed once a message received after its end
+has been seen; until then more messages may follow.
 
-Each run writes its rows into its own partition of the target
-(``load_month=YYYY-MM``), replacing that partition whole, and only then records
-the run in the progress log. A run stopped half way is simply run again on
-resume: it rewrites its partition, so nothing is lost or doubled, and the
-final table does not depend on stops, restarts or how runs were grouped.
+One run loads all months that are not recorded as done, in a single job that
+replaces their partitions (``load_month=YYYY-MM``) whole, and only then records
+the closed ones. The open month is loaded again by every run. So a run stopped half way is
+simply repeated, and the table does not depend on stops, restarts or how often the load ran.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlake.functions import utc_date
 from creditlake.operators.cleaning import TRANSACTION_COLUMNS, clean_transactions
 from creditlake.operators.dedupe import distinct_transactions
 from creditlake.plans.feeds import Feeds
-from creditlake.plans.storage import run_folder
-
-
-def _month_start(d: dt.datetime) -> dt.datetime:
-    return dt.datetime(d.year, d.month, 1, tzinfo=dt.timezone.utc)
-
-
-def _next_month(d: dt.datetime) -> dt.datetime:
-    return dt.datetime(d.year + (d.month == 12), d.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+from creditlake.plans.storage import read_if_present, run_folder
 
 
-def completed_runs(spark: SparkSession, progress_dir: str) -> list[str]:
-    """Load months already recorded as complete, oldest first."""
-    try:
-        done = spark.read.parquet(progress_dir)
-    except Exception:
-        return []
-    return sorted(r.load_month for r in done.select("load_month").distinct().collect())
-
-
-def load_month(spark: SparkSession, feed: DataFrame, target_dir: str, progress_dir: str,
-               start: dt.datetime | None, end: dt.datetime) -> None:
-    """One run: load messages received in [start, end), replace its partition, record it."""
-    label = (end - dt.timedelta(days=1)).strftime("%Y-%m")
-    received = F.col("RECEIVED_AT")
-    cond = received < F.lit(end)
-    if start is not None:
-        cond = cond & (received >= F.lit(start))
-    rows = distinct_transactions(clean_transactions(feed.where(cond))).select(*TRANSACTION_COLUMNS)
-    rows.write.mode("overwrite").parquet(f"{target_dir}/load_month={label}")
-    (spark.createDataFrame([(label, end)], "load_month string, run_end timestamp")
-     .write.mode("overwrite").parquet(f"{progress_dir}/load_month={label}"))
+def recorded_months(spark: SparkSession, progress_dir: str) -> list[str]:
+    """The months recorded as loaded for good, oldest first."""
+    done = read_if_present(spark, progress_dir, "load_month string")
+    return [] if done is None else sorted(r.load_month for r in done.distinct().collect())
 
 
 def run_incremental_load(spark: SparkSession, feed: DataFrame, target_dir: str, progress_dir: str,
-                         max_runs: int | None = None) -> int:
-    """Run the monthly loads not yet recorded, up to the month of the latest message.
-
-    Returns the number of runs made; ``max_runs`` stops early (a later call resumes).
-    """
-    bounds = feed.agg(
-        F.unix_seconds(F.min("RECEIVED_AT")).alias("lo"), F.unix_seconds(F.max("RECEIVED_AT")).alias("hi")
-    ).first()
-    if bounds is None or bounds.lo is None:
-        return 0
-    lo = dt.datetime.fromtimestamp(bounds.lo, dt.timezone.utc)
-    hi = dt.datetime.fromtimestamp(bounds.hi, dt.timezone.utc)
-    done = set(completed_runs(spark, progress_dir))
-    runs = 0
-    start: dt.datetime | None = None
-    end = _next_month(_month_start(lo))
-    while True:
-        label = (end - dt.timedelta(days=1)).strftime("%Y-%m")
-        if label not in done:
-            if max_runs is not None and runs >= max_runs:
-                break
-            load_month(spark, feed, target_dir, progress_dir, start, end)
-            runs += 1
-        if end > hi:
-            break
-        start, end = end, _next_month(end)
-    return runs
+                         through: str | None = None) -> list[str]:
+    """Load every month not yet recorded, up to ``through`` (``YYYY-MM``) if given; returns those months."""
+    month = F.date_format(utc_date("RECEIVED_AT"), "yyyy-MM")
+    done = recorded_months(spark, progress_dir)
+    new = feed.where(month > done[-1]) if done else feed
+    months = sorted(r.load_month for r in new.select(month.alias("load_month")).distinct().collect())
+    wanted = [m for m in months if through is None or m <= through]
+    if not wanted:
+        return []
+    rows = clean_transactions(new.where(month <= wanted[-1])).select(*TRANSACTION_COLUMNS)
+    label = F.date_format(utc_date("received_at"), "yyyy-MM")
+    (distinct_transactions(rows).withColumn("load_month", label)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_month").parquet(target_dir))
+    closed = [m for m in wanted if m < months[-1]]
+    if closed:
+        spark.createDataFrame([(m,) for m in closed], "load_month string").coalesce(1).write.mode("append").parquet(progress_dir)
+    return wanted
 
 
 def read_loaded(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The loaded transactions, one row per transaction id, without the run column."""
+    """The loaded transactions, one row per transaction id, without the month of arrival."""
     return spark.read.parquet(target_dir).select(*TRANSACTION_COLUMNS)
 
 
-def incremental_transaction_load(spark: SparkSession, feed_dir: str, first_runs: int = 5) -> DataFrame:
-    """Load the feed month by month: a first call stops after a few runs, a second resumes."""
+def incremental_transaction_load(spark: SparkSession, feed_dir: str, first_through: str = "2022-12") -> DataFrame:
+    """Load the feed in two runs: the months up to ``first_through``, then all others."""
     base = run_folder(spark, "incremental_transaction_load")
     target, progress = f"{base}/transactions", f"{base}/progress"
     feed = Feeds(spark, feed_dir).raw("card_transactions")
-    run_incremental_load(spark, feed, target, progress, max_runs=first_runs)
+    run_incremental_load(spark, feed, target, progress, first_through)
     run_incremental_load(spark, feed, target, progress)
     return read_loaded(spark, target)

@@ -2,38 +2,30 @@
 
 Every function takes ``(spark, feed_dir)`` plus the report's own parameters with
 defaults and returns the report as a DataFrame; the caller chooses the action
-(show, write, collect). Card and ZIP parameters default to those of one
-complete transaction of the data (a distributed top-1 whose single row is read
-once), so the defaults exist at any data size.
+(show, write, collect).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditlake.operators import accounts, approx, distribution, quality, spending
-from creditlake.plans.feeds import Feeds, sample_row
+from creditlake.plans.feeds import Feeds
 
 DEFAULT_TYPE = "Healthcare"
 DEFAULT_STATE = "NY"
+DEFAULT_CARD = "4250123376751187"
+DEFAULT_ZIP = "15972"
+DEFAULT_YEAR, DEFAULT_MONTH = 2022, 8
+DEFAULT_START, DEFAULT_END = "2022-07-01", "2022-09-30"
 
 
 # Account operations ---------------------------------------------------------
 
-def transactions_by_zip_month(spark: SparkSession, feed_dir: str, zip_code=None, year=None, month=None) -> DataFrame:
+def transactions_by_zip_month(spark: SparkSession, feed_dir: str, zip_code: str = DEFAULT_ZIP,
+                              year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     f = Feeds(spark, feed_dir)
-    tx, customers = f.transactions, f.customers
-    if zip_code is None or year is None or month is None:
-        ref = sample_row(tx)
-        if ref is not None:
-            holder = customers.where(F.col("ssn") == F.lit(ref.cust_ssn)).agg(F.min("cust_zip").alias("z")).first()
-            zip_code = holder.z if zip_code is None else zip_code
-            year = ref.year if year is None else year
-            month = ref.month if month is None else month
-    return accounts.transactions_by_zip_month(tx, customers, zip_code, year, month)
+    return accounts.transactions_by_zip_month(f.transactions, f.customers, zip_code, year, month)
 
 
 def totals_for_type(spark: SparkSession, feed_dir: str, transaction_type: str = DEFAULT_TYPE) -> DataFrame:
@@ -66,44 +58,29 @@ def conditional_update(spark: SparkSession, feed_dir: str, match_column: str = "
     )
 
 
-def _card_month(tx: DataFrame, card, year, month):
-    if card is None or year is None or month is None:
-        ref = sample_row(tx)
-        if ref is not None:
-            card = ref.credit_card_no if card is None else card
-            year = ref.year if year is None else year
-            month = ref.month if month is None else month
-    return card, year, month
-
-
-def monthly_bill(spark: SparkSession, feed_dir: str, card=None, year=None, month=None) -> DataFrame:
-    tx = Feeds(spark, feed_dir).transactions
-    return accounts.monthly_bill(tx, *_card_month(tx, card, year, month))
+def monthly_bill(spark: SparkSession, feed_dir: str, card: str = DEFAULT_CARD, year: int = DEFAULT_YEAR,
+                 month: int = DEFAULT_MONTH) -> DataFrame:
+    return accounts.monthly_bill(Feeds(spark, feed_dir).transactions, card, year, month)
 
 
-def monthly_bill_summary(spark: SparkSession, feed_dir: str, card=None, year=None, month=None) -> DataFrame:
-    tx = Feeds(spark, feed_dir).transactions
-    return accounts.monthly_bill_summary(tx, *_card_month(tx, card, year, month))
+def monthly_bill_summary(spark: SparkSession, feed_dir: str, card: str = DEFAULT_CARD, year: int = DEFAULT_YEAR,
+                         month: int = DEFAULT_MONTH) -> DataFrame:
+    return accounts.monthly_bill_summary(Feeds(spark, feed_dir).transactions, card, year, month)
 
 
-def _card_range(tx: DataFrame, card, start, end):
-    if card is None or start is None or end is None:
-        ref = sample_row(tx)
-        if ref is not None:
-            card = ref.credit_card_no if card is None else card
-            start = ref.transaction_date - dt.timedelta(days=45) if start is None else start
-            end = ref.transaction_date + dt.timedelta(days=45) if end is None else end
-    return card, start, end
+def monthly_bill_with_summary(spark: SparkSession, feed_dir: str, card: str = DEFAULT_CARD, year: int = DEFAULT_YEAR,
+                              month: int = DEFAULT_MONTH) -> DataFrame:
+    return accounts.monthly_bill_with_summary(Feeds(spark, feed_dir).transactions, card, year, month)
 
 
-def card_transactions_between(spark: SparkSession, feed_dir: str, card=None, start=None, end=None) -> DataFrame:
-    tx = Feeds(spark, feed_dir).transactions
-    return accounts.card_transactions_between(tx, *_card_range(tx, card, start, end))
+def card_transactions_between(spark: SparkSession, feed_dir: str, card: str = DEFAULT_CARD,
+                              start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    return accounts.card_transactions_between(Feeds(spark, feed_dir).transactions, card, start, end)
 
 
-def card_range_summary(spark: SparkSession, feed_dir: str, card=None, start=None, end=None) -> DataFrame:
-    tx = Feeds(spark, feed_dir).transactions
-    return accounts.card_range_summary(tx, *_card_range(tx, card, start, end))
+def card_range_summary(spark: SparkSession, feed_dir: str, card: str = DEFAULT_CARD,
+                       start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    return accounts.card_range_summary(Feeds(spark, feed_dir).transactions, card, start, end)
 
 
 def transaction_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -117,7 +94,7 @@ def transaction_counts_by_type(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def customer_counts_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return spending.customer_counts_by_state(Feeds(spark, feed_dir).current_customers)
+    return spending.customer_counts_by_state(Feeds(spark, feed_dir).current_customer_columns("ssn", "cust_state"))
 
 
 def spend_by_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -162,12 +139,12 @@ def monthly_spend_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def state_type_spend(spark: SparkSession, feed_dir: str) -> DataFrame:
     f = Feeds(spark, feed_dir)
-    return spending.state_type_spend(f.transactions, f.current_customers)
+    return spending.state_type_spend(f.transactions, f.current_customer_columns("ssn", "cust_state"))
 
 
 def zip_month_activity(spark: SparkSession, feed_dir: str) -> DataFrame:
     f = Feeds(spark, feed_dir)
-    return spending.zip_month_activity(f.transactions, f.current_customers)
+    return spending.zip_month_activity(f.transactions, f.current_customer_columns("ssn", "cust_zip"))
 
 
 def branch_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -177,7 +154,8 @@ def branch_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def customer_spend_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     f = Feeds(spark, feed_dir)
-    return spending.customer_spend_profile(f.current_customers, f.transactions)
+    people = f.current_customer_columns("ssn", "first_name", "last_name", "cust_state")
+    return spending.customer_spend_profile(people, f.transactions)
 
 
 # Branch spending distribution ----------------------------------------------
@@ -269,6 +247,10 @@ def duplicate_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quality.duplicate_transactions(Feeds(spark, feed_dir).transactions)
 
 
+def unusual_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return quality.unusual_transactions(Feeds(spark, feed_dir).transactions)
+
+
 def late_arrivals(spark: SparkSession, feed_dir: str, lag_days: int = 3) -> DataFrame:
     return quality.late_arrivals(Feeds(spark, feed_dir).transactions, lag_days)
 

@@ -8,13 +8,13 @@ Old snapshots are left in place for the operator to expire; this library never
 deletes data it did not create in the same run.
 
 Jobs write under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
-unless given a location. Only when the session names none (a local session,
-as in tests) is a fresh local folder created and registered as the checkpoint
-folder.
+unless given a location. Only a local session that names none gets a fresh local
+folder; on a cluster the setting is required, as machines don't share their disks.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output: the session's checkpoint folder.
 
-    Sets a fresh local one only when the session has none.
+    A session that runs on one machine gets a fresh local one if it has none.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="creditlake-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -52,7 +54,8 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None
 def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str] | None = None) -> str:
     """Store ``df`` as the new contents of catalog table ``table``; return the snapshot path.
 
-    The snapshot is written in full before the table is switched to it.
+    The snapshot is written in full before the table is switched to it. If its columns
+    differ from the table's, the table is defined anew.
     """
     spark = df.sparkSession
     snapshot = f"{root.rstrip('/')}/{table.replace('.', '/')}/snapshot-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
@@ -60,7 +63,11 @@ def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(snapshot)
-    if spark.catalog.tableExists(table):
+    exists = spark.catalog.tableExists(table)
+    if exists and _columns(spark.read.table(table)) != _columns(spark.read.parquet(snapshot)):
+        spark.sql(f"DROP TABLE {_quote(table)}")  # only the definition: the files stay
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{snapshot}'")
         spark.catalog.refreshTable(table)
     else:
@@ -70,6 +77,18 @@ def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str]
     return snapshot
 
 
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return sorted((name.lower(), kind) for name, kind in df.dtypes)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files under ``path``, or None if there is no such folder; any other fault is raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place):
+        return None
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The current snapshot of a stored table."""
     return spark.read.table(table)

@@ -7,6 +7,7 @@ and writes through an exactly-once sink:
 
 - ``ingest``: cleaned messages, each transaction once, appended to a Parquet
   file sink (the sink's own commit log makes each batch visible exactly once).
+  Only this job keeps the ids it has seen; the others read its table as a stream.
 - ``branch totals`` and ``card month totals``: running aggregates in update
   mode. Each batch's changed rows are written to a change log under their batch
   id, replacing any earlier attempt of that batch, so a replayed batch is never
@@ -17,10 +18,9 @@ and writes through an exactly-once sink:
   after the date), so each day is written exactly once, when no message can
   still count for it; messages arriving after the close are dropped.
 
-Repeated messages are removed with state keyed by transaction id and, by
-default, no expiry, so a copy is caught however far apart the two deliveries
-are; a ``repeat_horizon`` bounds that state instead (see ``drop_repeats``). The
-state lives in RocksDB unless the session chose another state store.
+A repeated message is removed however far apart its deliveries are, so the ids'
+state grows with the number of transactions. It lives in RocksDB unless the session
+chose another state store.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlake.operators.cleaning import clean_transactions
 from creditlake.operators.expected_views import TX, with_views
+from creditlake.plans.storage import read_if_present
 from creditlake.sources.feeds import TRANSACTION_FEED_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,6 +42,12 @@ GRACE_DAYS = 4
 
 TOTAL_TYPE = "decimal(28,2)"
 
+INGESTED_SCHEMA = (
+    "transaction_id bigint, credit_card_no string, cust_ssn bigint, branch_code bigint, transaction_type string, "
+    "transaction_value decimal(18,2), year bigint, month bigint, day bigint, timeid string, transaction_date date, "
+    "received_at timestamp"
+)
+
 
 def _prefer_rocksdb(spark: SparkSession) -> None:
     """Keep large keyed state on local disk (RocksDB) unless the session set a store."""
@@ -57,18 +64,13 @@ def transaction_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     return clean_transactions(reader.parquet(landing_dir))
 
 
-def drop_repeats(stream: DataFrame, repeat_horizon: str | None = None) -> DataFrame:
-    """Keep each transaction id once.
+def ingested_stream(spark: SparkSession, ingested_dir: str) -> DataFrame:
+    """The table that the ingest job appends to, as a stream: each transaction once.
 
-    Without a horizon, every id ever seen is kept in state, so a repeat is
-    caught however late it comes; the state grows with the number of distinct
-    ids. With a horizon (for example ``"7 days"``), ids are forgotten once the
-    arrival-time watermark has moved that far past them, which bounds the state
-    but lets a repeat arriving later than the horizon through.
+    All files committed so far are read together, as the files of one ingest batch
+    are not in arrival order among themselves.
     """
-    if repeat_horizon is None:
-        return stream.dropDuplicates(["transaction_id"])
-    return stream.withWatermark("received_at", repeat_horizon).dropDuplicatesWithinWatermark(["transaction_id"])
+    return spark.readStream.schema(INGESTED_SCHEMA).parquet(ingested_dir)
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -81,10 +83,10 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 # Ingest ---------------------------------------------------------------------
 
 def run_transaction_ingest(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                           files_per_batch: int | None = None, repeat_horizon: str | None = None) -> StreamingQuery:
+                           files_per_batch: int | None = None) -> StreamingQuery:
     """Append each transaction once to a Parquet sink; processes what is available, then stops."""
     _prefer_rocksdb(spark)
-    once = drop_repeats(transaction_stream(spark, landing_dir, files_per_batch), repeat_horizon)
+    once = transaction_stream(spark, landing_dir, files_per_batch).dropDuplicates(["transaction_id"])
     query = (
         once.writeStream.format("parquet")
         .option("path", sink_dir)
@@ -120,16 +122,11 @@ def _latest_changes(spark: SparkSession, log_dir: str, keys: list[str]) -> DataF
     )
 
 
-def _run_running_totals(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                        keys: list[str], files_per_batch: int | None,
-                        repeat_horizon: str | None = None) -> StreamingQuery:
+def _run_running_totals(spark: SparkSession, ingested_dir: str, log_dir: str, checkpoint_dir: str,
+                        keys: list[str]) -> StreamingQuery:
     _prefer_rocksdb(spark)
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    selected = transaction_stream(spark, landing_dir, files_per_batch).where(cond)
     totals = (
-        drop_repeats(selected.select("transaction_id", *keys, "transaction_value", "received_at"), repeat_horizon)
+        ingested_stream(spark, ingested_dir).dropna(subset=keys)
         .groupBy(*keys)
         .agg(
             F.count("transaction_id").alias("transaction_count"),
@@ -150,22 +147,18 @@ BRANCH_KEYS = ["branch_code"]
 CARD_MONTH_KEYS = ["credit_card_no", "year", "month"]
 
 
-def run_branch_totals(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                      files_per_batch: int | None = None, repeat_horizon: str | None = None) -> StreamingQuery:
-    """Running distinct-transaction count and exact total per branch code."""
-    return _run_running_totals(spark, landing_dir, log_dir, checkpoint_dir, BRANCH_KEYS, files_per_batch,
-                               repeat_horizon)
+def run_branch_totals(spark: SparkSession, ingested_dir: str, log_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Running transaction count and exact total per branch code."""
+    return _run_running_totals(spark, ingested_dir, log_dir, checkpoint_dir, BRANCH_KEYS)
 
 
 def read_branch_totals(spark: SparkSession, log_dir: str) -> DataFrame:
     return _latest_changes(spark, log_dir, BRANCH_KEYS)
 
 
-def run_card_month_totals(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                          files_per_batch: int | None = None, repeat_horizon: str | None = None) -> StreamingQuery:
+def run_card_month_totals(spark: SparkSession, ingested_dir: str, log_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Running monthly bill totals per card (exact text), year and month."""
-    return _run_running_totals(spark, landing_dir, log_dir, checkpoint_dir, CARD_MONTH_KEYS, files_per_batch,
-                               repeat_horizon)
+    return _run_running_totals(spark, ingested_dir, log_dir, checkpoint_dir, CARD_MONTH_KEYS)
 
 
 def read_card_month_totals(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -179,13 +172,13 @@ def _day_close_micros():
     return (F.unix_date("transaction_date").cast("bigint") + GRACE_DAYS) * 86400 * 1000000
 
 
-def _latest_batch(spark: SparkSession, path: str, before: int):
-    """The highest batch id below ``before`` stored under ``path``, or None."""
-    try:
-        row = spark.read.parquet(path).where(F.col("batch_id") < before).agg(F.max("batch_id")).first()
-    except Exception:
-        return None
-    return None if row is None else row[0]
+def _latest_clock(spark: SparkSession, clock_dir: str, before: int) -> tuple[int | None, int | None]:
+    """Batch id and arrival clock of the last batch below ``before``; nulls if there is none."""
+    clocks = read_if_present(spark, clock_dir, "clock_micros bigint, batch_id bigint")
+    if clocks is None:
+        return None, None
+    last = clocks.where(F.col("batch_id") < before).agg(F.max(F.struct("batch_id", "clock_micros")).alias("c")).first()["c"]
+    return (None, None) if last is None else (last["batch_id"], last["clock_micros"])
 
 
 def _day_closer(sink_dir: str):
@@ -200,11 +193,10 @@ def _day_closer(sink_dir: str):
 
     def close(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _latest_batch(spark, clock_dir, batch_id)
-        prev_clock = None
+        batch.persist()
+        prev, prev_clock = _latest_clock(spark, clock_dir, batch_id)
         prev_open = None
         if prev is not None:
-            prev_clock = spark.read.parquet(clock_dir).where(F.col("batch_id") == prev).first()["clock_micros"]
             prev_open = spark.read.parquet(open_dir).where(F.col("batch_id") == prev).drop("batch_id")
         seen = batch.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
         known = [c for c in (prev_clock, seen) if c is not None]
@@ -236,22 +228,20 @@ def _day_closer(sink_dir: str):
         merged.where(~closed).write.mode("overwrite").parquet(f"{open_dir}/batch_id={batch_id}")
         (spark.createDataFrame([(clock,)], "clock_micros bigint")
          .write.mode("overwrite").parquet(f"{clock_dir}/batch_id={batch_id}"))
+        batch.unpersist()
 
     return close
 
 
-def run_daily_type_totals(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                          files_per_batch: int | None = None) -> StreamingQuery:
+def run_daily_type_totals(spark: SparkSession, ingested_dir: str, sink_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Daily totals per exact type; each day is written once, when arrivals pass its close.
 
-    The stream removes repeated messages (state keyed by id); each batch then
-    counts its on-time messages per day and type (a map-side combined
+    Each batch counts its on-time messages per day and type (a map-side combined
     aggregate, so a hot day and type costs one partial row per partition),
     adds them to the open days and moves out the days the arrival clock has
     passed. Messages received at or after their day's close are dropped.
     """
-    _prefer_rocksdb(spark)
-    messages = drop_repeats(transaction_stream(spark, landing_dir, files_per_batch)).select(
+    messages = ingested_stream(spark, ingested_dir).select(
         "transaction_id", "transaction_date", "transaction_type", "transaction_value", "received_at"
     )
     query = (

@@ -22,18 +22,3 @@ def test_reports_on_bucketed_transactions(spark, tables):
     assert rows(bucketed.collect()) == rows(raw.collect())
     assert _exchanges_on_id(raw) >= 1
     assert _exchanges_on_id(bucketed) == 0
-
-
-def test_session_setting_points_report_jobs_at_the_table(spark, tables):
-    from creditlake.plans import reports
-    from creditlake.plans.feeds import TRANSACTIONS_TABLE_CONF
-
-    store_transactions_by_id(spark, tables["sf0.001"], "bucket_test.small_by_id", buckets=4)
-    before = reports.spend_by_customer(spark, tables["sf0.001"])
-    spark.conf.set(TRANSACTIONS_TABLE_CONF, "bucket_test.small_by_id")
-    try:
-        after = reports.spend_by_customer(spark, tables["sf0.001"])
-        assert rows(after.collect()) == rows(before.collect())
-        assert _exchanges_on_id(after) == 0
-    finally:
-        spark.conf.unset(TRANSACTIONS_TABLE_CONF)

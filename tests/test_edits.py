@@ -34,7 +34,7 @@ def sequential(customers, edits):
         if e["edit_id"] in seen:
             continue
         seen.add(e["edit_id"])
-        m, s = e["match_column"].strip().upper(), e["set_column"].strip().upper()
+        m, s = e["match_column"].upper(), e["set_column"].upper()
         if m not in CUSTOMER_FEED_FIELDS or s not in CUSTOMER_FEED_FIELDS:
             rejected[e["edit_id"]] = "unknown_column"
             continue
@@ -96,6 +96,10 @@ def test_chained_edits_follow_new_values(spark):
         _edit(16, 6, "SSN", "2", "CUST_CITY", "Nowhere"),
         _edit(17, 7, "PHONE_NUMBER", "x", "CUST_CITY", "Nowhere"),
         _edit(18, 8, "SSN", "1", "NICKNAME", "x"),
+        _edit(21, 11, "SSN", "7", "SSN", "008"),
+        _edit(22, 12, "SSN", "8", "CUST_CITY", "Found"),
+        _edit(23, 13, "SSN", "008", "CUST_CITY", "Lost"),
+        _edit(24, 14, " SSN ", "1", "CUST_CITY", "Lost"),
         _edit(19, 9, "LAST_NAME", "Roe", "CUST_EMAIL", None),
         _edit(19, 9, "LAST_NAME", "Roe", "CUST_EMAIL", None),
         _edit(20, 10, "CUST_PHONE", "(999)-999-9999", "CUST_PHONE", "(999)-999-9999"),

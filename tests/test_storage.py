@@ -20,6 +20,14 @@ def test_failed_write_keeps_previous_snapshot(spark):
     assert sorted(r.id for r in read_table(spark, "storage_test.numbers").collect()) == [0, 1, 2, 3, 4]
 
 
+def test_a_replaced_table_has_the_new_columns(spark):
+    root = run_folder(spark, "storage_columns_test")
+    ensure_namespace(spark, "storage_columns_test", f"{root}/storage_columns_test.db")
+    replace_table(spark.range(3), "storage_columns_test.numbers", root)
+    replace_table(spark.range(2).withColumn("extra", F.lit("x")), "storage_columns_test.numbers", root)
+    assert sorted(read_table(spark, "storage_columns_test.numbers").collect()) == [(0, "x"), (1, "x")]
+
+
 def test_persisted_update_is_durable_and_checked(spark, tables):
     root = run_folder(spark, "persist_test")
     before = ingest_customers(spark, tables["sf0.001"], namespace="persist_test", root=root).collect()

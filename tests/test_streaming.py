@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from creditlake.plans.storage import run_folder
+import pytest
+
+from creditlake.plans.storage import read_if_present, run_folder
 from creditlake.sources.feeds import TRANSACTION_FEED_SCHEMA
 from creditlake.streaming import transactions as st
 
@@ -33,24 +35,28 @@ def _land(spark, landing, files):
         spark.createDataFrame(rows, TRANSACTION_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
 
 
-def _run(spark, name, run, read, **kw):
+def _run(spark, name, run, read):
+    """Land, ingest and run in two steps, so that each query restarts from its checkpoint."""
     base = run_folder(spark, name)
-    landing, out, ck = f"{base}/landing", f"{base}/out", f"{base}/ck"
-    _land(spark, landing, FILES[:1])
-    run(spark, landing, out, ck, 1, **kw)
-    _land(spark, landing, FILES[1:])
-    run(spark, landing, out, ck, 1, **kw)
-    return read(spark, out)
+    landing, ingested, out = f"{base}/landing", f"{base}/ingested", f"{base}/out"
+    for files in (FILES[:1], FILES[1:]):
+        _land(spark, landing, files)
+        st.run_transaction_ingest(spark, landing, ingested, f"{base}/ck-ingest", 1)
+        if run:
+            run(spark, ingested, out, f"{base}/ck")
+    return read(spark, out if run else ingested)
 
 
 def test_ingest_keeps_each_transaction_once(spark):
-    got = _run(spark, "st_ingest", st.run_transaction_ingest, st.read_ingested)
+    got = _run(spark, "st_ingest", None, st.read_ingested)
     assert sorted(r.transaction_id for r in got.collect()) == [1, 2, 3, 4, 5, 6]
 
 
-def test_a_horizon_still_removes_close_repeats(spark):
-    got = _run(spark, "st_ingest_h", st.run_transaction_ingest, st.read_ingested, repeat_horizon="30 days")
-    assert sorted(r.transaction_id for r in got.collect()) == [1, 2, 3, 4, 5, 6]
+def test_an_unreadable_state_folder_is_an_error(spark, tmp_path):
+    assert read_if_present(spark, f"{tmp_path}/none", "n int") is None
+    (tmp_path / "part-0.parquet").write_text("no Parquet file")
+    with pytest.raises(Exception):
+        read_if_present(spark, str(tmp_path), "n int").collect()
 
 
 def test_branch_totals_count_repeats_once(spark):
