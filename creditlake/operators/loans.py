@@ -8,6 +8,8 @@ quoted number read straight into a numeric field would silently become null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -39,16 +41,17 @@ def _whole_number(c):
     return F.regexp_replace(F.trim(c), ",", "").try_cast("bigint")
 
 
-def json_records_to_rows(responses: DataFrame, body_col: str = "body") -> DataFrame:
-    """One row per element of each body's JSON array of records, typed.
+def json_records_to_rows(responses: DataFrame, body_col: str = "body",
+                         keep: Sequence[str] = ("response_id",)) -> DataFrame:
+    """One row per element of each body's JSON array of records, typed, after the columns ``keep``.
 
     An empty array gives no rows; a body that is not an array gives none either.
     Text fields are kept unchanged; Credit_History, Income and Loan_Amount become
     integers. Missing fields are null and unknown fields are ignored.
     """
-    records = responses.select("response_id", F.inline(F.from_json(F.col(body_col), RECORD_SCHEMA)))
+    records = responses.select(*keep, F.inline(F.from_json(F.col(body_col), RECORD_SCHEMA)))
     return records.select(
-        "response_id",
+        *keep,
         F.col("Application_ID").alias("application_id"),
         F.col("Gender").alias("gender"),
         F.col("Married").alias("married"),

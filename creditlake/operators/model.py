@@ -46,7 +46,7 @@ def held_out_split(data: DataFrame, test_fraction: float = 0.2, seed: int = 7) -
 
 
 def approval_estimator(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     imputer = Imputer(inputCols=[f"{c}_num" for c in NUMERIC],
@@ -56,12 +56,15 @@ def approval_estimator(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, lr])
 
 
 def fit_approval_model(apps: DataFrame, reg_param: float = 0.01) -> PipelineModel:
     """Fit the approval estimator on decided applications."""
-    return approval_estimator(reg_param).fit(labelled(apps))
+    data = labelled(apps).persist()
+    model = approval_estimator(reg_param).fit(data)
+    data.unpersist()
+    return model
 
 
 def score_applications(model: PipelineModel, apps: DataFrame) -> DataFrame:

@@ -130,14 +130,15 @@ def merge_customer_versions(spark: SparkSession, feed_dir: str, table: str | Non
     """Merge the customer feed into a current-customers table keyed by SSN.
 
     ``table`` names the stored table to merge into; by default each run gets a
-    new one. The feed is merged twice to show the merge is repeatable without
-    change; the returned rows are the stored table's customer columns.
+    new one. The feed arrives as two batches; which of them a version is in makes no
+    difference. The returned rows are the stored table's customer columns.
     """
     root = _target(spark, namespace, root, "merge_customer_versions")
     feed = Feeds(spark, feed_dir).raw("customer_feed")
     table = table or f"{namespace}.current_customers_{uuid.uuid4().hex[:12]}"
-    merge_customer_feed(spark, feed, table, root)
-    return merge_customer_feed(spark, feed, table, root).select(*CUSTOMER_COLUMNS)
+    second = F.pmod(F.xxhash64("SSN", "LAST_UPDATED"), F.lit(2)) == 1
+    merge_customer_feed(spark, feed.where(~second), table, root)
+    return merge_customer_feed(spark, feed.where(second), table, root).select(*CUSTOMER_COLUMNS)
 
 
 def store_transactions_by_id(spark: SparkSession, feed_dir: str, table: str = f"{DEFAULT_NAMESPACE}.transactions_by_id",
