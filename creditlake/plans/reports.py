@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlake.operators import accounts, approx, distribution, quality, spending
+from creditlake.operators import accounts, approx, distribution, quality, segments, spending
 from creditlake.plans.feeds import Feeds
 
 DEFAULT_TYPE = "Healthcare"
@@ -158,6 +158,10 @@ def customer_spend_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     return spending.customer_spend_profile(people, f.transactions)
 
 
+def customer_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return segments.customer_segments(Feeds(spark, feed_dir).transactions)
+
+
 # Branch spending distribution ----------------------------------------------
 
 def _type_totals(spark: SparkSession, feed_dir: str, transaction_type: str) -> DataFrame:

@@ -25,6 +25,7 @@ from creditlake.operators.customers import (
     merge_customer_versions as merge_versions,
 )
 from creditlake.operators.quality import dedupe_transactions as distinct_messages
+from creditlake.operators.repair import repair_transactions as repair
 from creditlake.operators.spending import monthly_statements as statements
 from creditlake.plans.feeds import Feeds
 from creditlake.plans.storage import ensure_namespace, read_table, replace_table, run_folder
@@ -99,6 +100,19 @@ def dedupe_transactions(spark: SparkSession, feed_dir: str, namespace: str = DEF
     return _store(spark, distinct_messages(feed), "transactions_once", namespace, root, "dedupe_transactions")
 
 
+def repair_transactions(spark: SparkSession, feed_dir: str, namespace: str = DEFAULT_NAMESPACE,
+                        root: str | None = None) -> DataFrame:
+    """Store repaired transactions, and those that stay unusable in a quarantine table; returns both."""
+    root = _target(spark, namespace, root, "repair_transactions")
+    f = Feeds(spark, feed_dir)
+    rows = repair(f.transactions, f.customers, f.branches).checkpoint()
+    tables = {f"{namespace}.repaired_transactions": "problem is null", f"{namespace}.quarantined_transactions": "problem is not null"}
+    for table, condition in tables.items():
+        replace_table(rows.where(condition), table, root)
+    good, bad = (read_table(spark, table) for table in tables)
+    return good.unionByName(bad)
+
+
 def monthly_statements(spark: SparkSession, feed_dir: str, namespace: str = DEFAULT_NAMESPACE,
                        root: str | None = None) -> DataFrame:
     """Store count and total per card, year and month."""
