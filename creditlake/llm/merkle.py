@@ -77,21 +77,22 @@ def changed_sections(a: Column, b: Column) -> Column:
 
 
 def with_next(docs: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """Add the columns ``added`` to every row, and ``next``, a struct of them and the text of the row after.
+    """Add the columns ``added`` to every row, and those of the row after as well as its text, named ``next_...``.
 
     Rows follow each other by descending doc_id, and after the last comes the first.
     They are grouped into ranges of doc_id, so no task holds them all; the row that
     follows a range is looked up on its own.
     """
     docs = docs.withColumn("range", key_range(docs, "doc_id", ROWS_PER_RANGE))
-    packed = F.struct("text", *added).alias("packed")
     heads = docs.groupBy("range").agg(F.max("doc_id").alias("head"))
     after = F.coalesce(F.lead("head").over(Window.orderBy(F.desc("range"))), F.max("head").over(Window.partitionBy()))
     follow = heads.select(F.col("range").alias("before"), after.alias("doc_id"))  # one short row for each range
-    outside = docs.join(follow, "doc_id").select("before", "text").withColumns(added).select("before", packed)
-    inside = F.lead(F.struct("text", *added)).over(Window.partitionBy("range").orderBy(F.desc("doc_id")))
-    joined = docs.withColumns(added).withColumn("next", inside).join(outside, F.col("range") == F.col("before"), "left")
-    return joined.withColumn("next", F.coalesce("next", "packed")).drop("range", "before", "packed")
+    names = ["text", *added]
+    outside = docs.join(follow, "doc_id").select("before", "text").withColumns(added).withColumnsRenamed({n: f"outer_{n}" for n in names})
+    order = Window.partitionBy("range").orderBy(F.desc("doc_id"))
+    inside = docs.withColumns(added).withColumns({f"next_{n}": F.lead(n).over(order) for n in names})
+    joined = inside.join(outside, F.col("range") == F.col("before"), "left")
+    return joined.withColumns({f"next_{n}": F.coalesce(f"next_{n}", f"outer_{n}") for n in names})
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     pairs = with_next(texts, {"fingerprint": fingerprint(F.col("text"))}).withColumn("n_chars", F.char_length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     kept = F.substring(F.col("text"), F.lit(1), F.col("n_chars").cast("int") - half)
-    edited = pairs.withColumn("edited", F.concat(kept, F.substring(F.col("next.text"), F.lit(1), half)))
+    edited = pairs.withColumn("edited", F.concat(kept, F.substring(F.col("next_text"), F.lit(1), half)))
     both = edited.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
     return both.select(
         "doc_id",
@@ -116,6 +117,6 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         "fingerprint",
         "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next.fingerprint")).alias("near_next"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
         changed_sections(F.col("fingerprint"), F.col("edited_fingerprint")).alias("changed_sections"),
     )
