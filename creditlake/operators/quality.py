@@ -1,9 +1,8 @@
 """Data-quality checks over the raw feeds: field rules, orphans, repeats and lateness.
 
-Rules are boolean Columns that are never null (a null value fails). Lookups
-of keys against another feed are joins to that feed's distinct keys: the branch
-keys are tiny and broadcast from their size estimate, the customer keys are
-deduplicated map-side before they are shuffled.
+Rules are boolean Columns that are never null (a null value fails). Keys are looked
+up in another feed once per distinct key, not per message, so a busy customer or
+branch costs no more than any other; the few unknown keys are joined back.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from creditlake.functions import digits_exactly, in_range, real_date, utc_date
 from creditlake.operators.cleaning import RAW_TRANSACTION_COLUMNS, raw_transactions
 from creditlake.operators.dedupe import distinct_transactions
 from creditlake.operators.expected_views import REAL_DATE, TX, digits, with_views
+from creditlake.plans.storage import stored
 
 
 def transaction_field_checks(tx: DataFrame) -> DataFrame:
@@ -51,23 +51,29 @@ def branch_field_checks(branch_feed: DataFrame) -> DataFrame:
     )
 
 
-def _known(keys: DataFrame, column: str, flag: str) -> DataFrame:
-    return keys.where(F.col(column).isNotNull()).select(column).distinct().withColumn(flag, F.lit(True))
+def _unknown(df: DataFrame, keys: list[str], known: DataFrame) -> DataFrame:
+    """The distinct combinations of ``keys`` in ``df`` that ``known`` lacks: few in a sound feed."""
+    return stored(df.select(*keys).distinct().join(known.select(*keys).distinct(), keys, "left_anti"))
 
 
-def flag_orphans(tx: DataFrame, branches: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``missing_branch`` and ``missing_customer`` flags to transaction rows."""
-    known_branch = _known(branches, "branch_code", "_branch_known")
-    known_ssn = _known(customers.select(F.col("ssn").alias("cust_ssn")), "cust_ssn", "_ssn_known")
+def _flag_unknown(df: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:
+    unknown = _unknown(df.where(F.col(key).isNotNull()), [key], known).withColumn("_unknown", F.lit(True))
     return (
-        tx.join(known_branch, "branch_code", "left")
-        .join(known_ssn, "cust_ssn", "left")
-        .withColumn("missing_branch", F.col("_branch_known").isNull())
-        .withColumn("missing_customer", F.col("_ssn_known").isNull())
-        .drop("_branch_known", "_ssn_known")
+        df.join(unknown, key, "left")
+        .withColumn(flag, F.col(key).isNull() | F.col("_unknown").isNotNull())
+        .drop("_unknown")
     )
 
 
+def flag_orphans(tx: DataFrame, branches: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``missing_branch`` and ``missing_customer`` flags to transaction rows.
+
+    Each key is looked up once, and only the unknown ones are joined back.
+    """
+    flagged = _flag_unknown(tx, "branch_code", branches, "missing_branch")
+    return _flag_unknown(flagged, "cust_ssn", customers.select(F.col("ssn").alias("cust_ssn")), "missing_customer")
+
+
 def orphan_transactions(tx: DataFrame, branches: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct transactions whose branch or customer is null or unknown to its feed."""
     flagged = flag_orphans(tx.select("transaction_id", "branch_code", "cust_ssn"), branches, customers)
@@ -82,19 +88,12 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 def card_customer_mismatch(tx: DataFrame, customers: DataFrame) -> DataFrame:
     """Transactions of known customers whose card is null or none of that SSN's cards on file."""
-    known = customers.select(F.col("ssn").alias("cust_ssn")).distinct()
-    on_file = (
-        customers.where(F.col("credit_card_no").isNotNull())
-        .select(F.col("ssn").alias("file_ssn"), F.col("credit_card_no").alias("file_card"))
-        .distinct()
-    )
-    of_known = tx.select("transaction_id", "cust_ssn", "credit_card_no").join(known, "cust_ssn", "left_semi")
-    mismatched = of_known.join(
-        on_file,
-        (of_known.cust_ssn == on_file.file_ssn) & (of_known.credit_card_no == on_file.file_card),
-        "left_anti",
-    )
-    return distinct_transactions(mismatched.select("transaction_id", "cust_ssn", "credit_card_no"))
+    on_file = customers.select(F.col("ssn").alias("cust_ssn"), "credit_card_no")
+    used = tx.where(F.col("cust_ssn").isNotNull()).select("transaction_id", "cust_ssn", "credit_card_no")
+    pairs = used.select("cust_ssn", "credit_card_no").distinct().join(on_file.select("cust_ssn").distinct(), "cust_ssn", "left_semi")
+    wrong = _unknown(pairs, ["cust_ssn", "credit_card_no"], on_file)
+    same = (used.cust_ssn == wrong.cust_ssn) & used.credit_card_no.eqNullSafe(wrong.credit_card_no)
+    return distinct_transactions(used.join(wrong, same, "left_semi"))
 
 
 def customers_without_transactions(customers: DataFrame, tx: DataFrame) -> DataFrame:

@@ -89,6 +89,18 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
     return spark.read.schema(schema).parquet(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new folder below the session's checkpoint folder, and read from there.
+
+    It cuts the lineage as a checkpoint does, takes less room, and tells the planner the
+    size, so that a small result is broadcast. The folder stays until the checkpoint
+    folder is cleaned.
+    """
+    folder = run_folder(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The current snapshot of a stored table."""
     return spark.read.table(table)

@@ -28,6 +28,18 @@ def test_branch_side_is_broadcast(spark, tables):
     assert "BroadcastHashJoin" in plan(df) or "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [reports.orphan_transactions, reports.card_customer_mismatch, reports.data_quality_report])
+def test_messages_are_not_shuffled_by_customer_to_check_them(spark, tables, job):
+    shuffles = [line for line in plan(job(spark, tables["sf0.01"])).splitlines() if "hashpartitioning(cust_ssn" in line]
+    assert not shuffles
+
+
+def test_sums_by_type_use_hash_aggregates_and_few_columns(spark, tables):
+    assert "SortAggregate" not in plan(reports.transaction_counts_by_type(spark, tables["sf0.01"]))
+    scan = [line for line in plan(reports.customer_counts_by_state(spark, tables["sf0.01"])).splitlines() if "FileScan" in line][0]
+    assert "CUST_STATE" in scan and "FIRST_NAME" not in scan and "CREDIT_CARD_NO" not in scan
+
+
 @pytest.mark.parametrize("job", [reports.spend_by_customer, reports.branch_scorecard, reports.state_type_spend,
                                  reports.monthly_spend_report, reports.data_quality_report])
 def test_reports_stay_in_the_jvm(spark, tables, job):
