@@ -1,6 +1,6 @@
 """Language identification from averaged subword embeddings.
 
-A text is lower-cased, ASCII characters other than letters become spaces, and each run of
+A text is lower-cased, ASCII characters other than letters become single spaces, and each run of
 three and of four bytes of its UTF-8 form (a subword; the spaces mark word edges) is
 hashed to a row of an embedding table. The rows are averaged, and a linear softmax
 turns the average into one probability per language. Table and softmax are trained
@@ -30,6 +30,8 @@ TABLE_BITS = 16
 DIMENSIONS = 8
 SUBWORD_BYTES = (3, 4)
 REJECTED_SHARE = 0.0005
+#: The rejection threshold is never above this, so that short texts in a known language are kept.
+MOST_LEAST = 0.4
 
 _LETTER = re.compile(r"[^\W\d_]")
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -59,7 +61,8 @@ class LanguageModel:
 def subwords(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed subword slots of all texts in order, where each text starts, and which texts have letters."""
     lettered = np.array([bool(text and _LETTER.search(text)) for text in texts], dtype=bool)
-    edged = [b" %b  " % text.lower().encode().translate(_TO_SPACE) if text else b"   " for text in texts]
+    plain = [b" ".join(text.lower().encode().translate(_TO_SPACE).split()) if text else b"" for text in texts]
+    edged = [b" %b  " % p for p in plain]
     data = np.frombuffer(b"".join(edged) + b"   ", dtype=np.uint8).astype(np.uint32)
     starts = np.concatenate([[0], np.cumsum([len(p) for p in edged])]).astype(np.int64)
     n = int(starts[-1])
@@ -100,7 +103,7 @@ def train_language_model(
     aside = usable[::5] if len(usable) >= 50 else usable
     learn = np.setdiff1d(usable, aside) if len(usable) >= 50 else usable
 
-    table = rng.normal(0, 0.1, (1 << TABLE_BITS, DIMENSIONS)).astype(np.float32)
+    table = np.zeros((1 << TABLE_BITS, DIMENSIONS), dtype=np.float32)  # a subword never seen speaks for no language
     softmax = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
     for turn in range(rounds):
@@ -125,7 +128,7 @@ def train_language_model(
     loss = lambda t: -(wanted * np.log(np.maximum(_softmax(raw / t), 1e-300))).sum()
     model.temperature = float(min(np.geomspace(0.05, 20, 80), key=loss))
     best = model.probabilities(known)[0].max(axis=1)
-    model.least = float(min(0.5, np.quantile(best, REJECTED_SHARE)))
+    model.least = float(min(MOST_LEAST, np.quantile(best, REJECTED_SHARE)))
     return model
 
 

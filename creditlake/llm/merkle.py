@@ -59,9 +59,8 @@ def likeness(a: Column, b: Column) -> Column:
     Within those, a paragraph that occurs several times counts once.
     """
     sections = lambda tree: F.slice(F.split(tree, " "), 2, 1 << 30)
-    inner = lambda parts: F.array_distinct(
-        F.regexp_extract_all(F.array_join(F.transform(parts, lambda s: F.substring(s, SHORT + 2, 1 << 30)), ""), F.lit(f".{{{SHORT}}}"), F.lit(0))
-    )
+    leaves = lambda parts: F.array_join(F.transform(parts, lambda s: F.substring(s, SHORT + 2, 1 << 30)), "")
+    inner = lambda parts: F.array_distinct(F.regexp_extract_all(leaves(parts), F.lit(f".{{{SHORT}}}"), F.lit(0)))
     equal = F.array_intersect(sections(a), sections(b))
     shared = (F.length(F.array_join(equal, "")) - (SHORT + 1) * F.size(equal)) / SHORT
     left, right = inner(F.array_except(sections(a), sections(b))), inner(F.array_except(sections(b), sections(a)))
@@ -88,7 +87,8 @@ def with_next(docs: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     after = F.coalesce(F.lead("head").over(Window.orderBy(F.desc("range"))), F.max("head").over(Window.partitionBy()))
     follow = heads.select(F.col("range").alias("before"), after.alias("doc_id"))  # one short row for each range
     names = ["text", *added]
-    outside = docs.join(follow, "doc_id").select("before", "text").withColumns(added).withColumnsRenamed({n: f"outer_{n}" for n in names})
+    outside = docs.join(follow, "doc_id").select("before", "text").withColumns(added)
+    outside = outside.withColumnsRenamed({n: f"outer_{n}" for n in names})
     order = Window.partitionBy("range").orderBy(F.desc("doc_id"))
     inside = docs.withColumns(added).withColumns({f"next_{n}": F.lead(n).over(order) for n in names})
     joined = inside.join(outside, F.col("range") == F.col("before"), "left")

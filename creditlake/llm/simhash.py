@@ -65,7 +65,8 @@ def near_links(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints of ``nodes`` (bits) that differ in at most ``MAX_BITS`` bits; a > b."""
     half = lambda bits, h: F.shiftright(bits, HALF_BITS) if h else F.shiftright(F.shiftleft(bits, HALF_BITS), HALF_BITS)
     changes = F.array(F.lit(0), *[F.lit(1 << k) for k in range(HALF_BITS - 1)], F.lit(-(1 << (HALF_BITS - 1)))).cast("array<long>")
-    keys = lambda bits, values: F.explode(F.array(*[F.struct(F.lit(h).alias("half"), values(half(bits, h)).alias("value")) for h in (0, 1)]))
+    key = lambda bits, values, h: F.struct(F.lit(h).alias("half"), values(half(bits, h)).alias("value"))
+    keys = lambda bits, values: F.explode(F.array(*[key(bits, values, h) for h in (0, 1)]))
     plain = nodes.select("bits", keys(F.col("bits"), lambda own: own).alias("key")).select("bits", "key.*")
     varied = nodes.select(
         "bits", keys(F.col("bits"), lambda own: F.transform(changes, lambda change: own.bitwiseXOR(change))).alias("key")
