@@ -29,6 +29,7 @@ from creditlake.llm.repeats import (
     covered,
     settle_anchors,
     settle_windows,
+    with_lists,
     with_spans,
 )
 from creditlake.llm.texts import SpanNames, Words, as_bytes, mix, slices
@@ -58,6 +59,7 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     if size < 2 * REACH + 2 * LONGEST:
         raise ValueError(f"a window needs at least {2 * REACH + 2 * LONGEST} words to hold a whole symbol")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    name = free_name(docs, "spans")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -67,10 +69,10 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             yield anchor_rows(found, batch.column("doc_id").to_numpy())
 
     def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(with_lists(batches, name)):
             words = Words(as_bytes(batch.column("text")))
             spans = SpanNames(words.names())
-            doc_ids, lists = batch.column("doc_id").to_numpy(), batch.column("spans")
+            doc_ids, lists = batch.column("doc_id").cast(pa.int64()).to_numpy(), batch.column(name)
             per_text = np.diff(lists.offsets.to_numpy())
             flat = lists.flatten()
             first, last, key = (flat.field(name).to_numpy() for name in ("first", "last", "key"))
@@ -89,7 +91,7 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
             )
 
     judged = settle_anchors(texts.mapInArrow(find, ANCHOR_COLUMNS))
-    unsure = with_spans(texts, judged.where("not repeated"), "first", "last", "key", how="inner")
+    unsure = with_spans(docs, judged.where("not repeated"), "first", "last", "key", name=name)
     windows = unsure.mapInArrow(name_windows, "doc_id long, start int, key long, name long")
     return judged.where("repeated").select("doc_id", "first", "last").union(settle_windows(windows))
 
@@ -122,7 +124,7 @@ def cut_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFram
                 [batch.column("doc_id"), *map(pa.array, zip(*rows))], ["doc_id", "n_words", "n_removed", "kept"]
             )
 
-    marked = with_spans(texts, repeated_passages(docs, size), "first", "last")
+    marked = with_spans(texts, repeated_passages(texts, size), "first", "last")
     return marked.mapInArrow(report, "doc_id long, n_words long, n_removed long, kept binary")
 
 

@@ -7,7 +7,7 @@ windows have equal priorities, so they choose the same position, and one anchor
 many neighbouring windows.
 
 An anchor has two names. The ``key`` names what all its windows have in common, so
-equal windows have equal keys. The ``context`` names everything its windows cover.
+equal windows have equal keys. The ``context`` names everything its own windows cover.
 If an earlier anchor has the same key and context, all its windows are repeats. If
 all anchors of a key have one context, the first of them has no repeats. What is left
 are the first anchors of keys with several contexts, at the borders of repeated
@@ -24,8 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from creditlake.llm.texts import SpanNames, mix
+from creditlake.plans.storage import stored
 
-ANCHOR_COLUMNS = "doc_id long, key long, context long, first int, last int, copy boolean"
+#: ``span`` holds the first window's start, the number of windows after it and whether it is a known copy.
+ANCHOR_COLUMNS = "doc_id long, key long, context long, span long"
+WIDTH_BITS = 16
 NEVER = np.uint64(2**64 - 1)
 
 
@@ -47,11 +50,26 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _windows_of(at: np.ndarray, values: np.ndarray, lowest: np.ndarray, low: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of the neighbouring windows in which the position ``at`` is the first with the lowest priority."""
+    begins = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1]]))
+    stops = np.append(begins[1:], len(lowest)) - 1
+    known, number = np.unique(lowest[begins], return_inverse=True)
+    codes = number * len(lowest) + begins
+    order = np.argsort(codes)
+    wanted = np.searchsorted(known, values) * len(lowest) + np.minimum(at - low, len(lowest) - 1)
+    run = order[np.searchsorted(codes[order], wanted, side="right") - 1]
+    begin = begins[run]
+    again = np.flatnonzero(run[1:] == run[:-1]) + 1
+    begin[again] = np.maximum(begin[again], at[again - 1] - low + 1)
+    return begin, stops[run]
+
+
 def anchors(texts: Texts, priority: np.ndarray, size: int, low: int, high: int) -> dict[str, np.ndarray]:
     """The anchors of all windows of ``size`` elements that lie within one text.
 
     A window's anchor is the element with the lowest ``priority`` among those ``low`` to
-    ``high`` places after its start; of equally low ones, all are. Returns for each
+    ``high`` places after its start, and the first of equally low ones. Returns for each
     anchor its text, key, context, and its first and last window's start in the text.
     """
     n = len(texts.names)
@@ -69,7 +87,10 @@ def anchors(texts: Texts, priority: np.ndarray, size: int, low: int, high: int)
     at = np.flatnonzero((_sliding(np.maximum, padded, width)[:n] == priority) & (priority != NEVER))
     text = text_of[at]
     start, end = texts.starts[text], texts.starts[text + 1]
-    first, last = np.maximum(start, at - high), np.minimum(at - low, end - size)
+    begin, stop = _windows_of(at, priority[at], lowest, low)
+    first, last = np.maximum(np.maximum(start, at - high), begin), np.minimum(np.minimum(at - low, end - size), stop)
+    own = first <= last
+    at, text, start, first, last = at[own], text[own], start[own], first[own], last[own]
     spans = SpanNames(texts.names)
     context = spans.names(first, last + size) + mix((at - first).astype(np.uint64))
     return {
@@ -94,36 +115,34 @@ def anchor_rows(found: dict[str, np.ndarray], doc_ids: np.ndarray) -> pa.RecordB
     equal = (key[1:] == key[:-1]) & (context[1:] == context[:-1])
     place = np.maximum.accumulate(np.where(np.concatenate([[True], ~equal]), np.arange(len(order)), 0)) if len(order) else order
     copy = (doc_id[order] != doc_id[order][place]) | (found["first"][order] != found["first"][order][place])
-    own = mix(doc_id[order].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + found["first"][order].astype(np.uint64)).view(np.int64)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(doc_id[order]),
-            pa.array(np.where(copy, own, key)),
-            pa.array(context),
-            pa.array(found["first"][order].astype(np.int32)),
-            pa.array(found["last"][order].astype(np.int32)),
-            pa.array(copy),
-        ],
-        ["doc_id", "key", "context", "first", "last", "copy"],
-    )
+    first, last = found["first"][order], found["last"][order]
+    own = mix(doc_id[order].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + first.astype(np.uint64)).view(np.int64)
+    span = (first << (WIDTH_BITS + 1)) | ((last - first) << 1) | copy
+    columns = [doc_id[order], np.where(copy, own, key), context, span]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "key", "context", "span"])
 
 
 def settle_anchors(rows: DataFrame) -> DataFrame:
     """Judge the anchors of a whole corpus: those whose windows all repeat, and those still open.
 
     Returns doc_id, first, last, key, repeated, and contexts, the number of different contexts of
-    the key. Anchors whose windows are all new are left out. The result is kept in the
-    session's checkpoint folder.
+    the key. Anchors whose windows are all new are left out.
     """
-    place = F.struct("doc_id", "first")
-    same = Window.partitionBy("key", "context").orderBy("doc_id", "first")
+    place = F.struct("doc_id", "span")
+    same = Window.partitionBy("key", "context").orderBy("doc_id", "span")
     of_key = Window.partitionBy("key")
+    first = F.shiftright("span", WIDTH_BITS + 1)
+    last = first + F.shiftright("span", 1).bitwiseAND(F.lit((1 << WIDTH_BITS) - 1))
+    known_copy = F.col("span").bitwiseAND(F.lit(1)) == 1
     judged = (
-        rows.withColumn("repeated", F.col("copy") | (place > F.first(place).over(same)))
+        rows.repartition("key")  # serves both windows
+        .withColumn("repeated", known_copy | (place > F.first(place).over(same)))
         .withColumn("contexts", F.sum(F.when(F.col("repeated"), 0).otherwise(1)).over(of_key))
         .where("repeated or contexts > 1")
     )
-    return judged.select("doc_id", "first", "last", "key", "repeated", "contexts").checkpoint()
+    return stored(
+        judged.select("doc_id", first.cast("int").alias("first"), last.cast("int").alias("last"), "key", "repeated", "contexts")
+    )
 
 
 def settle_windows(windows: DataFrame) -> DataFrame:
@@ -134,14 +153,21 @@ def settle_windows(windows: DataFrame) -> DataFrame:
     return later.select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
 
 
-def with_spans(docs: DataFrame, spans: DataFrame, *columns: str, how: str = "left", name: str = "spans") -> DataFrame:
+def with_spans(docs: DataFrame, spans: DataFrame, *columns: str, name: str = "spans") -> DataFrame:
     """``docs`` with the list of each document's spans as column ``name``, null where it has none.
 
-    The length of a text bounds the length of its list.
+    The length of a text bounds the length of its list. Two such joins to the same ``docs``
+    in one plan move its texts only once.
     """
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias(name))
     own = docs["doc_id"].cast("long") == lists["doc_id"]
-    return docs.join(lists, own, how).select(*[docs[c] for c in docs.columns], name)
+    return docs.join(lists, own, "left").select(*[docs[c] for c in docs.columns], name)
+
+
+def with_lists(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """The rows whose column ``name`` is not null."""
+    for batch in batches:
+        yield batch.filter(batch.column(name).is_valid())
 
 
 def covered(spans: list[dict] | None, size: int, length: int) -> np.ndarray:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from creditlake.llm.columns import free_name
 from creditlake.llm.repeats import (
     ANCHOR_COLUMNS,
     Texts,
@@ -26,6 +27,7 @@ from creditlake.llm.repeats import (
     covered,
     settle_anchors,
     settle_windows,
+    with_lists,
     with_spans,
 )
 from creditlake.llm.texts import as_bytes, byte_names, mix, slices
@@ -35,7 +37,7 @@ COMMON_BYTES = 32
 SHARD_BYTES = 1_000_000
 #: Pieces of a key that recurs in more contexts are compared window by window across the cluster.
 MOST_CONTEXTS = 2000
-_LANE = 256
+_LANE = 32
 
 
 def _eight_bytes(data: np.ndarray, order: str = "<") -> np.ndarray:
@@ -57,7 +59,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         suffix = order[tied]
         here, next_at = rank[suffix], suffix + known
         ahead = np.where(next_at < n, rank[np.minimum(next_at, n - 1)], -suffix - 1)  # where the text ends, the shorter is first
-        inner = np.lexsort((ahead, here))
+        inner = np.argsort(here * (2 * n + 1) + ahead)
         order[tied] = suffix = suffix[inner]
         rank[suffix] = tied[_group_starts(here[inner], ahead[inner])]
         tied = tied[_tied(rank[suffix])]
@@ -116,6 +118,9 @@ class ShardedWindows:
     def repeats(self, pieces: list[tuple[int, int, int, bytes]]) -> np.ndarray:
         """Places (doc_id, start) of the repeated windows among ``pieces`` (key, doc_id, first, bytes)."""
         size = self.size
+        pieces = self._promising(pieces)
+        if not pieces:
+            return np.zeros((0, 2), dtype=np.int64)
         data = np.frombuffer(b"".join(p[3] for p in pieces), dtype=np.uint8)
         lengths = np.array([len(p[3]) for p in pieces])
         piece = np.repeat(np.arange(len(pieces)), lengths)
@@ -144,6 +149,30 @@ class ShardedWindows:
             self.strings, self.places = strings[sort], places[own][sort]
         return np.concatenate(found)
 
+    def _promising(self, pieces: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int, bytes]]:
+        """The parts of ``pieces`` whose windows share most of their length with others of the shard.
+
+        It drops text around short common phrases. A key that may go on in another shard keeps all its parts.
+        """
+        size = self.size
+        data = np.frombuffer(b"".join(p[3] for p in pieces), dtype=np.uint8)
+        starts = np.cumsum([0, *(len(p[3]) for p in pieces)])
+        found = anchors(Texts(byte_names(data), starts), mix(_eight_bytes(data)), size, 0, size // 6)
+        _, which, counts = np.unique(found["key"], return_inverse=True, return_counts=True)
+        keys = np.array([p[0] for p in pieces])
+        at_edge = (keys == keys[0]) | (keys == keys[-1])
+        kept = (counts[which] > 1) | at_edge[found["text"]]
+        first, last = ((starts[found["text"]] + found[name])[kept] for name in ("first", "last"))
+        change = np.bincount(first, minlength=len(data) + 1) - np.bincount(last + 1, minlength=len(data) + 1)
+        edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
+        owner = np.searchsorted(starts, edges[::2], side="right") - 1
+        parts = []
+        for k, begin, end in zip(owner.tolist(), edges[::2].tolist(), edges[1::2].tolist()):
+            key, doc_id, place, text = pieces[k]
+            begin, end = begin - int(starts[k]), end - int(starts[k])
+            parts.append((key, doc_id, place + begin, text[begin : end - 1 + size]))
+        return parts
+
     def _merge(self, strings: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
         """Look new windows up in the sorted ones, add those that are new, and return the later of each equal two."""
         at = np.searchsorted(self.strings, strings)
@@ -165,6 +194,7 @@ def repeated_strings(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
     if size <= COMMON_BYTES:
         raise ValueError(f"strings need more than {COMMON_BYTES} bytes")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    name = free_name(docs, "spans")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -174,6 +204,17 @@ def repeated_strings(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
             found = anchors(Texts(byte_names(data), starts), mix(_eight_bytes(data)), size, 0, size - COMMON_BYTES)
             yield anchor_rows(found, batch.column("doc_id").to_numpy())
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(with_lists(batches, name)):
+            rows = []
+            columns = batch.column("doc_id").to_pylist(), as_bytes(batch.column("text")), batch.column(name).to_pylist()
+            for doc_id, text, spans in zip(*columns):
+                rows += [(doc_id, s["key"], s["first"], s["contexts"], text[s["first"] : s["last"] + size]) for s in spans]
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], ["doc_id", "key", "first", "contexts", "piece"]
+            )
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = ShardedWindows(size)
         for batch in slices(batches, "piece", SHARD_BYTES):
@@ -188,21 +229,18 @@ def repeated_strings(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFrame:
             )
 
     judged = settle_anchors(texts.mapInArrow(find, ANCHOR_COLUMNS))
-    unsure = with_spans(texts, judged.where("not repeated"), "first", "last", "key", "contexts", how="inner")
-    cut = lambda span: F.struct(
-        span["key"].alias("key"),
-        span["first"].alias("first"),
-        span["contexts"].alias("contexts"),
-        F.substring(F.col("text").cast("binary"), span["first"] + 1, span["last"] - span["first"] + size).alias("piece"),
-    )
-    pieces = unsure.select("doc_id", F.explode(F.transform("spans", cut)).alias("cut")).select("doc_id", "cut.*")
+    unsure = with_spans(docs, judged.where("not repeated"), "first", "last", "key", "contexts", name=name)
+    pieces = unsure.mapInArrow(cut, "doc_id long, key long, first int, contexts long, piece binary")
     few = pieces.where(F.col("contexts") <= MOST_CONTEXTS).drop("contexts")
     by_shard = few.repartition("key").sortWithinPartitions("key", "doc_id", "first")
     within = by_shard.mapInArrow(search, "doc_id long, first int, last int")
     offset = F.explode(F.sequence(F.lit(0), F.length("piece") - size))
     many = pieces.where(F.col("contexts") > MOST_CONTEXTS).select("*", offset.alias("offset"))
     windows = many.select(
-        "doc_id", (F.col("first") + F.col("offset")).alias("start"), "key", F.expr(f"xxhash64(substring(piece, offset + 1, {size}))").alias("name")
+        "doc_id",
+        (F.col("first") + F.col("offset")).alias("start"),
+        "key",
+        F.expr(f"xxhash64(substring(piece, offset + 1, {size}))").alias("name"),
     )
     return judged.where("repeated").select("doc_id", "first", "last").union(within).union(settle_windows(windows))
 
@@ -231,5 +269,5 @@ def cut_repeated_strings(docs: DataFrame, size: int = WINDOW_BYTES) -> DataFrame
                 [batch.column("doc_id"), *map(pa.array, zip(*rows))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
-    marked = with_spans(texts, repeated_strings(docs, size), "first", "last")
+    marked = with_spans(texts, repeated_strings(texts, size), "first", "last")
     return marked.mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
