@@ -8,15 +8,19 @@ together by stochastic gradient descent. For scoring, the two are multiplied int
 one table with a score per subword and language, which gives the same result.
 
 On rows kept aside, a temperature is fitted so that the probabilities are
-calibrated, and the rejection threshold is the probability that all but a small
-share of known texts reach.
+calibrated. They only weigh the learned languages against each other, so a text in another
+language can have a high one too. What tells it apart is how usual its subwords are in any
+learned language: the highest mean logarithm of their frequencies there. Short texts vary
+more, so the least value that counts as known is calibrated for each length, on pieces
+of that length of the rows kept aside. It lies a multiple of their spread below their
+median, which a few wrongly labelled rows don't move.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +33,13 @@ UNDETERMINED = "und"
 TABLE_BITS = 16
 DIMENSIONS = 8
 SUBWORD_BYTES = (3, 4)
-REJECTED_SHARE = 0.0005
-#: The rejection threshold is never above this, so that short texts in a known language are kept.
-MOST_LEAST = 0.4
+#: Numbers of subwords for which the rejection threshold is calibrated. The last holds for all longer
+#: texts too, so that a long one on a new subject, with words of its own, is kept.
+LENGTHS = (8, 16, 32, 64)
+#: How far below the median a known text may be, in distances from the median to the lowest tenth.
+MOST_SPREADS = 8
+#: Pieces of each length that one text gives at most.
+MOST_PIECES = 20
 
 _LETTER = re.compile(r"[^\W\d_]")
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -40,22 +48,32 @@ _HASHER = np.uint32(0x9E3779B1)
 
 @dataclass
 class LanguageModel:
-    """Score of every subword slot for every language, temperature and rejection threshold."""
+    """Score and log frequency of every subword slot in every language, temperature and rejection thresholds."""
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray
     temperature: float = 1.0
-    least: float = 0.0
-
-    def probabilities(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """One row of probabilities per text, and whether the text has any letter."""
+    least: np.ndarray | None = None
+
+    def weigh(self, runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """For runs of subword slots: a row of probabilities each, and how usual it is where it is most usual."""
+        both = np.hstack([self.scores, self.usual])
+        means = np.empty((len(runs), both.shape[1]))
+        for k, own in enumerate(runs):
+            means[k] = np.full(len(own), 1 / len(own), dtype=np.float32) @ both[own]
+        logits = means[:, : len(self.languages)] + self.bias
+        return _softmax(logits / self.temperature), means[:, len(self.languages) :].max(axis=1)
+
+    def judge(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest language of every text, its probability, and whether the text is rejected."""
         slots, starts, lettered = subwords(texts)
-        logits = np.empty((len(texts), len(self.languages)))
-        for k in range(len(texts)):
-            own = self.scores[slots[starts[k] : starts[k + 1]]]
-            logits[k] = np.full(len(own), 1 / len(own), dtype=np.float32) @ own + self.bias
-        return _softmax(logits / self.temperature), lettered
+        chances, usual = self.weigh(np.split(slots, starts[1:-1]))
+        least = self.least[np.searchsorted(LENGTHS, np.diff(starts), side="right") - 1]
+        names = np.array([*self.languages, UNDETERMINED], dtype=object)
+        best = np.where(lettered, chances.argmax(axis=1), len(self.languages))
+        return names[best], np.where(lettered, chances.max(axis=1), 0.0), ~lettered | (usual < least)
 
 
 def subwords(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,24 +137,54 @@ def train_language_model(
             used, counts = np.unique(own, return_counts=True)
             table[used] -= step * (counts / len(own))[:, None].astype(np.float32) * back.astype(np.float32)
 
-    model = LanguageModel(languages, table @ softmax, bias.astype(np.float64))
-    known = [rows[i]["text"] for i in aside]
-    raw = np.log(np.maximum(model.probabilities(known)[0], 1e-300))
+    runs = np.split(slots, starts[1:-1])
+    counts = np.zeros((1 << TABLE_BITS, len(languages)))
+    for i in learn:
+        np.add.at(counts[:, truth[i]], runs[i], 1)
+    model = LanguageModel(languages, table @ softmax, bias.astype(np.float64), _log_frequencies(counts))
+    raw = np.log(np.maximum(model.weigh([runs[i] for i in aside])[0], 1e-300))
     doubt = 1 / (len(aside) + 2)  # a language seen right every time is still not certain
     wanted = np.full(raw.shape, doubt / raw.shape[1])
     wanted[np.arange(len(aside)), truth[aside]] += 1 - doubt
     loss = lambda t: -(wanted * np.log(np.maximum(_softmax(raw / t), 1e-300))).sum()
     model.temperature = float(min(np.geomspace(0.05, 20, 80), key=loss))
-    best = model.probabilities(known)[0].max(axis=1)
-    model.least = float(min(MOST_LEAST, np.quantile(best, REJECTED_SHARE)))
+    model.least = _least_usual(model, counts, [(runs[i], truth[i]) for i in aside], learned=len(learn) == len(usable))
     return model
 
 
+def _log_frequencies(counts: np.ndarray) -> np.ndarray:
+    """Logarithm of each slot's share in each column; one never seen counts as half an occurrence."""
+    return np.log((counts + 0.5) / (counts + 0.5).sum(axis=0)).astype(np.float32)
+
+
+def _least_usual(model: LanguageModel, counts: np.ndarray, known: list[tuple[np.ndarray, int]], learned: bool) -> np.ndarray:
+    """For each of ``LENGTHS``, the least value that counts as known, by the known texts' pieces of that length.
+
+    If the texts are among those ``counts`` was ``learned`` from, each is measured without its own part.
+    """
+    found: list[list[np.ndarray]] = [[] for _ in LENGTHS]
+    for own, language in known:
+        others = model
+        if learned:
+            rest = counts.copy()
+            np.subtract.at(rest[:, language], own, 1)
+            others = replace(model, usual=_log_frequencies(rest))
+        for values, size in zip(found, LENGTHS):
+            values.append(others.weigh([own[k : k + size] for k in range(0, min(len(own), MOST_PIECES * size) - size + 1, size)])[1])
+    least, lowest = [], -np.inf
+    for values in map(np.concatenate, found):
+        if len(values):
+            low, middle = np.quantile(values, [0.1, 0.5])
+            lowest = middle - MOST_SPREADS * (middle - low)
+        least.append(lowest)
+    return np.array(least)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The likeliest language of every row of ``docs`` (doc_id, text; other columns are ignored).
 
-    ``score`` is its calibrated probability, and ``rejected`` is true where that is
-    below the model's threshold. A text that is null or has no letter gets the
+    ``score`` is its calibrated probability among the learned languages, and ``rejected`` is
+    true where the text is too unusual in all of them to be written in one. A text that is null or has no letter gets the
     language ``und``, score 0, and is rejected. Ties go to the language that sorts
     first. Repeated rows each get their own result; an empty table gives an empty one.
     """
@@ -144,14 +192,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(**shared.value)
-        names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in slices(batches):
-            chances, lettered = model.probabilities(batch.column("text").to_pylist())
-            score = np.where(lettered, chances.max(axis=1), 0.0)
-            best = np.where(lettered, chances.argmax(axis=1), len(names) - 1)
-            rejected = ~lettered | (score < model.least)
+            names, score, rejected = model.judge(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(rejected)],
+                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
                 ["doc_id", "lang_pred", "score", "rejected"],
             )
 
@@ -172,7 +216,6 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel(**shared.value)
         for batch in slices(batches):
-            chances, lettered = model.probabilities(batch.column("text").to_pylist())
-            yield batch.filter(pa.array(lettered & (chances.max(axis=1) >= model.least)))
+            yield batch.filter(pa.array(~model.judge(batch.column("text").to_pylist())[2]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -39,6 +39,16 @@ def test_languages_of_odd_texts(spark, language_model):
     assert language.identify_languages(rows.limit(0), language_model).count() == 0
 
 
+@pytest.mark.parametrize("unknown", [["de"], ["es"], ["fr"], ["de", "es", "fr"]])
+def test_languages_that_were_not_learned_are_rejected(docs, unknown):
+    foreign = F.col("lang").isin(unknown)
+    model = language.train_language_model(docs.where(~foreign & ~language.held_out(F.col("doc_id"))), max_rows=600)
+    long = docs.where("length(text) >= 100")
+    assert language.keep_known_languages(long.where(foreign), model).count() < 0.03 * long.where(foreign).count()
+    known = docs.where(~foreign & language.held_out(F.col("doc_id")))
+    assert language.keep_known_languages(known, model).count() == known.count()
+
+
 def test_nothing_to_learn_from(spark):
     with pytest.raises(ValueError, match="no labelled text"):
         language.train_language_model(spark.createDataFrame([(1, None, "en"), (2, "5", "en")], "doc_id long, text string, lang string"))
