@@ -1,10 +1,11 @@
 """License scan: which documents carry a licence notice, and of which family.
 
 Every paragraph (line) is classified by a logistic regression on sparse hashed words
-and word pairs. It is trained on known notices of each family and on paragraphs of
+and word pairs. A long one is classified in parts, its sentences, and a long sentence in
+overlapping windows of words, so that the text around a notice can't outvote it. The model is trained on known notices of each family and on paragraphs of
 the corpus without one. A prediction counts only if its probability reaches a threshold
-that is calibrated on paragraphs kept aside, and if the paragraph also contains most of
-the word pairs of one of the family's notices. A paragraph that is clearly a licence but
+that is calibrated on paragraphs kept aside, and if the part also contains most of
+the word pairs of one of the family's notices. A part that is clearly a licence but
 fails either test is reported as ``unknown``.
 
 Everything runs as DataFrame and Spark ML transformations.
@@ -29,6 +30,10 @@ NONE = "none"
 UNKNOWN = "unknown"
 FEATURES = 1 << 12
 CONFIRMED_SHARE = 0.6
+#: Most words that are classified together, and how far on the next window starts. The longest notice below
+#: has 22 words, of which some window holds 19 at least.
+WINDOW = 24
+STEP = 8
 
 #: Usual notices of each licence family.
 NOTICES = {
@@ -123,10 +128,23 @@ def confirmed_families(own_pairs: Column) -> Column:
     return F.transform(F.filter(notices, lambda n: share(n) >= CONFIRMED_SHARE), lambda n: n["family"])
 
 
+def parts(sentences: Column) -> Column:
+    """The words of a line's ``sentences`` as parts of at most ``WINDOW`` words: (sentence, start, words)."""
+    part = lambda sentence, start, own: F.struct(sentence.alias("sentence"), start.alias("start"), own.alias("words"))
+    starts = lambda own: F.sequence(F.lit(0), (F.ceil(F.greatest(F.size(own) - WINDOW, F.lit(0)) / STEP) * STEP).cast("int"), F.lit(STEP))
+    windows = lambda own, k: F.transform(starts(own), lambda start: part(k, start, F.slice(own, start + 1, WINDOW)))
+    together = F.flatten(sentences)
+    whole = F.array(part(F.lit(0), F.lit(0), together))
+    return F.when(F.size(together) <= WINDOW, whole).otherwise(F.flatten(F.transform(sentences, windows)))
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, words) for every line of every text that has a word; numbered from 0."""
+    """(doc_id, paragraph, sentence, start, words) for every part with a word of every line; lines are numbered from 0."""
     lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", words(F.col("line")).alias("words")).where(F.size("words") > 0)
+    # Several stops in a row are emphasis and may follow every word, so they end no sentence.
+    sentences = F.transform(F.split("line", "(?<=[^.!?][.!?]) "), words)
+    found = lines.select("doc_id", "paragraph", sentences.alias("sentences"))
+    return found.select("doc_id", "paragraph", F.inline(parts(F.col("sentences")))).where(F.size("words") > 0)
 
 
 @dataclass
@@ -178,17 +196,24 @@ def train_license_model(docs: DataFrame, max_rows: int = 3000, copies: int = 10)
 
 
 def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """(doc_id, paragraph, family, score) for every paragraph of ``docs`` that is a licence notice.
+    """(doc_id, paragraph, family, score) for every licence family noticed in a paragraph of ``docs``.
 
-    ``score`` is the probability that it is one of any family. The family is ``unknown``
-    unless a notice of the likeliest family confirms it.
+    ``score`` is the highest probability of a part to be a notice of any family. The family is
+    ``unknown`` unless a notice of the likeliest family confirms it. A window that
+    overlaps a confirmed one holds the rest of its notice and adds no unknown one.
     """
     chances = F.col("chances")
     likeliest = F.array_position(chances, F.array_max(F.slice(chances, 2, len(model.classes)))) - 1
     family = F.array(*map(F.lit, model.classes))[likeliest.cast("int")]
     found = model.scored(paragraphs(docs)).withColumn("score", 1 - chances[0]).where(F.col("score") >= model.least)
     sure = F.array_contains(confirmed_families(F.col("pairs")), family)
-    return found.select("doc_id", "paragraph", F.when(sure, family).otherwise(UNKNOWN).alias("family"), "score")
+    named = found.withColumn("family", F.when(sure, family).otherwise(UNKNOWN))
+    own = named.groupBy("doc_id", "paragraph").agg(F.collect_list(F.struct("sentence", "start", "family", "score")).alias("all"))
+    overlap = lambda a, b: (a["sentence"] == b["sentence"]) & (F.abs(a["start"] - b["start"]) < WINDOW)
+    confirmed = F.filter("all", lambda n: n["family"] != UNKNOWN)
+    kept = F.filter("all", lambda n: (n["family"] != UNKNOWN) | ~F.exists("confirmed", lambda c: overlap(n, c)))
+    notices = own.withColumn("confirmed", confirmed).select("doc_id", "paragraph", F.inline(kept))
+    return notices.groupBy("doc_id", "paragraph", "family").agg(F.max("score").alias("score"))
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:

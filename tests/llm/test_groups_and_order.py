@@ -156,3 +156,11 @@ def test_license_families(spark, tables):
     assert got[0].notices[0].paragraph == 1
     found = licenses.scan_licenses(docs, model).where("size(families) > 0").count()
     assert found == 0
+
+    plain = " ".join(r.text.replace("\n", " ") for r in docs.where("length(text) > 500").orderBy("doc_id").limit(5).collect()).split()
+    bare = [w.strip(".!?") for w in plain]
+    notices = {"mit": "Released under the MIT License.", "apache": licenses.NOTICES["apache"][1], "bsd": licenses.NOTICES["bsd"][2]}
+    lines = [(family, " ".join([*own[:at], text, *own[at:300]])) for family, text in notices.items() for own in (plain, bare) for at in (0, 93, 150, 300)]
+    long = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.families for r in licenses.scan_licenses(long, model).collect()}
+    assert [got[k] for k in range(len(lines))] == [[family] for family, _ in lines]
