@@ -32,13 +32,13 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mixed_stream(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in an order that holds the sources in their target weights throughout."""
-    return mixing.mixed_documents(docs, SOURCE_WEIGHTS, OTHER_WEIGHT)
+    """Put the documents in an order that holds the sources in their target weights throughout, and note their places."""
+    return mixing.placed_documents(docs, SOURCE_WEIGHTS, OTHER_WEIGHT)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the documents, in their order, and decode the ids again as a check by eye."""
-    return bpe.encode_and_decode(docs, tokenizer_definition(spark))
+    """Encode the documents and decode the ids again as a check by eye; sorting by position, turn and doc_id gives the stream."""
+    return bpe.encode_and_decode(docs, tokenizer_definition(spark), ["position", "turn"])
 
 
 STAGES = [

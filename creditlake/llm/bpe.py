@@ -17,7 +17,7 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -138,11 +138,11 @@ def read_definition(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
-    """Encode every text of ``docs`` (doc_id, text; other columns are ignored) and decode the ids again.
+def encode_and_decode(docs: DataFrame, definition: str, carried: Sequence[str] = ()) -> DataFrame:
+    """Encode every text of ``docs`` (doc_id, text) and decode the ids again.
 
     Returns doc_id, ``ids`` (little-endian unsigned 32-bit integers, one after the other)
-    and ``decoded``, the text made from them. A null text counts as empty and has no ids.
+    and ``decoded``, the text made from them, then the columns named in ``carried``; others are ignored. A null text counts as empty and has no ids.
     Repeated rows each get their own result; an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -152,8 +152,10 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
         for batch in slices(batches):
             ids = [tokenizer.encode(text or "") for text in batch.column("text").to_pylist()]
             columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(tokenizer.decode, ids), pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+            columns += [batch.column(name) for name in carried]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded", *carried])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, ids binary, decoded string"
+    kinds = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in carried)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried).mapInArrow(
+        run, f"doc_id long, ids binary, decoded string{kinds}"
     )

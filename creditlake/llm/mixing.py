@@ -27,6 +27,8 @@ from creditlake.llm.small_tables import small_table
 BLOCK_BYTES = 64_000
 CELL_BITS = 10
 MAX_SOURCES = 200
+#: Columns by which the rows of the stream are sorted; equal places differ in doc_id.
+PLACE = ("position", "turn", "doc_id")
 
 
 def fair_cycle(weights: Mapping[str, int]) -> list[tuple[str, int, int, int]]:
@@ -139,8 +141,23 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, weights: Mapping[str | None, int] | None = None, default_weight: int = 1) -> DataFrame:
     """The rows of ``docs`` with all their columns, sorted into the mixed stream across partitions and files."""
+    return _sorted_stream(docs, weights, default_weight)[0].select(*docs.columns)
+
+
+def placed_documents(docs: DataFrame, weights: Mapping[str | None, int] | None = None, default_weight: int = 1) -> DataFrame:
+    """The rows of ``mixed_documents`` with ``position`` and ``turn``, which replace columns of these names.
+
+    Files are not read back in the order they were written in; sorting by ``PLACE`` restores the stream.
+    """
+    mixed, place = _sorted_stream(docs, weights, default_weight)
+    others = [c for c in docs.columns if c.lower() not in PLACE[:2]]
+    return mixed.select(*others, f"{place}.position", f"{place}.turn")
+
+
+def _sorted_stream(docs: DataFrame, weights: Mapping[str | None, int] | None, default_weight: int) -> tuple[DataFrame, str]:
+    """``docs`` in the order of the stream with one more column, the place of each row, and that column's name."""
     place = free_name(docs, "place")
     first = F.min(F.struct("position", "turn")).alias(place)
     places = mix_sources(docs, weights, default_weight).groupBy("doc_id").agg(first)
     own = docs["doc_id"].cast("long").eqNullSafe(places["doc_id"])
-    return docs.join(places, own).select(*[docs[c] for c in docs.columns], place).sort(place).select(*docs.columns)
+    return docs.join(places, own).select(*[docs[c] for c in docs.columns], place).sort(place), place

@@ -103,6 +103,14 @@ def test_mixed_documents_keep_rows_and_columns(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_the_stream_is_restored_from_files(spark, tmp_path):
+    rows = [(k, f"s{k % 3}", "x" * 5000, "own") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, turn string")
+    mixing.placed_documents(docs).repartition(7).write.parquet(f"{tmp_path}/stream")
+    stored = spark.read.parquet(f"{tmp_path}/stream").sort(*mixing.PLACE)
+    assert [r.doc_id for r in stored.collect()] == [r.doc_id for r in mixing.mixed_documents(docs).collect()]
+
+
 def test_fingerprints_of_edited_and_next_texts(spark):
     sentence = lambda k: f"Sentence number {k} of the text. "
     texts = {k * k: "".join(sentence(k * 1000 + j) for j in range(40)) + "ü\n" * (k % 3) for k in range(30)}
