@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
 The leaves are a text's paragraphs: its lines, and in long lines the sentences, so
-that a text written as a single line has a tree too. Consecutive paragraphs form
+that a text written as a single line has a tree too. What is still long is cut after
+words whose own hash says so, which works without any stops. Consecutive paragraphs form
 sections. A section ends after a paragraph whose own hash says so (one in eight on
 average), so an insertion moves no other border. A section's hash covers the hashes
 of its paragraphs, and the root covers those of all sections.
@@ -28,11 +29,31 @@ SHORT = 8
 #: First hex digits of a paragraph's hash that end its section: two of sixteen.
 SECTION_ENDS = ("0", "1")
 ROWS_PER_RANGE = 2000
+#: Characters from which a paragraph is cut further, after one in ``CUT_WORDS`` words on average.
+LONG = 200
+CUT_WORDS = 8
+#: A word with the blanks after it; a longer run of characters counts as several.
+WORD = r"\S{1,32}\s{0,32}|\s{1,32}"
 
 
 def paragraphs(text: Column) -> Column:
-    """A text's paragraphs in order, each with the line break or the stop and blank that close it."""
-    return F.split(text, r"(?<=\n)|(?<=[.!?] )")
+    """A text's paragraphs in order, each with the line break or the stop and blank that close it; long ones in parts."""
+    cut = lambda part: F.when(F.length(part) > LONG, _parts(part)).otherwise(F.array(part))
+    return F.flatten(F.transform(F.split(text, r"(?<=\n)|(?<=[.!?] )"), cut))
+
+
+def _parts(paragraph: Column) -> Column:
+    """A long paragraph cut after words chosen by their hash, or evenly if its few different words give too few cuts."""
+    once = lambda value, use: F.transform(F.array(value), use)[0]  # works out a value that is used several times once
+    chosen = lambda own: F.array_compact(F.transform(own, lambda w, k: F.when(F.pmod(F.xxhash64(w), F.lit(CUT_WORDS)) == 0, k + 1)))
+    even = lambda own: F.sequence(F.lit(CUT_WORDS), F.greatest(F.size(own), F.lit(CUT_WORDS)), F.lit(CUT_WORDS))
+    enough = lambda own, ends: F.when(F.size(ends) * 8 * CUT_WORDS < F.size(own), even(own)).otherwise(ends)
+    ends = lambda own: once(chosen(own), lambda found: enough(own, found))
+    closed = lambda own: F.concat(F.filter(ends(own), lambda end: end < F.size(own)), F.array(F.size(own)))
+    start = lambda all_ends, k: F.coalesce(F.get(all_ends, k - 1), F.lit(0))
+    part = lambda own, first, end: F.array_join(F.slice(own, first + 1, end - first), "")
+    joined = lambda own: once(closed(own), lambda found: F.transform(found, lambda end, k: part(own, start(found, k), end)))
+    return once(F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0)), joined)
 
 
 def fingerprint(text: Column) -> Column:

@@ -111,6 +111,18 @@ def test_the_stream_is_restored_from_files(spark, tmp_path):
     assert [r.doc_id for r in stored.collect()] == [r.doc_id for r in mixing.mixed_documents(docs).collect()]
 
 
+def test_long_texts_without_stops_have_many_leaves(spark):
+    words = [f"w{k * k % 1009}" for k in range(2000)]
+    texts = [" ".join(words), "long text " * 3000, "x" * 9000, "".join(words), "\t".join(words[:120])]
+    inserted = " ".join([*words[:1000], "another", *words[1000:]])
+    both = [(t, t[: len(t) // 2] + "\nSomething else. " * 30) for t in texts] + [(texts[0], inserted)]
+    tree = lambda c: merkle.fingerprint(F.col(c))
+    parts = merkle.paragraphs(F.col("a"))
+    found = spark.createDataFrame(both, "a string, b string").select("a", parts.alias("parts"), merkle.likeness(tree("a"), tree("b")).alias("near")).collect()
+    assert all("".join(r.parts) == r.a and len(r.parts) >= 8 for r in found)
+    assert all(r.near > 0 for r in found) and found[-1].near > 0.95
+
+
 def test_fingerprints_of_edited_and_next_texts(spark):
     sentence = lambda k: f"Sentence number {k} of the text. "
     texts = {k * k: "".join(sentence(k * 1000 + j) for j in range(40)) + "ü\n" * (k % 3) for k in range(30)}
