@@ -68,6 +68,8 @@ class LanguageModel:
 
     def judge(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The likeliest language of every text, its probability, and whether the text is rejected."""
+        if not self.languages:
+            return np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
         slots, starts, lettered = subwords(texts)
         chances, usual = self.weigh(np.split(slots, starts[1:-1]))
         least = self.least[np.searchsorted(LENGTHS, np.diff(starts), side="right") - 1]
@@ -105,7 +107,8 @@ def train_language_model(
     """Learn from at most about ``max_rows`` rows of (doc_id, text, lang).
 
     Rows with a null text or language, or without a letter, are left out. Every
-    fifth row is kept aside for calibration. Needs at least one usable row.
+    fifth row is kept aside for calibration. Without a usable row the model has no
+    languages and rejects every text as ``und``.
     """
     rows = bounded_sample(
         labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang"), max_rows
@@ -113,7 +116,8 @@ def train_language_model(
     slots, starts, lettered = subwords([r["text"] for r in rows])
     usable = np.flatnonzero(lettered)
     if not len(usable):
-        raise ValueError("no labelled text with a letter to learn languages from")
+        nothing = np.zeros((1 << TABLE_BITS, 0), dtype=np.float32)
+        return LanguageModel([], nothing, np.zeros(0), nothing)
     languages = sorted({rows[i]["lang"] for i in usable})
     truth = np.array([languages.index(r["lang"]) if r["lang"] in languages else 0 for r in rows])
     rng = np.random.default_rng(seed)

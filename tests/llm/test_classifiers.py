@@ -50,8 +50,12 @@ def test_languages_that_were_not_learned_are_rejected(docs, unknown):
 
 
 def test_nothing_to_learn_from(spark):
-    with pytest.raises(ValueError, match="no labelled text"):
-        language.train_language_model(spark.createDataFrame([(1, None, "en"), (2, "5", "en")], "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, None, "en"), (2, "5", "en"), (3, "Some text", None)], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        model = language.train_language_model(rows)
+        found = language.identify_languages(docs, model).collect()
+        assert sorted(found) == [(k, "und", 0.0, True) for k in (1, 2, 3)]
+        assert language.keep_known_languages(docs, model).count() == 0
 
 
 def test_quality_verdicts_of_labelled_documents(spark, docs, tables):
