@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from creditlake.llm import bpe, language, licenses, merkle, mixing, passages, quality, sharding, simhash, suffixes
+from creditlake.llm import bpe, language, licenses, merkle, mixing, passages, prefixes, quality, sharding, simhash, suffixes
 
 SHARDS = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -96,3 +96,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that belong to long strings repeated from earlier text, and what remains."""
     return _with_digest(suffixes.cut_repeated_strings(_documents(spark, folder)))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of the conversations, each begun with the first turns of the first of its twenty."""
+    conv_id = F.col("conv_id")
+    return prefixes.conversation_trie(
+        spark.read.parquet(f"{folder}/conversations.parquet"),
+        base=conv_id - conv_id % 20,
+        head=F.crc32(conv_id.cast("string").cast("binary")) % 4,
+    )
