@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from creditlake.llm import bpe, language, licenses, merkle, mixing, passages, prefixes, quality, sharding, simhash, suffixes
+from creditlake.llm import bpe, language, licenses, merkle, mixing, passages, prefixes, quality, sharding, simhash, suffixes, vectors, wrappers
+from creditlake.plans.storage import stored
 
 SHARDS = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -106,3 +107,18 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
         base=conv_id - conv_id % 20,
         head=F.crc32(conv_id.cast("string").cast("binary")) % 4,
     )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every usable embedding, and the error summed over the embeddings with the same label."""
+    found, books = vectors.compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    coded = found.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    labels = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.main_texts(spark.read.parquet(f"{folder}/pages.parquet"))

@@ -94,11 +94,11 @@ def test_empty_table(spark):
 
 
 def test_clashing_fingerprints_are_noticed(spark, monkeypatch):
-    """With a hash of a few values only, the first base gives clashes; the trie is right all the same or an error is raised."""
+    """With few different fingerprints, clashes end in a right trie by another base or in an error, never in a wrong trie."""
     from creditlake.llm import prefixes
 
-    monkeypatch.setattr(prefixes, "PRIMES", (3, 5, 7))
-    rows = [(20 * n, turn, "user", f"{n} {turn}") for n in range(60) for turn in range(3)]
+    monkeypatch.setattr(prefixes, "PRIMES", (19, 29, 31))
+    rows = [(20 * n, turn, "user", f"{n} {turn}") for n in range(120) for turn in range(3)]
     try:
         trie = found(trie_of(spark.createDataFrame(rows, SCHEMA)))
     except RuntimeError:
