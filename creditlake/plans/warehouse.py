@@ -24,6 +24,7 @@ from creditlake.operators.customers import (
     customer_version_history as version_history,
     merge_customer_versions as merge_versions,
 )
+from creditlake.operators.enrichment import enriched_transactions as enriched
 from creditlake.operators.quality import dedupe_transactions as distinct_messages
 from creditlake.operators.repair import repair_transactions as repair
 from creditlake.operators.spending import monthly_statements as statements
@@ -127,6 +128,14 @@ def customer_version_history(spark: SparkSession, feed_dir: str, namespace: str
     return _store(spark, version_history(feed), "customer_history", namespace, root, "customer_history")
 
 
+def enriched_transactions(spark: SparkSession, feed_dir: str, namespace: str = DEFAULT_NAMESPACE,
+                          root: str | None = None) -> DataFrame:
+    """Store each transaction once with its branch's location and the customer's home as of its date."""
+    f = Feeds(spark, feed_dir)
+    rows = enriched(f.transactions, version_history(f.raw("customer_feed")), f.branches)
+    return _store(spark, rows, "enriched_transactions", namespace, root, "enriched_transactions")
+
+
 def merge_customer_feed(spark: SparkSession, batch_feed: DataFrame, table: str, root: str) -> DataFrame:
     """Upsert a customer feed batch into the stored current-customers table ``table``.
 
