@@ -1,35 +1,38 @@
 """Jobs that change stored customer records.
 
-Both jobs validate column names before touching data, write the changed table
-as a complete new snapshot and only then switch the table to it, so a failure
-at any point leaves the stored table as it was.
+Both jobs write what changes to new files and only then switch the table to
+them, so a failure at any point leaves the stored table as it was. A single update
+rewrites the files that it touches; the edit log writes a complete new snapshot.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlake.operators.accounts import _resolve_column, conditional_update
+from creditlake.operators.accounts import account_lookup, conditional_update
 from creditlake.operators.customers import CUSTOMER_COLUMNS, merge_customer_versions as merge_versions
 from creditlake.operators.edits import edit_outcomes
 from creditlake.plans.feeds import Feeds
+from creditlake.plans.file_table import current_version, rewrite_files
 from creditlake.plans.storage import read_table, replace_table
 from creditlake.plans.warehouse import DEFAULT_NAMESPACE, _target
 
 
-def persist_update(spark: SparkSession, table: str, root: str, match_column: str, match_value,
-                   set_column: str, new_value) -> DataFrame:
+def persist_update(spark: SparkSession, folder: str, match_column: str, match_value, set_column: str, new_value) -> DataFrame:
     """Set one column to a constant in every stored row matching a value, durably.
 
-    Both column names are checked against the stored table first; an unknown
-    name raises before anything is written. Returns the stored table read back.
+    ``folder`` holds a table of ``file_table``. Both column names are checked against it first; an unknown
+    name raises before anything is written. Only files with a matching row are rewritten, and a change by
+    another writer in the meantime is kept. Returns the stored table read back.
     """
-    current = read_table(spark, table)
-    _resolve_column(current, match_column)
-    _resolve_column(current, set_column)
-    changed = conditional_update(current, match_column, match_value, set_column, new_value)
-    replace_table(changed, table, root)
-    return read_table(spark, table)
+    empty = spark.createDataFrame([], current_version(spark, folder).schema)
+    conditional_update(empty, match_column, match_value, set_column, new_value)
+    return rewrite_files(
+        spark,
+        folder,
+        touched=lambda rows: account_lookup(rows, match_column, match_value),
+        change=lambda rows: conditional_update(rows, match_column, match_value, set_column, new_value),
+    ).read(spark)
 
 
 def apply_edit_log(spark: SparkSession, customers: DataFrame, edits: DataFrame, namespace: str,
