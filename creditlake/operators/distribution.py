@@ -1,7 +1,7 @@
 """Distribution statistics of per-branch spending on one transaction type.
 
-The values are per-branch totals, one row per branch code, so exact quantiles
-over them are cheap. Figures that need a first pass (whiskers and outliers need
+The figures work on totals of any number of rows: quantiles are exact and found
+without collecting the values in one task. Figures that need a first pass (whiskers and outliers need
 the quartiles, bins need the bounds) checkpoint the totals once, compute the
 one-row figures in a single aggregate, read that row back and apply it as
 literals: no join of the totals against the figures, and the feed is scanned
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from creditlake.operators.dedupe import distinct_transactions
 from creditlake.operators.expected_views import TX, with_views
-from creditlake.operators.spending import TOTAL_TYPE
+from creditlake.operators.selection import exact_quantiles
+from creditlake.operators.spending import TOTAL_TYPE, spend_by_customer
 
 
 def category_spend_by_branch(tx: DataFrame, transaction_type: str = "Healthcare") -> DataFrame:
@@ -41,11 +42,13 @@ def attach_branch_city(totals: DataFrame, branches: DataFrame) -> DataFrame:
 
 def branch_spend_stats(totals: DataFrame) -> DataFrame:
     """Count, minimum, exact median and maximum of per-branch totals."""
+    values = once(totals)
+    (median,) = exact_quantiles(values, "total", [0.5])
     v = F.col("total").cast("double")
-    return totals.agg(
+    return values.agg(
         F.count("total").alias("branch_count"),
         F.min(v).alias("min_total"),
-        F.median(v).alias("median_total"),
+        F.lit(median).cast("double").alias("median_total"),
         F.max(v).alias("max_total"),
     )
 
@@ -56,12 +59,9 @@ def top_branch(totals: DataFrame, branches: DataFrame) -> DataFrame:
     return attach_branch_city(best, branches)
 
 
-def quartiles(values: DataFrame, value: str = "total") -> DataFrame:
-    """One row of linearly interpolated q1, median and q3 (NumPy's default method)."""
-    q = F.percentile(F.col(value).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return values.agg(q.alias("q")).select(
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
-    )
+def quartiles(values: DataFrame, value: str = "total") -> dict[str, float | None]:
+    """Linearly interpolated q1, median and q3 (NumPy's default method) of stored or checkpointed values."""
+    return dict(zip(("q1", "median", "q3"), exact_quantiles(values, value, [0.25, 0.5, 0.75])))
 
 
 def once(values: DataFrame) -> DataFrame:
@@ -74,9 +74,9 @@ def once(values: DataFrame) -> DataFrame:
     return values.checkpoint(eager=True)
 
 
-def box_figures(values: DataFrame, quarts_row, value: str = "total") -> DataFrame:
-    """Quartiles (given as one collected row) plus whiskers at the furthest values within 1.5 IQR."""
-    q1, median, q3 = quarts_row["q1"], quarts_row["median"], quarts_row["q3"]
+def box_figures(values: DataFrame, quarts: dict[str, float | None], value: str = "total") -> DataFrame:
+    """Quartiles (given) plus whiskers at the furthest values within 1.5 IQR."""
+    q1, median, q3 = quarts["q1"], quarts["median"], quarts["q3"]
     v = F.col(value).cast("double")
     if q1 is None:
         low = high = F.lit(None).cast("double")
@@ -98,17 +98,22 @@ def box_figures(values: DataFrame, quarts_row, value: str = "total") -> DataFram
 def box_summary(totals: DataFrame, value: str = "total") -> DataFrame:
     """The numbers behind a box plot: quartiles and whiskers (matplotlib's defaults).
 
-    The quartiles are one aggregate whose single row is read back; the whiskers
-    are a second aggregate over the same, checkpointed, values.
+    The quartiles are found first; the whiskers are an aggregate over the same,
+    checkpointed, values.
     """
     values = once(totals)
-    return box_figures(values, quartiles(values, value).first(), value)
+    return box_figures(values, quartiles(values, value), value)
+
+
+def customer_spend_box(tx: DataFrame) -> DataFrame:
+    """Exact box-plot figures of total spending per customer, over all customers."""
+    return box_summary(spend_by_customer(tx), "total_spend")
 
 
 def box_outliers(totals: DataFrame, value: str = "total") -> DataFrame:
     """The rows whose value lies beyond the box-plot whiskers."""
     values = once(totals)
-    box = box_figures(values, quartiles(values, value).first(), value).first()
+    box = box_figures(values, quartiles(values, value), value).first()
     v = F.col(value).cast("double")
     if box["whisker_low"] is None:
         return values.where(F.lit(False))
@@ -192,6 +197,9 @@ LEFT JOIN branch_feed b ON b.BRANCH_CODE = t.branch_code"""
 
 HEALTHCARE_BOX_SQL = with_views(TX, _HEALTHCARE, _QUARTILES) + "SELECT * FROM box"
 
+CUSTOMER_SPEND_BOX_SQL = with_views(TX, """totals AS (
+  SELECT coalesce(sum(transaction_value), 0) AS total FROM tx WHERE cust_ssn IS NOT NULL GROUP BY cust_ssn)""", _QUARTILES) + "SELECT * FROM box"
+
 HEALTHCARE_BOX_OUTLIERS_SQL = with_views(TX, _HEALTHCARE, _QUARTILES) + """
 SELECT branch_code, total FROM totals
 WHERE CAST(total AS DOUBLE) < (SELECT whisker_low FROM box) OR CAST(total AS DOUBLE) > (SELECT whisker_high FROM box)"""

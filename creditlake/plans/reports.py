@@ -178,6 +178,10 @@ def branch_city_spend(spark: SparkSession, feed_dir: str, transaction_type: str
     )
 
 
+def customer_spend_box(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return distribution.customer_spend_box(Feeds(spark, feed_dir).transactions)
+
+
 def branch_spend_stats(spark: SparkSession, feed_dir: str, transaction_type: str = DEFAULT_TYPE) -> DataFrame:
     return distribution.branch_spend_stats(_type_totals(spark, feed_dir, transaction_type))
 

@@ -51,15 +51,16 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)} LOCATION '{location}'")
 
 
-def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str] | None = None) -> str:
+def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str] | None = None,
+                  options: dict[str, str] | None = None) -> str:
     """Store ``df`` as the new contents of catalog table ``table``; return the snapshot path.
 
     The snapshot is written in full before the table is switched to it. If its columns
-    differ from the table's, the table is defined anew.
+    differ from the table's, the table is defined anew. ``options`` are Parquet write options.
     """
     spark = df.sparkSession
     snapshot = f"{root.rstrip('/')}/{table.replace('.', '/')}/snapshot-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(snapshot)

@@ -164,6 +164,23 @@ def merge_customer_versions(spark: SparkSession, feed_dir: str, table: str | Non
     return merge_customer_feed(spark, feed.where(second), table, root).select(*CUSTOMER_COLUMNS)
 
 
+def store_transactions_by_card(spark: SparkSession, feed_dir: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None,
+                               row_group_bytes: int = 32 << 20) -> DataFrame:
+    """Store the cleaned transactions once per id, ordered by card and date, for bills and card reports.
+
+    Each card's transactions lie together, so a report on one card skips all row groups but one or two by
+    their smallest and largest card number. Bloom filters do the same for a single transaction or customer. Use the table with
+    ``Feeds(spark, feed_dir, transactions_table="<namespace>.transactions_by_card")``.
+    """
+    root = _target(spark, namespace, root, "transactions_by_card")
+    order = ["credit_card_no", "transaction_date", "transaction_id"]
+    tx = distinct_transactions(clean_transactions(Feeds(spark, feed_dir).raw("card_transactions")))
+    filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in ("transaction_id", "cust_ssn")}
+    table = f"{namespace}.transactions_by_card"
+    replace_table(tx.repartitionByRange(*order).sortWithinPartitions(*order), table, root, options={"parquet.block.size": str(row_group_bytes)} | filters)
+    return read_table(spark, table)
+
+
 def store_transactions_by_id(spark: SparkSession, feed_dir: str, table: str = f"{DEFAULT_NAMESPACE}.transactions_by_id",
                              buckets: int | None = None, root: str | None = None) -> DataFrame:
     """Store the cleaned transactions once per id, bucketed and sorted by transaction id.

@@ -6,8 +6,10 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creditlake.operators.distribution import box_outliers, box_summary, branch_spend_stats, histogram
+from creditlake.operators.selection import exact_quantiles
 
 
 def totals(spark, values):
@@ -62,3 +64,21 @@ def test_histogram_matches_numpy(spark, values):
     assert sum(r.branch_count for r in rows) == len(values)
     assert [r.bin_low for r in rows] == pytest.approx(list(edges[:-1]))
     assert rows[-1].bin_high == pytest.approx(edges[-1])
+
+
+@pytest.mark.parametrize("count,column", [
+    (2_000_000, "exp(10 * rand(7))"), (50_000, "floor(4 * rand(8))"), (50_000, "if(id % 3 = 0, null, id)"), (50_000, "if(id < 45000, 5, id)"),
+])
+def test_quantiles_of_many_values_match_numpy(spark, tmp_path, count, column):
+    """Mostly different values, few different ones, nulls and one very frequent value."""
+    spark.range(count).select(F.expr(column).cast("double").alias("v")).write.parquet(f"{tmp_path}/values")
+    values = spark.read.parquet(f"{tmp_path}/values")
+    shares = [0.25, 0.999]
+    numbers = values.where("v is not null").toPandas()["v"]
+    assert exact_quantiles(values, "v", shares) == pytest.approx(list(np.quantile(numbers, shares)), rel=1e-12)
+
+
+def test_small_ranges_are_sorted_at_once(spark):
+    values = spark.createDataFrame([(float(x),) for x in [3, 1, 2, 2, 2, 9, 7, 7, 0, 5]], "v double")
+    for share in np.linspace(0, 1, 11):
+        assert exact_quantiles(values, "v", [float(share)], sorted_at_once=1) == pytest.approx([np.quantile([3, 1, 2, 2, 2, 9, 7, 7, 0, 5], share)])
