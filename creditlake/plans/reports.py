@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlake.operators import accounts, approx, distribution, quality, segments, spending
+from creditlake.operators import accounts, approx, distribution, nearest, quality, segments, spending
 from creditlake.plans.feeds import Feeds
 
 DEFAULT_TYPE = "Healthcare"
@@ -218,6 +218,12 @@ def branch_field_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quality.branch_field_checks(Feeds(spark, feed_dir).raw("branch_feed"))
 
 
+def unknown_values(spark: SparkSession, feed_dir: str, table: str = "card_transactions", column: str = "CREDIT_CARD_NO",
+                   known_table: str = "customer_feed", known_column: str = "CREDIT_CARD_NO", max_distance: int = 3) -> DataFrame:
+    f = Feeds(spark, feed_dir)
+    return nearest.unknown_values(f.raw(table), column, f.raw(known_table), known_column, max_distance)
+
+
 def orphan_transactions(spark: SparkSession, feed_dir: str) -> DataFrame:
     f = Feeds(spark, feed_dir)
     return quality.orphan_transactions(f.transactions, f.branches, f.customers)

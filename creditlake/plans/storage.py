@@ -20,6 +20,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -78,6 +79,16 @@ def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str]
     return snapshot
 
 
+def point_table(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
+    """Make ``table`` the Parquet files under ``location``, which may not exist if there are no rows.
+
+    The name changes hands; the files of an earlier table stay.
+    """
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {_quote(table)}")  # only the definition, as the location was given
+    spark.catalog.createTable(table, location, "parquet", schema)
+
+
 def _columns(df: DataFrame) -> list[tuple[str, str]]:
     return sorted((name.lower(), kind) for name, kind in df.dtypes)
 
