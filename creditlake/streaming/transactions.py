@@ -259,6 +259,14 @@ def read_daily_type_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sink_dir}/closed").drop("batch_id")
 
 
+def read_final_daily_type_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The totals of a feed that has ended: the closed days, and those that were still open at its end."""
+    closed = read_daily_type_totals(spark, sink_dir)
+    last, _ = _latest_clock(spark, f"{sink_dir}/clock", before=1 << 62)
+    still_open = spark.read.parquet(f"{sink_dir}/open").where(F.col("batch_id") == last).drop("batch_id")
+    return closed.unionByName(still_open)
+
+
 # Expected-result SQL (DuckDB, over the whole feed): the final results of the streams.
 
 STREAMED_TRANSACTIONS_SQL = with_views(TX) + "SELECT * FROM tx"

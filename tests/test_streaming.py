@@ -74,3 +74,14 @@ def test_daily_totals_drop_messages_after_the_grace_period(spark):
         (dt.date(2023, 1, 1), "Gas"): (2, Decimal("15.25")),
         (dt.date(2023, 1, 2), "Gas"): (1, Decimal("0.00")),
     }
+
+
+def test_ended_feed_includes_open_days(spark):
+    """The same feed once nothing more can arrive: January 20 counts too."""
+    got = {(r.transaction_date, r.transaction_type): (r.transaction_count, r.transaction_total)
+           for r in _run(spark, "st_final", st.run_daily_type_totals, st.read_final_daily_type_totals).collect()}
+    assert got == {
+        (dt.date(2023, 1, 1), "Gas"): (2, Decimal("15.25")),
+        (dt.date(2023, 1, 2), "Gas"): (1, Decimal("0.00")),
+        (dt.date(2023, 1, 20), "Dining"): (1, Decimal("20.00")),
+    }
