@@ -41,7 +41,7 @@ MOST_SPREADS = 8
 #: Pieces of each length that one text gives at most.
 MOST_PIECES = 20
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDS = re.compile(r"[^\W\d_]+")  # letters, but also numbers such as a half or a circled one
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _HASHER = np.uint32(0x9E3779B1)
 
@@ -80,7 +80,7 @@ class LanguageModel:
 
 def subwords(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed subword slots of all texts in order, where each text starts, and which texts have letters."""
-    lettered = np.array([bool(text and _LETTER.search(text)) for text in texts], dtype=bool)
+    lettered = np.array([bool(text) and any(any(map(str.isalpha, word[0])) for word in _WORDS.finditer(text)) for text in texts], dtype=bool)
     plain = [b" ".join(text.lower().encode().translate(_TO_SPACE).split()) if text else b"" for text in texts]
     edged = [b" %b  " % p for p in plain]
     data = np.frombuffer(b"".join(edged) + b"   ", dtype=np.uint8).astype(np.uint32)

@@ -39,6 +39,14 @@ def test_languages_of_odd_texts(spark, language_model):
     assert language.identify_languages(rows.limit(0), language_model).count() == 0
 
 
+def test_numbers_are_no_letters(spark, language_model):
+    """Some numbers count as word characters, but a text of them has no language."""
+    texts = ["5 ½", "x²", "² ①", "Ⅷ 12", "½" * 50]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language.identify_languages(rows, language_model).collect()}
+    assert [got[k] == "und" for k in range(5)] == [True, False, True, True, True]
+
+
 @pytest.mark.parametrize("unknown", [["de"], ["es"], ["fr"], ["de", "es", "fr"]])
 def test_languages_that_were_not_learned_are_rejected(docs, unknown):
     foreign = F.col("lang").isin(unknown)
