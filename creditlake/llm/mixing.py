@@ -1,71 +1,55 @@
 """Interleave sources so that every stretch of the stream holds them in their target weights.
 
-Each source is cut into blocks of about equal text size. Weights are whole numbers,
-and a cycle has as many places as the weights add up to. Within a cycle the k-th
-block of a source with share w is released at place ``floor((k - 1) / w)`` and due by
-place ``ceil(k / w)``; of the released blocks, the one that is due first goes next. This
-proportional-fair schedule keeps each source within one block of its target at every
-place. It repeats from cycle to cycle, so it is worked out once per set of sources
-that still have blocks, however long the stream is. When a source ends, the others
-share its places in proportion to their weights.
-
-All work on documents is done with DataFrame functions.
+Each source is cut into blocks of equal text size. Time is counted so that a source of
+weight ``w`` has ``w`` blocks to send in each unit: block ``k`` has the window from
+``k / w`` to ``(k + 1) / w``. Sources of equal weight share these windows, so they take
+turns: each window is cut evenly among those that still have a block for it. A
+block is released when its part begins and due in the middle of it, and the stream holds
+the blocks in the order of these deadlines.
+
+With up to three different weights, each source stays within one block of its target at
+every place. Each further different weight adds half the source's share of the stream to this
+bound, however many sources there are. When a source ends, the others share its places in
+proportion to their weights.
+
+All work is done with DataFrame functions, and no task holds a whole source.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Mapping
-from fractions import Fraction
-from math import ceil, floor
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from creditlake.llm.columns import free_name
-from creditlake.llm.small_tables import small_table
+from creditlake.llm.running import in_slices, with_running_totals
 
 BLOCK_BYTES = 64_000
-CELL_BITS = 10
-MAX_SOURCES = 200
 #: Columns by which the rows of the stream are sorted; equal places differ in doc_id.
 PLACE = ("position", "turn", "doc_id")
 
 
-def fair_cycle(weights: Mapping[str, int]) -> list[tuple[str, int, int, int]]:
-    """One cycle's schedule: for each place (source, block within the cycle, release, deadline)."""
-    places = sum(weights.values())
-    sources = list(weights)
-    waiting = []
-    for number, weight in enumerate(weights.values()):
-        share = Fraction(weight, places)
-        waiting += [(floor(k / share), ceil((k + 1) / share), number, k) for k in range(weight)]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int, int]] = []
-    cycle = []
-    for place in range(places):
-        while waiting and waiting[0][0] <= place:
-            release, due, number, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, number, k, release))
-        due, number, k, release = heapq.heappop(ready)
-        cycle.append((sources[number], k, release, due))
-    return cycle
-
-
-def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, int]) -> list[tuple]:
-    """The places of all blocks, as rows that each hold for a stretch of cycles.
-
-    A row is (source, k, first cycle, end cycle, position in the first cycle, places in a
-    cycle, release, deadline). ``blocks`` has the number of blocks of each source.
-    """
-    cycles = {source: ceil(n / weights[source]) for source, n in blocks.items()}
-    rows, first, begun = [], 0, 0
-    for end in sorted(set(cycles.values())):
-        running = {source: weights[source] for source, last in cycles.items() if last > first}
-        for place, (source, k, release, due) in enumerate(fair_cycle(running)):
-            rows.append((source, k, first, end, begun + place, sum(running.values()), release, due))
-        begun += (end - first) * sum(running.values())
-        first = end
-    return rows
+def _weight(weights: Mapping[str | None, int], default_weight: int) -> Column:
+    """The weight of a row's source."""
+    own = F.lit(default_weight)
+    for source, weight in weights.items():
+        own = F.when(F.col("source").eqNullSafe(F.lit(source)), weight).otherwise(own)
+    return own
+
+
+def block_places(blocks: DataFrame) -> DataFrame:
+    """Put blocks (owner, weight, block; each once) in order: adds release, deadline and position, which counts from 0."""
+    order = ["owner"]
+    rounds = in_slices(blocks.withColumn("round", F.struct("block", "weight")), "round", *order)
+    ranked = with_running_totals(rounds, "round", order, {"nth": F.lit(1)})
+    sharing = rounds.groupBy("round").agg(F.count("*").alias("sharing"))
+    time = lambda part: (F.col("block") + (F.col("nth") - part) / F.col("sharing")) / F.col("weight")
+    due = ranked.join(sharing, "round").select(
+        "owner", "weight", "block", time(1.0).alias("release"), time(0.5).alias("deadline"), F.lit(0).alias("stream")
+    )
+    order = ["deadline", "owner"]
+    stream = with_running_totals(in_slices(due, "stream", *order), "stream", order, {"place": F.lit(1)})
+    return stream.select("owner", "weight", "block", "release", "deadline", (F.col("place") - 1).alias("position"))
 
 
 def mix_sources(
@@ -77,65 +61,35 @@ def mix_sources(
     """The place of every row of ``docs`` (doc_id, source, text; others are ignored) in the mixed stream.
 
     Returns doc_id, source, weight, block (number within the source), position (of the
-    block in the stream), release and deadline (within the block's cycle), and turn, a
+    block in the stream), release and deadline (of the block, in units of time), and turn, a
     number by which the rows of a block are ordered. Sorting by ``position, turn, doc_id``
     gives the stream. Within a source the order is random but the same on every run.
     No row is dropped or repeated.
 
+    A text stands in the block that holds its last byte. So what a source has sent up to a place
+    is the size of its blocks up to there, less the begun part of one text at most, also if
+    texts are longer than a block.
+
     A source without a weight gets ``default_weight``; null is a source of its own. Null
     and empty texts take no room but have a place. Repeated rows have a place each. An
-    empty table gives an empty result. More than ``MAX_SOURCES`` sources raise an error,
-    as the schedule is worked out on the driver from one count per source.
+    empty table gives an empty result.
     """
-    turn = F.xxhash64(F.lit("order"), F.col("doc_id"))
-    sizes = docs.select(
+    rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         "source",
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("owner"),  # never null, so that it can be joined on
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
-        turn.alias("turn"),
-        F.shiftright(turn, 64 - CELL_BITS).cast("int").alias("cell"),
-    )
-    by_cell = sizes.groupBy("source", "cell").agg(F.sum("bytes").alias("cell_bytes"))
-    before = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    begins = by_cell.select("source", "cell", F.coalesce(F.sum("cell_bytes").over(before), F.lit(0)).alias("begin"))
-
-    totals = {r["source"]: r["n"] for r in sizes.groupBy("source").agg(F.sum("bytes").alias("n")).take(MAX_SOURCES + 1)}
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    own_weight = {source: (weights or {}).get(source, default_weight) for source in totals}
-    places = small_table(
-        docs.sparkSession,
-        [
-            (row[0], own_weight[row[0]], *row[1:])
-            for row in schedule({source: n // block_bytes + 1 for source, n in totals.items()}, own_weight)
-        ],
-        "source string, weight int, k long, first long, end long, start long, places long, release long, deadline long",
-    )
-
-    upto = Window.partitionBy("source", "cell").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    s, b, p = sizes.alias("s"), begins.alias("b"), F.broadcast(places).alias("p")
-    placed = s.join(b, F.col("s.source").eqNullSafe(F.col("b.source")) & (F.col("s.cell") == F.col("b.cell"))).select(
-        "s.*", "begin"
-    )
-    blocks = placed.withColumn(
-        "block", F.floor((F.col("begin") + F.sum("bytes").over(upto) - F.col("bytes")) / F.lit(block_bytes))
-    ).alias("d")
-    cycle = F.floor(F.col("d.block") / F.col("p.weight"))
-    own_place = (
-        F.col("d.source").eqNullSafe(F.col("p.source"))
-        & (F.col("d.block") % F.col("p.weight") == F.col("p.k"))
-        & (cycle >= F.col("p.first"))
-        & (cycle < F.col("p.end"))
+        F.xxhash64(F.lit("order"), F.col("doc_id")).alias("turn"),
     )
-    return blocks.join(p, own_place).select(
-        "doc_id",
-        "d.source",
-        "weight",
-        "block",
-        (F.col("start") + (cycle - F.col("first")) * F.col("places")).alias("position"),
-        "release",
-        "deadline",
-        "turn",
+    order = ["turn", "doc_id", "bytes"]
+    sent = with_running_totals(in_slices(rows, "owner", *order), "owner", order, {"upto": F.col("bytes")})
+    last = F.greatest(F.lit(0), F.ceil(F.col("upto") / block_bytes) - 1)
+    placed = sent.withColumn("block", last).withColumn("weight", _weight(weights or {}, default_weight))
+    first = F.least("block", F.floor((F.col("upto") - F.col("bytes")) / block_bytes))
+    blocks = placed.select("owner", "weight", F.explode(F.sequence(first, "block")).alias("block")).distinct()
+    places = block_places(blocks).drop("weight")
+    return placed.join(places, ["owner", "block"]).select(
+        "doc_id", "source", "weight", "block", "position", "release", "deadline", "turn"
     )
 
 

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -96,6 +97,57 @@ def test_sources_stay_within_one_block_of_their_weights(spark):
             assert abs(count[source] - (place - 7) * weights[source] / 7) < 1.0001
 
 
+def targets(sizes, weights, places):
+    """Blocks that every source should have sent by each of ``places``: all send in proportion to their weights until they end."""
+    ends = np.sort(np.unique(sizes / weights))
+    sent = np.array([np.minimum(sizes, weights * t).sum() for t in ends])
+    return np.interp(places, np.append(0.0, sent), np.append(0.0, ends))
+
+
+def worst_deviations(placed, sizes, weights):
+    """The furthest that each source is ever off its target, ``placed`` being (source, block, position) of every block."""
+    source, block, position = placed.T
+    after = np.minimum(sizes[source], weights[source] * targets(sizes, weights, position + 1.0))
+    before = np.minimum(sizes[source], weights[source] * targets(sizes, weights, position.astype(float)))
+    worst = np.zeros(len(sizes))
+    np.maximum.at(worst, source, np.maximum(block + 1 - after, before - block))
+    return worst
+
+
+@pytest.mark.parametrize("kinds", [[1], [5, 10], [1, 700, 3], [1, 2, 3, 5, 8, 40]])
+def test_many_sources_of_different_size_stay_at_their_weights(spark, kinds):
+    """5,000 sources, few of which have the second and later weights; the first of each kind is a large one."""
+    sizes = np.array([1 + k * 7 % 31 for k in range(5000)])
+    weights = np.full(5000, kinds[0])
+    for k, weight in enumerate(kinds[1:]):
+        weights[k * 3 : k * 3 + 2], sizes[k * 3] = weight, 30 * weight
+    rows = [(f"s{k}", int(w), int(n)) for k, (w, n) in enumerate(zip(weights, sizes))]
+    blocks = spark.createDataFrame(rows, "owner string, weight int, n int").select("owner", "weight", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("block"))
+    got = mixing.block_places(blocks).select(F.substring("owner", 2, 9).cast("long").alias("owner"), "block", "position").toPandas().to_numpy(dtype=np.int64)
+    assert sorted(got[:, 2]) == list(range(sizes.sum()))
+    bound = 1 + max(0, len(kinds) - 3) / 2
+    assert worst_deviations(got, sizes, weights).max() < bound
+
+
+def test_texts_longer_than_a_block_keep_their_source_in_place(spark):
+    """What a source has sent up to a block is the size of its blocks, less the begun part of one text at most."""
+    rng = random.Random(5)
+    lengths = {k: rng.choice([0, 3, 40, 90, 100, 700, 2500]) for k in range(900)}
+    rows = [(k, f"s{k % 7}", "x" * n) for k, n in lengths.items()]
+    odd = [(7000, None, "y" * 9000), (7000, None, ""), (None, "s9", None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, source string, text string")
+    placed = mixing.mix_sources(docs, {"s0": 10}, 5, block_bytes=100).collect()
+    assert collections.Counter((r.doc_id, r.source) for r in placed) == collections.Counter(r[:2] for r in rows + odd)
+    for source in range(7):
+        own = sorted((r.block, r.position, lengths[r.doc_id]) for r in placed if r.source == f"s{source}")
+        assert [p for _, p, _ in own] == sorted(p for _, p, _ in own)
+        for block in {r[0] for r in own}:
+            sent = sum(n for b, _, n in own if b <= block)
+            assert block * 100 < sent <= (block + 1) * 100
+        for (block, _, _), (following, _, n) in zip(own, own[1:]):
+            assert (following - block - 1) * 100 <= n
+
+
 def test_mixed_documents_keep_rows_and_columns(spark):
     rows = [(k, f"s{k % 3}", "text", "x") for k in range(50)] + [(None, None, None, "y"), (None, None, None, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, place string")
