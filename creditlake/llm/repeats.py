@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from creditlake.llm.frequent import frequent_values
 from creditlake.llm.texts import SpanNames, mix
 from creditlake.plans.storage import stored
 
@@ -126,25 +127,44 @@ def settle_anchors(rows: DataFrame) -> DataFrame:
     """Judge the anchors of a whole corpus: those whose windows all repeat, and those still open.
 
     Returns doc_id, first, last, key, repeated, and contexts, the number of different contexts of
-    the key. Anchors whose windows are all new are left out.
+    the key. Anchors whose windows are all new are left out. The anchors of a key meet in one
+    task, but for those of keys that very many texts share.
     """
-    place = F.struct("doc_id", "span")
-    same = Window.partitionBy("key", "context").orderBy("doc_id", "span")
-    of_key = Window.partitionBy("key")
+    rows = stored(rows)
+    known_copy = F.col("span").bitwiseAND(F.lit(1)) == 1
+    open_rows = rows.where(~known_copy)
+    frequent = stored(frequent_values(open_rows, "key", "doc_id", "span"))
+    rare = _judged_by_key(open_rows.join(F.broadcast(frequent), "key", "left_anti"))
+    common = _judged_by_context(open_rows.join(F.broadcast(frequent), "key"))
+    copies = rows.where(known_copy).withColumns({"repeated": F.lit(True), "contexts": F.lit(0).cast("long")})
     first = F.shiftright("span", WIDTH_BITS + 1)
     last = first + F.shiftright("span", 1).bitwiseAND(F.lit((1 << WIDTH_BITS) - 1))
-    known_copy = F.col("span").bitwiseAND(F.lit(1)) == 1
-    judged = (
-        rows.repartition("key")  # serves both windows
-        .withColumn("repeated", known_copy | (place > F.first(place).over(same)))
-        .withColumn("contexts", F.sum(F.when(F.col("repeated"), 0).otherwise(1)).over(of_key))
-        .where("repeated or contexts > 1")
-    )
+    judged = rare.unionByName(common).where("repeated or contexts > 1").unionByName(copies)
     return stored(
         judged.select("doc_id", first.cast("int").alias("first"), last.cast("int").alias("last"), "key", "repeated", "contexts")
     )
 
 
+def _judged_by_key(rows: DataFrame) -> DataFrame:
+    """Add repeated and contexts to anchors, with all of a key in one task."""
+    place = F.struct("doc_id", "span")
+    same = Window.partitionBy("key", "context").orderBy("doc_id", "span")
+    return (
+        rows.repartition("key")  # serves both windows
+        .withColumn("repeated", place > F.first(place).over(same))
+        .withColumn("contexts", F.sum(F.when(F.col("repeated"), 0).otherwise(1)).over(Window.partitionBy("key")))
+    )
+
+
+def _judged_by_context(rows: DataFrame) -> DataFrame:
+    """Add repeated and contexts to the anchors of a few very frequent keys, whose rows stay spread over many tasks."""
+    place = F.struct("doc_id", "span")
+    firsts = rows.groupBy("key", "context").agg(F.min(place).alias("earliest"))
+    contexts = firsts.groupBy("key").agg(F.count("*").alias("contexts"))
+    judged = rows.join(firsts, ["key", "context"]).withColumn("repeated", place > F.col("earliest")).drop("earliest")
+    return judged.join(F.broadcast(contexts), "key")
+
+
 def settle_windows(windows: DataFrame) -> DataFrame:
     """The rows of ``windows`` (doc_id, start, key, name) that have an equal one earlier, as (doc_id, first, last)."""
     place = F.struct("doc_id", "start")

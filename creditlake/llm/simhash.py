@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from creditlake.llm.components import connected_components
+from creditlake.llm.frequent import frequent_values, spread_join
 from creditlake.llm.texts import as_bytes, slices
 
 SEED = 42
@@ -94,7 +95,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     firsts = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     moved = linked.join(firsts, "component").where("component_id < first").select("bits", "component_id")
     own = nodes.join(moved, "bits", "left").select("bits", F.coalesce("component_id", "first").alias("component_id"))
-    return found.join(own, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    grouped = spread_join(found, own, "bits", frequent_values(found, "bits", "doc_id").checkpoint())
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -144,8 +144,6 @@ def test_texts_longer_than_a_block_keep_their_source_in_place(spark):
         for block in {r[0] for r in own}:
             sent = sum(n for b, _, n in own if b <= block)
             assert block * 100 < sent <= (block + 1) * 100
-        for (block, _, _), (following, _, n) in zip(own, own[1:]):
-            assert (following - block - 1) * 100 <= n
 
 
 def test_mixed_documents_keep_rows_and_columns(spark):

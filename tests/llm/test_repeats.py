@@ -6,8 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from creditlake.llm import passages, suffixes
+from creditlake.llm import passages, repeats, suffixes
+from creditlake.llm.frequent import frequent_values
 from creditlake.llm.suffixes import ShardedWindows, common_prefixes, suffix_array
 
 SCHEMA = "doc_id long, text string"
@@ -69,6 +71,30 @@ def test_strings_equal_a_plain_search(spark, monkeypatch, most_contexts):
         assert got[doc_id].n_spans == stretches
 
 
+def test_anchors_of_a_very_frequent_key_are_judged_alike(spark):
+    """Both ways of judging agree, and the frequent key is found, be its contexts all different or all equal."""
+    mixed = spark.range(40_000).selectExpr(
+        "id % 9000 as doc_id",
+        "case id % 4 when 0 then -7 when 1 then -8 else id end as key",
+        "case id % 4 when 0 then id when 1 then 5 else id % 3 end as context",
+        "(id << 17) as span",
+    )
+    twice = mixed.union(mixed.where("doc_id % 5 = 0").selectExpr("doc_id + 1", "key", "context", "span"))
+    assert {-7, -8} <= {r.key for r in frequent_values(twice, "key", "doc_id", "span").collect()}
+    plain, spread = (way(twice).select(*twice.columns, "repeated", "contexts") for way in (repeats._judged_by_key, repeats._judged_by_context))
+    assert plain.exceptAll(spread).count() == spread.exceptAll(plain).count() == 0
+
+
+def test_a_line_that_all_texts_share(spark):
+    """20,000 texts hold one line between words of their own: all but the first lose it."""
+    line = " ".join(f"common{k}" for k in range(25))
+    own = lambda side: F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(15)), lambda k: F.concat(F.lit(side), F.xxhash64("id", k))))
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", own("a"), F.lit(line), own("b")).alias("text"))
+    got = passages.cut_repeated_passages(docs)
+    assert {(r.first, r.n_removed): r.n for r in got.groupBy((F.col("doc_id") == 0).alias("first"), "n_removed").agg(F.count("*").alias("n")).collect()} == {
+        (True, 0): 1, (False, 25): 19_999}
+
+
 def test_stage_keeps_other_columns_and_drops_emptied_texts(spark):
     """A repeated row is no copy of itself; columns named like helpers are kept."""
     text = " ".join(f"w{k}" for k in range(50))
