@@ -1,11 +1,11 @@
 """License scan: which documents carry a licence notice, and of which family.
 
-Every paragraph (line) is classified by a logistic regression on sparse hashed words
+Every paragraph (a line with those it was wrapped into) is classified by a logistic regression on sparse hashed words
 and word pairs. A long one is classified in parts, its sentences, and a long sentence in
-overlapping windows of words, so that the text around a notice can't outvote it. The model is trained on known notices of each family and on paragraphs of
-the corpus without one. A prediction counts only if its probability reaches a threshold
+overlapping windows of words, so that the text around a notice can't outvote it. The model is trained on known notices of each family, on grants that name
+a licence of a family or one outside all families, and on paragraphs of the corpus without one. A prediction counts only if its probability reaches a threshold
 that is calibrated on paragraphs kept aside, and if the part also contains most of
-the word pairs of one of the family's notices. A part that is clearly a licence but
+the word pairs of one of the family's notices, its own wording included. A part that is clearly a licence but
 fails either test is reported as ``unknown``.
 
 Everything runs as DataFrame and Spark ML transformations.
@@ -34,6 +34,8 @@ CONFIRMED_SHARE = 0.6
 #: has 22 words, of which some window holds 19 at least.
 WINDOW = 24
 STEP = 8
+#: The break within a wrapped text, with the marks that begin a line of a comment.
+WRAPPED = r"(?<=[^\n.!?:]{30})\r?\n[ \t]*(?:#+|//+|\*+|--+|;+)?[ \t]*(?=[a-z(])"
 
 #: Usual notices of each licence family.
 NOTICES = {
@@ -58,6 +60,11 @@ NOTICES = {
         "Licensed under the GPL, version 2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License.",
@@ -92,6 +99,40 @@ NOTICES = {
     ],
 }
 
+#: Names of licences by family; those under ``UNKNOWN`` belong to none and stand for all others.
+NAMES = {
+    "apache": ["Apache License, Version 2.0", "Apache Software License"],
+    "mit": ["MIT License", "MIT/X11 License"],
+    "gpl": ["GNU General Public License, version 2", "GNU GPL"],
+    "agpl": ["GNU Affero General Public License", "GNU AGPL"],
+    "lgpl": ["GNU Lesser General Public License", "GNU LGPL"],
+    "bsd": ["BSD 2-Clause License", "BSD License"],
+    "mpl": ["Mozilla Public License 2.0", "Mozilla Public License"],
+    "cc-by": ["Creative Commons Attribution License", "CC BY License"],
+    "cc-by-nc": ["Creative Commons Attribution-NonCommercial License", "CC BY-NC License"],
+    UNKNOWN: [
+        "Academic Free License",
+        "Artistic License 2.0",
+        "Common Development and Distribution License",
+        "European Union Public Licence",
+        "Microsoft Public License",
+        "Open Software License, version 3.0",
+        "Python Software Foundation License",
+        "SIL Open Font License",
+        "Zlib License",
+    ],
+}
+
+#: How a text grants a licence that it names.
+GRANTS = [
+    "Licensed under the {}.",
+    "Released under the {}.",
+    "Distributed under the {}.",
+    "The code is available under the {}.",
+    "This software is distributed under the terms of the {}.",
+    "You may use this work under the terms of the {}.",
+]
+
 #: Sentences with a notice's words that grant no licence.
 NO_NOTICES = [
     "You need a driving license to rent a car.",
@@ -102,12 +143,15 @@ NO_NOTICES = [
     "The software is free to use and the files are in the archive.",
     "The terms of the agreement were not released to the public.",
     "A new version of the program was distributed to all schools.",
+    "His license to practise was taken away after the trial.",
+    "A license is needed to sell food and drinks in this street.",
+    "The number of licenses under the new scheme went up.",
 ]
 
 
 def words(text: Column) -> Column:
-    """The lower-case words of a text; digits, stops and hyphens separate."""
-    return F.filter(F.split(F.lower(text), "[^a-z]+"), lambda w: w != "")
+    """The lower-case words of a text; digits, stops and hyphens separate. Both spellings of licence count as one."""
+    return F.filter(F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), "[^a-z]+"), lambda w: w != "")
 
 
 def pairs(own: Column) -> Column:
@@ -116,16 +160,27 @@ def pairs(own: Column) -> Column:
     return F.array_compact(both)
 
 
-def confirmed_families(own_pairs: Column) -> Column:
-    """The families of which some notice has most of its word pairs among ``own_pairs``."""
+def _notice_pairs() -> list[dict]:
+    """Each known notice's family, its word pairs, and those of them that neither other families' notices nor ``GRANTS`` have."""
+    granting = {" ".join(pair) for grant in GRANTS for pair in pairwise(re.findall("[a-z]+", grant.lower()))}
     known = []
     for family, notices in NOTICES.items():
         for notice in notices:
-            parts = re.findall("[a-z]+", notice.lower())
-            known.append({"family": family, "pairs": sorted({" ".join(pair) for pair in pairwise(parts)})})
-    notices = F.from_json(F.lit(json.dumps(known)), "array<struct<family: string, pairs: array<string>>>")
-    share = lambda notice: F.size(F.array_intersect(notice["pairs"], own_pairs)) / F.size(notice["pairs"])
-    return F.transform(F.filter(notices, lambda n: share(n) >= CONFIRMED_SHARE), lambda n: n["family"])
+            own = re.findall("[a-z]+", notice.lower().replace("licence", "license"))
+            known.append({"family": family, "pairs": sorted({" ".join(pair) for pair in pairwise(own)})})
+    for notice in known:
+        others = {pair for other in known if other["family"] != notice["family"] for pair in other["pairs"]}
+        notice["own"] = [pair for pair in notice["pairs"] if pair not in others | granting] or notice["pairs"]
+    return known
+
+
+def confirmed_families(own_pairs: Column) -> Column:
+    """The families of which ``own_pairs`` holds most word pairs of some notice, and half of those that only this family has."""
+    schema = "array<struct<family: string, pairs: array<string>, own: array<string>>>"
+    notices = F.from_json(F.lit(json.dumps(_notice_pairs())), schema)
+    share = lambda notice, kind: F.size(F.array_intersect(notice[kind], own_pairs)) / F.size(notice[kind])
+    sure = F.filter(notices, lambda n: (share(n, "pairs") >= CONFIRMED_SHARE) & (share(n, "own") >= 0.5))
+    return F.transform(sure, lambda n: n["family"])
 
 
 def parts(sentences: Column) -> Column:
@@ -139,8 +194,12 @@ def parts(sentences: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, sentence, start, words) for every part with a word of every line; lines are numbered from 0."""
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    """(doc_id, paragraph, sentence, start, words) for every part with a word of every paragraph, numbered from 0.
+
+    A paragraph is a line. If it ends without a stop and the next goes on in lower case, that one belongs to it.
+    """
+    unwrapped = F.regexp_replace("text", WRAPPED, " ")
+    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(unwrapped, "\n")).alias("paragraph", "line"))
     # Several stops in a row are emphasis and may follow every word, so they end no sentence.
     sentences = F.transform(F.split("line", "(?<=[^.!?][.!?]) "), words)
     found = lines.select("doc_id", "paragraph", sentences.alias("sentences"))
@@ -172,9 +231,13 @@ def train_license_model(docs: DataFrame, max_rows: int = 3000, copies: int = 10)
     steps = 1 << 30
     share = min(1.0, max_rows / 5 / max(1, docs.count()))
     some = docs.where(F.pmod(F.xxhash64(F.lit("licence"), F.col("doc_id")), F.lit(steps)) < int(steps * share))
-    plain = paragraphs(some).where(F.size(confirmed_families(pairs(F.col("words")))) == 0).limit(max_rows)
+    plain = paragraphs(some).where(F.size(confirmed_families(pairs(F.col("words")))) == 0)
+    plain = plain.orderBy(F.xxhash64("doc_id", "paragraph", "sentence", "start")).limit(max_rows)
     aside = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(5)) == 0
-    sentences = [(k, text) for k, family in enumerate(NOTICES, 1) for text in NOTICES[family]] + [(0, text) for text in NO_NOTICES]
+    classes = [NONE, *NOTICES, UNKNOWN]
+    granted = {family: [grant.format(name) for name in names for grant in GRANTS] for family, names in NAMES.items()}
+    known = {family: NOTICES.get(family, []) + granted.get(family, []) for family in classes} | {NONE: NO_NOTICES}
+    sentences = [(k, text) for k, family in enumerate(classes) for text in known[family]]
     taught = small_table(docs.sparkSession, sentences * copies, "label double, sentence string")
     rows = (
         taught.select("label", words(F.col("sentence")).alias("words"), F.lit(False).alias("aside"))
@@ -188,7 +251,7 @@ def train_license_model(docs: DataFrame, max_rows: int = 3000, copies: int = 10)
         VectorAssembler(inputCols=["word_slots", "pair_slots"], outputCol="features"),
         LogisticRegression(maxIter=40, regParam=0.0005, family="multinomial"),
     ]
-    model = LicenseModel(Pipeline(stages=stages).fit(rows.where("not aside")), [NONE, *NOTICES], 0.5)
+    model = LicenseModel(Pipeline(stages=stages).fit(rows.where("not aside")), classes, 0.5)
     licensed = 1 - F.col("chances")[0]
     reached = model.scored(rows.where("aside")).agg(F.percentile_approx(licensed, 0.999, 10_000)).first()[0]
     model.least = min(0.95, max(0.5, reached or 0.0))
@@ -203,7 +266,7 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     overlaps a confirmed one holds the rest of its notice and adds no unknown one.
     """
     chances = F.col("chances")
-    likeliest = F.array_position(chances, F.array_max(F.slice(chances, 2, len(model.classes)))) - 1
+    likeliest = F.array_position(chances, F.array_max(F.slice(chances, 2, len(NOTICES)))) - 1
     family = F.array(*map(F.lit, model.classes))[likeliest.cast("int")]
     found = model.scored(paragraphs(docs)).withColumn("score", 1 - chances[0]).where(F.col("score") >= model.least)
     sure = F.array_contains(confirmed_families(F.col("pairs")), family)

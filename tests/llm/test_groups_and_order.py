@@ -227,6 +227,21 @@ def test_license_families(spark, tables):
     found = licenses.scan_licenses(docs, model).where("size(families) > 0").count()
     assert found == 0
 
+    other_wordings = {  # none of them is a training sentence or a known notice
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:": "bsd",
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation": "gpl",
+        "The data files are available under the MIT licence.": "mit",
+        "The tool is licensed under the GNU Affero General Public License, version 3.": "agpl",
+        "Licensed under the Eclipse Public License 2.0.": "unknown",
+        "Distributed under the Boost Software License, Version 1.0.": "unknown",
+        "Released under the ISC License.": "unknown",
+        "This software is distributed under the terms of the PostgreSQL License.": "unknown",
+        "She got her driving license in spring and rents a car.": None,
+    }
+    rows = spark.createDataFrame([(k, f"First line\n{text}\nLast line") for k, text in enumerate(other_wordings)], "doc_id long, text string")
+    got = {r.doc_id: r.families for r in licenses.scan_licenses(rows, model).collect()}
+    assert {text: got[k] for k, text in enumerate(other_wordings)} == {text: [f] if f else [] for text, f in other_wordings.items()}
+
     plain = " ".join(r.text.replace("\n", " ") for r in docs.where("length(text) > 500").orderBy("doc_id").limit(5).collect()).split()
     bare = [w.strip(".!?") for w in plain]
     notices = {"mit": "Released under the MIT License.", "apache": licenses.NOTICES["apache"][1], "bsd": licenses.NOTICES["bsd"][2]}
