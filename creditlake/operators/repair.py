@@ -9,6 +9,7 @@ from creditlake.functions import digits_exactly
 from creditlake.operators.dedupe import distinct_transactions
 from creditlake.operators.expected_views import TX, digits, with_views
 from creditlake.operators.quality import flag_orphans
+from creditlake.plans.storage import stored
 
 REPAIRED_COLUMNS = [
     "transaction_id", "credit_card_no", "cust_ssn", "branch_code", "transaction_type", "transaction_value",
@@ -27,11 +28,12 @@ def repair_transactions(tx: DataFrame, customers: DataFrame, branches: DataFrame
 
     A malformed card number is replaced by the customer's only card on file, and a missing
     customer by the only holder of the card. ``problem`` names the first thing still wrong: date,
-    value, type, card, customer or branch. Only rows with a gap are looked up.
+    value, type, card, customer or branch. Only rows with a gap are looked up. The transactions are
+    stored once each first, so ``tx`` is read once.
     """
     card = F.replace("credit_card_no", F.lit(" "), F.lit(""))
     kind = F.trim("transaction_type")
-    rows = distinct_transactions(tx.select(*REPAIRED_COLUMNS[:-1])).withColumns({
+    rows = stored(distinct_transactions(tx.select(*REPAIRED_COLUMNS[:-1]))).withColumns({
         "credit_card_no": F.when(digits_exactly(card, 16), card),
         "transaction_type": F.concat(F.upper(F.substring(kind, 1, 1)), F.lower(F.substring(kind, 2, 1 << 30))),
     })

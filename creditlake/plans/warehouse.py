@@ -29,7 +29,7 @@ from creditlake.operators.quality import dedupe_transactions as distinct_message
 from creditlake.operators.repair import repair_transactions as repair
 from creditlake.operators.spending import monthly_statements as statements
 from creditlake.plans.feeds import Feeds
-from creditlake.plans.storage import ensure_namespace, read_table, replace_table, run_folder
+from creditlake.plans.storage import ensure_namespace, read_table, replace_table, run_folder, stored
 
 DEFAULT_NAMESPACE = "creditlake"
 
@@ -106,7 +106,7 @@ def repair_transactions(spark: SparkSession, feed_dir: str, namespace: str = DEF
     """Store repaired transactions, and those that stay unusable in a quarantine table; returns both."""
     root = _target(spark, namespace, root, "repair_transactions")
     f = Feeds(spark, feed_dir)
-    rows = repair(f.transactions, f.customers, f.branches).checkpoint()
+    rows = stored(repair(f.transactions, f.customers, f.branches))
     tables = {f"{namespace}.repaired_transactions": "problem is null", f"{namespace}.quarantined_transactions": "problem is not null"}
     for table, condition in tables.items():
         replace_table(rows.where(condition), table, root)

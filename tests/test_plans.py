@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from creditlake.operators.repair import repair_transactions
 from creditlake.plans import reports
+from creditlake.plans.feeds import Feeds
 
 
 def plan(df) -> str:
@@ -45,3 +47,10 @@ def test_sums_by_type_use_hash_aggregates_and_few_columns(spark, tables):
 def test_reports_stay_in_the_jvm(spark, tables, job):
     text = plan(job(spark, tables["sf0.01"]))
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_repair_reads_the_feed_once(spark, tables):
+    """The transactions are stored once each before the branches of the plan part, so none of these reads the feed."""
+    f = Feeds(spark, tables["sf0.001"])
+    files = repair_transactions(f.transactions, f.customers, f.branches).inputFiles()
+    assert any("customer_feed" in name for name in files) and not any("card_transactions" in name for name in files)
