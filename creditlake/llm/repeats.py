@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from creditlake.llm.frequent import frequent_values
 from creditlake.llm.texts import SpanNames, mix
-from creditlake.plans.storage import stored
+from creditlake.plans.storage import run_folder, stored
 
 #: ``span`` holds the first window's start, the number of windows after it and whether it is a known copy.
 ANCHOR_COLUMNS = "doc_id long, key long, context long, span long"
@@ -130,7 +130,9 @@ def settle_anchors(rows: DataFrame) -> DataFrame:
     the key. Anchors whose windows are all new are left out. The anchors of a key meet in one
     task, but for those of keys that very many texts share.
     """
-    rows = stored(rows)
+    spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "anchors")
+    rows.write.parquet(folder)
+    rows = spark.read.schema(rows.schema).parquet(folder)
     known_copy = F.col("span").bitwiseAND(F.lit(1)) == 1
     open_rows = rows.where(~known_copy)
     frequent = stored(frequent_values(open_rows, "key", "doc_id", "span"))
@@ -140,9 +142,12 @@ def settle_anchors(rows: DataFrame) -> DataFrame:
     first = F.shiftright("span", WIDTH_BITS + 1)
     last = first + F.shiftright("span", 1).bitwiseAND(F.lit((1 << WIDTH_BITS) - 1))
     judged = rare.unionByName(common).where("repeated or contexts > 1").unionByName(copies)
-    return stored(
+    result = stored(
         judged.select("doc_id", first.cast("int").alias("first"), last.cast("int").alias("last"), "key", "repeated", "contexts")
     )
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)  # written above and read for the last time; as large as the corpus
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+    return result
 
 
 def _judged_by_key(rows: DataFrame) -> DataFrame:
