@@ -35,7 +35,7 @@ CONFIRMED_SHARE = 0.6
 WINDOW = 24
 STEP = 8
 #: The break within a wrapped text, with the marks that begin a line of a comment.
-WRAPPED = r"(?<=[^\n.!?:]{30})\r?\n[ \t]*(?:#+|//+|\*+|--+|;+)?[ \t]*(?=[a-z(])"
+WRAPPED = r"\n(?<=[^\n.!?:]{30}\n)[ \t]*(?:#+|//+|\*+|--+|;+)?[ \t]*(?=[a-z(])"
 
 #: Usual notices of each licence family.
 NOTICES = {
@@ -231,8 +231,8 @@ def train_license_model(docs: DataFrame, max_rows: int = 3000, copies: int = 10)
     steps = 1 << 30
     share = min(1.0, max_rows / 5 / max(1, docs.count()))
     some = docs.where(F.pmod(F.xxhash64(F.lit("licence"), F.col("doc_id")), F.lit(steps)) < int(steps * share))
-    plain = paragraphs(some).where(F.size(confirmed_families(pairs(F.col("words")))) == 0)
-    plain = plain.orderBy(F.xxhash64("doc_id", "paragraph", "sentence", "start")).limit(max_rows)
+    chosen = paragraphs(some).orderBy(F.xxhash64("doc_id", "paragraph", "sentence", "start")).limit(max_rows)
+    plain = chosen.where(F.size(confirmed_families(pairs(F.col("words")))) == 0)
     aside = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(5)) == 0
     classes = [NONE, *NOTICES, UNKNOWN]
     granted = {family: [grant.format(name) for name in names for grant in GRANTS] for family, names in NAMES.items()}
