@@ -75,7 +75,8 @@ def near_links(nodes: DataFrame) -> DataFrame:
     a, b = plain.alias("a"), varied.alias("b")
     met = (F.col("a.half") == F.col("b.half")) & (F.col("a.value") == F.col("b.value"))
     close = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_BITS
-    pairs = a.join(b, met & (F.col("a.bits") != F.col("b.bits")) & close)
+    # The planner takes the variants for as few as the nodes, and would send them all to the driver to broadcast them.
+    pairs = a.join(b.hint("merge"), met & (F.col("a.bits") != F.col("b.bits")) & close)
     return pairs.select(F.greatest("a.bits", "b.bits").alias("a"), F.least("a.bits", "b.bits").alias("b")).distinct()
 
 

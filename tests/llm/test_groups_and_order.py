@@ -249,3 +249,12 @@ def test_license_families(spark, tables):
     long = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(lines)], "doc_id long, text string")
     got = {r.doc_id: r.families for r in licenses.scan_licenses(long, model).collect()}
     assert [got[k] for k in range(len(lines))] == [[family] for family, _ in lines]
+
+
+def test_changed_halves_are_not_broadcast(spark):
+    """There are 33 for each half, which is more than a driver can hold for a large corpus."""
+    nodes = spark.range(300).select(F.xxhash64("id").alias("bits"))
+    links = simhash.near_links(nodes.union(nodes.select(F.col("bits").bitwiseXOR(F.lit(7)))).distinct())
+    assert links.count() == 300
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
