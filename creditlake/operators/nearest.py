@@ -50,10 +50,15 @@ def unknown_values(checked: DataFrame, column: str, known: DataFrame, known_colu
     unknown = domain_check(checked.select(F.col(column).alias("value")).where("value is not null"), "value", values, "known", keep=False)
     counted = unknown.groupBy("value").agg(F.count("*").alias("occurrences"))
 
+    tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def listed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(name, F.explode(_remainders(F.col(name), start, max_distance)).alias("remainder"))
+        # Each text becomes hundreds of rows, so the few texts are dealt out over all tasks first.
+        return rows.repartition(tasks).select(name, F.explode(_remainders(F.col(name), start, max_distance)).alias("remainder"))
 
-    pairs = listed(counted, "value").join(listed(values, "known"), "remainder").select("value", "known").distinct()
+    # The planner takes the remainders for as few as the texts, and would send them all to the driver to broadcast them.
+    met = listed(counted, "value").join(listed(values, "known").hint("merge"), "remainder")
+    pairs = met.select("value", "known").distinct()
     near = pairs.withColumn("distance", F.levenshtein("value", "known", max_distance)).where("distance >= 0")
     at = [F.count_if(F.col("distance") == d) for d in range(1, max_distance + 1)]
     best = near.groupBy("value").agg(F.min(F.struct("distance", "known")).alias("best"), F.array(*at).alias("at"))

@@ -38,6 +38,16 @@ def test_equals_comparison_with_every_value(spark, start, most):
     assert {tuple(row) for row in found.collect()} == expected
 
 
+def test_remainders_are_not_broadcast(spark):
+    """A text has hundreds, which is more than a driver can hold for a large table."""
+    known = spark.range(200).selectExpr("cast(id * 1000003 as string) AS known")
+    found = unknown_values(known.selectExpr("concat(known, '-') AS value"), "value", known, "known")
+    assert found.where("distance = 1").count() == 200
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "SortMergeJoin [remainder" in final
+
+
 def test_rows_that_break_rules_are_set_apart(spark):
     rows = [(1, "02374", 12, "2024-2-29"), (2, "2374", 13, "2023-02-29"), (3, "02374 ", 1, "2024-02-29 "), (4, None, None, None), (4, None, None, None)]
     tables = {"homes": spark.createDataFrame(rows, "id long, zip string, month long, day string"), "good": spark.createDataFrame([("12345",)], "zip string")}
