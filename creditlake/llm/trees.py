@@ -12,6 +12,8 @@ import re
 from hashlib import blake2b
 from html import unescape
 
+import numpy as np
+
 # Elements that never hold an article's text.
 DROPPED_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe input math menu nav noscript object option "
@@ -174,35 +176,133 @@ def equal_texts(one: list, other: list) -> list[tuple[int, int]]:
     """The numbers of the texts that agree when two trees are aligned by simple tree matching.
 
     Elements are matched if their tags agree and their parents are matched, in order, so that as many
-    nodes as possible are matched; a text counts twice if it is the same in both.
+    nodes as possible are matched; a text counts twice if it is the same in both. Whole trees are aligned,
+    however long the lists in them are.
+    """
+    return _Alignment(one, other).equal_texts()
+
+
+class _Alignment:
+    """A best alignment of two trees.
+
+    Subtrees that differ only in texts that the other tree lacks are of one kind: they match alike. No subtree has
+    a better match than one of its own kind, so lists of children are matched from both ends as long as the
+    kinds agree. Only what is left in the middle is compared pair by pair, in memory that grows with its length.
     """
-    found, left = [], [_match(one, other)[1]]
+
+    def __init__(self, one: list, other: list):
+        self._shared = {text[0] for text in texts_of(one)} & {text[0] for text in texts_of(other)}
+        self._kinds: dict[tuple, int] = {}
+        self._parts: list[tuple] = []  # of each kind the tag and the children's kinds, or the text's name
+        self._sizes: list[int] = []  # nodes matched with a subtree of the same kind
+        self._names: list[frozenset] = []  # shared texts
+        self._plain: list[int] = []  # the kind without shared texts
+        self._scores: dict[tuple[int, int], int] = {}
+        self._trees = self._read(one), self._read(other)
+
+    def _read(self, tree: list) -> tuple[int, list | int]:
+        """The kind of a tree, with its children read alike or the number of its text."""
+        if isinstance(tree[0], int):
+            return self._kind((tree[0] if tree[0] in self._shared else -1,)), tree[1]
+        children = [self._read(child) for child in tree[1:]]
+        return self._kind((tree[0], *[kind for kind, _ in children])), children
+
+    def _kind(self, parts: tuple) -> int:
+        if parts in self._kinds:
+            return self._kinds[parts]
+        if isinstance(parts[0], int):
+            names, size, plain = frozenset(parts) - {-1}, 1 + (parts[0] >= 0), (-1,)
+        else:
+            names = frozenset().union(*[self._names[kind] for kind in set(parts[1:])])
+            size, plain = 1 + sum(self._sizes[kind] for kind in parts[1:]), (parts[0], *[self._plain[kind] for kind in parts[1:]])
+        plain_kind = len(self._parts) if plain == parts else self._kind(plain)
+        self._kinds[parts] = len(self._parts)
+        self._parts.append(parts)
+        self._sizes.append(size)
+        self._names.append(names)
+        self._plain.append(plain_kind)
+        return self._kinds[parts]
+
+    def _score(self, one: int, other: int) -> int:
+        """The number of matched nodes in a best alignment of two subtrees, given by their kinds."""
+        if self._names[one].isdisjoint(self._names[other]):
+            one, other = self._plain[one], self._plain[other]
+        if one == other:
+            return self._sizes[one]
+        score = self._scores.get((one, other))
+        if score is None:
+            (tag, *ones), (other_tag, *others) = self._parts[one], self._parts[other]
+            if isinstance(tag, int) and isinstance(other_tag, int):
+                score = 1
+            elif tag != other_tag:
+                score = 0
+            else:
+                head, tail = _alike(ones, others)
+                score = 1 + sum(self._sizes[kind] for kind in ones[:head] + ones[len(ones) - tail :])
+                score += int(self._best(ones[head : len(ones) - tail], others[head : len(others) - tail])[-1])
+            self._scores[one, other] = score
+        return score
+
+    def _best(self, ones: list[int], others: list[int]) -> np.ndarray:
+        """The scores of a list of subtrees aligned with the first 0, 1, 2 ... of another list."""
+        best = np.zeros(len(others) + 1, dtype=np.int64)
+        if ones and others:
+            kinds, places = np.unique(others, return_inverse=True)
+            kinds = kinds.tolist()
+            for one in ones:
+                scores = np.array([self._score(one, other) for other in kinds])[places]
+                best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + scores))
+        return best
+
+    def _matched(self, ones: list[int], others: list[int]) -> list[tuple[int, int]]:
+        """The places of the subtrees matched in a best alignment of two lists."""
+        matched, left = [], [(0, len(ones), 0, len(others))]
+        while left:
+            start, end, other_start, other_end = left.pop()
+            head, tail = _alike(ones[start:end], others[other_start:other_end])
+            matched += [(start + k, other_start + k) for k in range(head)] + [(end - k, other_end - k) for k in range(1, tail + 1)]
+            start, end, other_start, other_end = start + head, end - tail, other_start + head, other_end - tail
+            if start == end or other_start == other_end:
+                continue
+            if end - start == 1:
+                scores = [self._score(ones[start], other) for other in others[other_start:other_end]]
+                if max(scores):
+                    matched.append((start, other_start + scores.index(max(scores))))
+                continue
+            # The first half is matched with those before some place, the second with the rest.
+            half, rest = (start + end) // 2, others[other_start:other_end]
+            place = other_start + int(np.argmax(self._best(ones[start:half], rest) + self._best(ones[half:end][::-1], rest[::-1])[::-1]))
+            left += [(start, half, other_start, place), (half, end, place, other_end)]
+        return matched
+
+    def equal_texts(self) -> list[tuple[int, int]]:
+        found, left = [], [self._trees]
+        while left:
+            (kind, inner), (other_kind, other_inner) = left.pop()
+            if self._names[kind].isdisjoint(self._names[other_kind]):
+                continue
+            if isinstance(inner, int):
+                found.append((inner, other_inner))
+            else:
+                places = self._matched([child for child, _ in inner], [child for child, _ in other_inner])
+                left += [(inner[place], other_inner[other]) for place, other in places]
+        return found
+
+
+def _alike(ones: list[int], others: list[int]) -> tuple[int, int]:
+    """How many items two lists have in common at their start, and then at their end."""
+    most = min(len(ones), len(others))
+    head = next((k for k in range(most) if ones[k] != others[k]), most)
+    return head, next((k for k in range(most - head) if ones[-1 - k] != others[-1 - k]), most - head)
+
+
+def texts_of(tree: list) -> list[list[int]]:
+    """The texts of a tree, each as [name, number, length], in no particular order."""
+    texts, left = [], [tree]
     while left:
         item = left.pop()
-        if item and isinstance(item[0], int):
-            found.append(item)
+        if isinstance(item[0], int):
+            texts.append(item)
         else:
-            left.extend(item)
-    return found
-
-
-def _match(one: list, other: list) -> tuple[int, tuple]:
-    """The number of matched nodes, and nested pairs of the numbers of equal texts."""
-    if isinstance(one[0], int) and isinstance(other[0], int):
-        return (2, (one[1], other[1])) if one[0] == other[0] else (1, ())
-    if one[0] != other[0]:
-        return 0, ()
-    row = [(0, ())] * len(other)
-    for child in one[1:]:
-        above, row = row, row[:1]
-        for place, candidate in enumerate(other[1:]):
-            best = max(above[place + 1], row[place], key=_nodes)
-            matched, pairs = _match(child, candidate)
-            if matched and above[place][0] + matched > best[0]:
-                best = (above[place][0] + matched, (above[place][1], pairs) if pairs else above[place][1])
-            row.append(best)
-    return row[-1][0] + 1, row[-1][1]
-
-
-def _nodes(cell: tuple[int, tuple]) -> int:
-    return cell[0]
+            left += item[1:]
+    return texts

@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from creditlake.llm.texts import slices
-from creditlake.llm.trees import Page, equal_texts
+from creditlake.llm.trees import Page, equal_texts, texts_of
 from creditlake.plans.storage import stored
 
 FEWEST_PAGES = 5
 SHARE = 0.8
-EDGE = 16
 
 _OTHERS = -1
 
@@ -56,48 +55,29 @@ def _templates(rows: DataFrame) -> DataFrame:
     fixed = (
         counts.where(F.col("number") != _OTHERS).join(others, "host")
         .where((F.col("others") >= FEWEST_PAGES) & (F.col("pages") >= SHARE * F.col("others")))
-        .groupBy("host").agg(F.collect_list("number").alias("fixed"))  # a reference has few texts, see _edges
+        .groupBy("host").agg(F.collect_list("number").alias("fixed"))  # at most the texts of one page
     )
     return stored(references.join(fixed, "host").select("host", F.col("reference").alias("tree"), "fixed"))
 
 
-def _edges(tree: list) -> list:
-    """The tree with only the first and last ``EDGE`` children of every element.
-
-    A site's own texts stand around its content, not within long lists, and alignment takes as many steps as
-    the two trees' children multiplied.
-    """
-    if isinstance(tree[0], int):
-        return tree
-    children = tree[1:] if len(tree) <= 2 * EDGE + 1 else tree[1 : EDGE + 1] + tree[-EDGE:]
-    return [tree[0], *map(_edges, children)]
-
-
 def _as_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         pages = [Page(html or "") for html in batch.column("html").to_pylist()]
-        trees = [json.dumps(_edges(page.tree), separators=(",", ":")) for page in pages]
+        trees = [json.dumps(page.tree, separators=(",", ":")) for page in pages]
         yield pa.RecordBatch.from_arrays(
             [batch.column("host"), pa.array([len(page.texts) for page in pages], pa.int64()), pa.array(trees, pa.string())], names=["host", "blocks", "tree"]
         )
 
 
-def _lengths(tree: list) -> dict[int, int]:
-    """The length of each text of a tree, by its number."""
-    if isinstance(tree[0], int):
-        return {tree[1]: tree[2]}
-    return {number: length for child in tree[1:] for number, length in _lengths(child).items()}
-
-
 def _shared_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count for each host the pages that are no copies of the reference, and those that share each of its texts."""
-    for batch in batches:
+    for batch in slices(batches, "tree"):
         counts: Counter = Counter()
         for host, tree, reference in zip(*[batch.column(name).to_pylist() for name in ("host", "tree", "reference")]):
             tree, reference = json.loads(tree), json.loads(reference)
-            lengths = _lengths(reference)
+            lengths = {number: length for _, number, length in texts_of(reference)}
             numbers = [number for number, _ in equal_texts(reference, tree)]
-            if 2 * sum(lengths[number] for number in numbers) <= max(sum(_lengths(tree).values()), sum(lengths.values())):
+            if 2 * sum(lengths[number] for number in numbers) <= max(sum(text[2] for text in texts_of(tree)), sum(lengths.values())):
                 counts.update([(host, _OTHERS), *[(host, number) for number in numbers]])
         columns = [[key[0] for key in counts], [key[1] for key in counts], list(counts.values())]
         yield pa.RecordBatch.from_arrays(

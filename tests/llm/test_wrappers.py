@@ -57,6 +57,24 @@ def test_template_is_what_pages_share(spark):
     assert all(found[n][0] == f"Daily Example\nTitle {n}\nShort.\nWritten by our staff.\nAll rights kept." for n in range(40, 43))
 
 
+def test_template_within_long_lists(spark):
+    """A site's own texts go wherever they stand among many others, and all others stay."""
+    rows, stories = [], {}
+    for n in range(10):
+        stories[n] = [f"Story {n} part {k} is told here." for k in range(60 + n)]
+        rows.append((n, f"http://long.example/{n}", "".join(f"<p>{text}</p>" for text in [*stories[n][:30], "Read more on our site.", *stories[n][30:]])))
+    found = texts(spark, rows)
+    assert all(found[n][0].split("\n") == stories[n] for n in range(10))
+
+
+def test_long_lists_are_aligned_whole():
+    """Every third paragraph differs, and one page has a part of its own in the middle."""
+    one = "".join(f"<p>{k}</p>" for k in range(5000))
+    other = "".join(f"<p>{k if k % 3 else f'new {k}'}</p>" + "<h2>own</h2>" * (k == 2500) for k in range(5000))
+    pairs = equal_texts(Page(one).tree, Page(other).tree)
+    assert sorted(pairs) == [(k, k + (k > 2500)) for k in range(5000) if k % 3]
+
+
 def test_alignment_matches_as_many_nodes_as_possible():
     """The equal texts are those of some best alignment of two lists of paragraphs, found by trying all."""
     for one, other in product(["abc", "bca", "aab", "cab", "b", ""], repeat=2):
