@@ -85,3 +85,18 @@ def test_ended_feed_includes_open_days(spark):
         (dt.date(2023, 1, 2), "Gas"): (1, Decimal("0.00")),
         (dt.date(2023, 1, 20), "Dining"): (1, Decimal("20.00")),
     }
+
+
+def test_state_stores_count_no_keys_unless_asked(spark):
+    before = spark.conf.get(st.COUNT_KEYS_CONF, None)
+    try:
+        for chosen, expected in ((None, "false"), ("true", "true")):
+            spark.conf.unset(st.COUNT_KEYS_CONF)
+            if chosen:
+                spark.conf.set(st.COUNT_KEYS_CONF, chosen)
+            st._prefer_rocksdb(spark)
+            assert spark.conf.get(st.COUNT_KEYS_CONF) == expected
+    finally:
+        spark.conf.unset(st.COUNT_KEYS_CONF)
+        if before is not None:
+            spark.conf.set(st.COUNT_KEYS_CONF, before)
