@@ -100,3 +100,13 @@ def test_state_stores_count_no_keys_unless_asked(spark):
         spark.conf.unset(st.COUNT_KEYS_CONF)
         if before is not None:
             spark.conf.set(st.COUNT_KEYS_CONF, before)
+
+
+def test_current_totals_are_read_without_sorting_the_change_log(spark):
+    folder = run_folder(spark, "st_log")
+    for batch, rows in enumerate([[(101, 1, Decimal("5.00")), (102, 1, Decimal("9.00"))], [(101, 3, Decimal("2.00"))]]):
+        changes = spark.createDataFrame(rows, "branch_code long, transaction_count long, transaction_total decimal(28,2)")
+        changes.write.parquet(f"{folder}/batch_id={batch}")
+    totals = st.read_branch_totals(spark, folder)
+    assert {tuple(r) for r in totals.collect()} == {(101, 3, Decimal("2.00")), (102, 1, Decimal("9.00"))}
+    assert "SortAggregate" not in totals._jdf.queryExecution().toString()
