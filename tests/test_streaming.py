@@ -110,3 +110,15 @@ def test_current_totals_are_read_without_sorting_the_change_log(spark):
     totals = st.read_branch_totals(spark, folder)
     assert {tuple(r) for r in totals.collect()} == {(101, 3, Decimal("2.00")), (102, 1, Decimal("9.00"))}
     assert "SortAggregate" not in totals._jdf.queryExecution().toString()
+
+
+def test_daily_totals_keep_no_copy_of_a_batch(spark, monkeypatch):
+    """The totals and the arrival clock come from one pass over the messages."""
+    batch = spark.createDataFrame(
+        [(1, dt.date(2023, 1, 1), "Gas", Decimal("5.00"), dt.datetime(2023, 1, 1, 9)), (2, dt.date(2023, 1, 1), "Gas", Decimal("7.00"), dt.datetime(2023, 1, 9))],
+        "transaction_id long, transaction_date date, transaction_type string, transaction_value decimal(18,2), received_at timestamp",
+    )
+    monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("the batch was stored"))
+    folder = run_folder(spark, "st_one_pass")
+    st._day_closer(folder)(batch, 0)
+    assert [tuple(r) for r in st.read_daily_type_totals(spark, folder).collect()] == [(dt.date(2023, 1, 1), "Gas", 1, Decimal("5.00"))]
