unknown_values: send each text once for many remainders

Symptom: unknown_values wrote 6.6 times its input to shuffle files, as each text was sent some 400 times, once for every remainder with three characters deleted.
Evidence: Over 0.10 GB (4.1 million transactions, 0.1 million customers), 49 million rows were shuffled: 664 MB written and 716 MB read, with 1354 CPU seconds a GB. Listing the remainders took most of the time.
Fix: A text now goes to the partitions given by every second character of its remainders, which many of them share. The remainders are listed and joined where the text arrives, and repeated ones are left out without building an array of all.
Effect: at 1 GB of input CPU 1753 -> 1135 s, shuffle 8.95 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 476 -> 476 MB; at 6 GB of input CPU 10720 -> 7102 s, shuffle 56.84 -> 17.52 GB, spill 61.48 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 1460 -> 841 MB; with hot keys, at 1 GB of input CPU 1913 -> 1161 s, shuffle 8.95 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 476 -> 476 MB.

@@ -9,7 +9,8 @@ number of remainders depends on ``n`` and ``d`` alone, not on the length of the
 from __future__ import annotations
 
 import json
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +21,46 @@ START = 16
 _PAD = "\x00"
 
 
-def _remainders(text: Column, start: int, deleted: int) -> Column:
-    """Hashes of the padded start of a text without ``deleted`` of its characters, for every choice of these."""
-    places = [[0, *chosen, start + 1] for chosen in combinations(range(1, start + 1), deleted)]
-    choices = F.from_json(F.lit(json.dumps(places)), "array<array<int>>")
-    padded = F.rpad(text, start, _PAD)
+def _ways_to_delete(start: int, deleted: int) -> dict[tuple[int, ...], list[dict[str, list[int]]]]:
+    """Every choice of ``deleted`` of the first ``start`` places, under every second place that it keeps.
 
-    def rest(choice: Column) -> Column:
-        pieces = [padded.substr(choice[k] + 1, choice[k + 1] - choice[k] - 1) for k in range(deleted + 1)]
-        return F.xxhash64(F.concat(*pieces))
+    ``next_kept`` has, for each deleted place, the next one that is kept; ``start + 1`` is the end.
+    """
+    ways = defaultdict(list)
+    for chosen in combinations(range(1, start + 1), deleted):
+        kept = [place for place in range(1, start + 1) if place not in chosen]
+        next_kept = [min((k for k in kept if k > place), default=start + 1) for place in chosen]
+        ways[tuple(kept[::2])].append({"deleted": chosen, "next_kept": next_kept})
+    return ways
+
+
+def _remainders(texts: DataFrame, name: str, start: int, deleted: int, tasks: int) -> DataFrame:
+    """Each text with the hashes of all that is left of its padded start without ``deleted`` characters, each once.
+
+    Equal remainders are in the same partition, ``task``, which depends on every second character of a remainder.
+    Many remainders of a text have these in common, so the text is sent once for all of them, and they are listed
+    where it arrives.
+    """
+    ways = _ways_to_delete(start, deleted)
+    kept = F.from_json(F.lit(json.dumps(list(ways))), "array<array<int>>")
+    choices = F.from_json(F.lit(json.dumps(list(ways.values()))), "array<array<struct<deleted: array<int>, next_kept: array<int>>>>")
+    padded = F.rpad(name, start, _PAD)
+
+    def character(place: Column) -> Column:
+        return F.get("characters", place - 1)
+
+    ways_of_text = texts.withColumn("characters", F.split(padded, "")).select("*", F.posexplode(kept).alias("way", "kept"))
+    half = F.xxhash64(*[character(F.col("kept")[k]) for k in range((start - deleted + 1) // 2)])
+    sent = ways_of_text.select(name, "way", F.pmod(half, F.lit(tasks)).cast("int").alias("task")).repartitionById(tasks, "task")
 
-    return F.array_distinct(F.transform(choices, rest))
+    listed = sent.withColumns({"padded": padded, "characters": F.split(padded, "")}).select("*", F.explode(choices[F.col("way")]).alias("choice"))
+    gone, next_kept = F.col("choice.deleted"), F.col("choice.next_kept")
+    for k in range(deleted):
+        # Of the choices that leave the same, exactly one deletes no character that equals the next one kept.
+        listed = listed.where(~character(gone[k]).eqNullSafe(character(next_kept[k])))
+    ends = [F.lit(0), *[gone[k] for k in range(deleted)], F.lit(start + 1)]
+    pieces = [F.substr("padded", before + 1, after - before - 1) for before, after in pairwise(ends)]
+    return listed.select(name, "task", F.xxhash64(F.concat(*pieces)).alias("remainder"))
 
 
 def unknown_values(checked: DataFrame, column: str, known: DataFrame, known_column: str, max_distance: int = 3,
@@ -53,11 +83,12 @@ def unknown_values(checked: DataFrame, column: str, known: DataFrame, known_colu
     tasks = int(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def listed(rows: DataFrame, name: str) -> DataFrame:
-        # Each text becomes hundreds of rows, so the few texts are dealt out over all tasks first.
-        return rows.repartition(tasks).select(name, F.explode(_remainders(F.col(name), start, max_distance)).alias("remainder"))
+        # Each text becomes hundreds of rows, so the few texts are dealt out over all tasks first. As most of the rows
+        # are made after they are sent, which the planner cannot foresee, they get twice the usual number of partitions.
+        return _remainders(rows.select(name).repartition(tasks), name, start, max_distance, 2 * tasks)
 
     # The planner takes the remainders for as few as the texts, and would send them all to the driver to broadcast them.
-    met = listed(counted, "value").join(listed(values, "known").hint("merge"), "remainder")
+    met = listed(counted, "value").join(listed(values, "known").hint("merge"), ["remainder", "task"])
     pairs = met.select("value", "known").distinct()
     near = pairs.withColumn("distance", F.levenshtein("value", "known", max_distance)).where("distance >= 0")
     at = [F.count_if(F.col("distance") == d) for d in range(1, max_distance + 1)]

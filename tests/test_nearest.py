@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from creditlake.operators.nearest import unknown_values
+from creditlake.operators.nearest import _remainders, unknown_values
 from creditlake.plans.quarantine import quarantine_invalid_inputs
 from creditlake.plans.storage import read_table, run_folder
 
@@ -48,6 +50,26 @@ def test_remainders_are_not_broadcast(spark):
     assert "SortMergeJoin [remainder" in final
 
 
+def test_texts_are_listed_after_they_are_sent(spark):
+    """Each text is sent once for all remainders that have every second character in common, not once for each."""
+    known = spark.range(200).selectExpr("cast(id * 1000003 as string) AS known")
+    found = unknown_values(known.selectExpr("concat(known, '-') AS value"), "value", known, "known")
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "hashpartitioning(remainder" not in final
+    assert final.count("Exchange shufflepartitionidpassthrough") == 2
+
+
+def test_each_remainder_is_listed_once_and_in_one_partition(spark):
+    texts = ["", "a", "aaaa", "abab", "abcabc", "aabbccdd", "ébéb", "abcdefgh", "abcdefgh and more"]
+    rows = _remainders(spark.createDataFrame([(t,) for t in texts], "text string"), "text", 6, 2, 5).withColumn("at", F.spark_partition_id()).collect()
+    for text in texts:
+        left = {"".join(kept) for kept in combinations(text[:6].ljust(6, "\0"), 4)}
+        listed = [row.remainder for row in rows if row.text == text]
+        assert len(listed) == len(set(listed)) == len(left)
+    assert len({(row.remainder, row.at) for row in rows}) == len({row.remainder for row in rows})
+
+
 def test_rows_that_break_rules_are_set_apart(spark):
     rows = [(1, "02374", 12, "2024-2-29"), (2, "2374", 13, "2023-02-29"), (3, "02374 ", 1, "2024-02-29 "), (4, None, None, None), (4, None, None, None)]
     tables = {"homes": spark.createDataFrame(rows, "id long, zip string, month long, day string"), "good": spark.createDataFrame([("12345",)], "zip string")}
